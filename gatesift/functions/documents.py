@@ -2,26 +2,35 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructField, StructType, TimestampType
 
 from gatesift.functions.times import parse_instant
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DIGITS = r"^-?\d+\z"
 
-def parse_document(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON value, else null.
+
+def _parse_whole(text: Column, kind: str) -> Column:
+    """``text`` parsed as that type if it is exactly one such JSON value, else null.
 
     Spark's parser stops after the first value, which would pass off a file of JSON lines as its first record.
-    So the text is parsed as the first of two array elements. The second is a checksum of the text, and the
+    So the text is parsed as the first of two array elements. The second holds a checksum of the text, and the
     parser only finds it in that place if nothing else follows the value.
     """
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.concat(F.lit("["), F.xxhash64(text), F.lit("]"))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), f"array<{kind}>", _STRICT)
+    # Going through a one-element array parses once, however often the result is used.
+    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1).cast("string") == seal, F.get(pair, 0)))[0]
 
-    def unseal(pair: Column) -> Column:
-        return F.when(text_at(pair, "$[1]") == seal, value_at(pair, "$[0]"))
 
-    # Going through a one-element array parses once, however often the result is used.
-    return F.transform(F.array(parsed), unseal)[0]
+def parse_document(text: Column) -> Column:
+    """``text`` as a variant; null unless it is exactly one JSON value."""
+    return _parse_whole(text, "variant")
+
+
+def parse_array(text: Column) -> Column:
+    """The elements of ``text``, each a variant of its own; null unless it is exactly one JSON array."""
+    return F.when(text.rlike(r"^\s*\["), _parse_whole(text, "array<variant>"))
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -54,18 +63,30 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(types[F.to_json(value).substr(1, 1)], F.lit("number")))
 
 
+def typed_value(value: Column, kind: DataType) -> Column:
+    """A variant as that type, or null. Unlike a cast, it neither truncates numbers nor guesses a time zone."""
+    text, written_as = text_at(value), F.schema_of_variant(value)
+    if isinstance(kind, TimestampType):
+        return parse_instant(text)
+    if isinstance(kind, IntegralType):
+        return F.when((written_as == "BIGINT") | ((written_as == "STRING") & text.rlike(_DIGITS)), text.try_cast(kind))
+    if isinstance(kind, BooleanType):
+        return F.when(written_as == "BOOLEAN", text == "true")
+    return value.try_cast(kind)
+
+
 def typed_fields(record: Column, schema: StructType) -> list[Column]:
-    """One column per field of ``schema``, found by case-sensitive name. A missing or unreadable value is null."""
-    columns = []
-    for field in schema:
-        path = f'$["{field.name}"]'
-        value = text_at(record, path)
-        if field.dataType == TimestampType():
-            value = parse_instant(value)
-        elif field.dataType == IntegerType():
-            whole = F.schema_of_variant(value_at(record, path)).isin("BIGINT", "STRING") & value.rlike(r"^-?\d+\z")
-            value = F.when(whole, value.try_cast("int"))
-        elif field.dataType == BooleanType():
-            value = F.when(F.schema_of_variant(value_at(record, path)) == "BOOLEAN", value == "true")
-        columns.append(value.try_cast(field.dataType.simpleString()).alias(field.name))
-    return columns
+    """One column per field of ``schema``, found by case-sensitive name. A missing or unreadable value is null.
+
+    All fields are taken out in a single pass over the record, which costs far less than one search for each.
+    """
+
+    def is_text(field: StructField) -> bool:
+        return isinstance(field.dataType, StringType)
+
+    layout = ", ".join(f"`{field.name}`: {'string' if is_text(field) else 'variant'}" for field in schema)
+    found = F.try_variant_get(record, "$", f"struct<{layout}>")
+    return [
+        (found[field.name] if is_text(field) else typed_value(found[field.name], field.dataType)).alias(field.name)
+        for field in schema
+    ]

@@ -44,7 +44,7 @@ def parse_alert_time(text: Column | str) -> Column:
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text that ends in ``Z`` or an offset. A time without either is ambiguous and gives null."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))
 
 
 def hourly_file_name(log: str, hour: Column | str) -> Column:

@@ -1,16 +1,19 @@
 """Read-only checks of a store of raw files: which files are damaged, and how the fields change over time."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
-from gatesift.functions.documents import fields_of, json_type, text_at, typed_fields
+from gatesift.functions.documents import fields_of, json_type, text_at, typed_value, value_at
 from gatesift.functions.times import parse_alert_time
 from gatesift.schemas import REQUEST
 from gatesift.sources.records import LOGS, explode_records, log_files, log_name, parse_files
 from gatesift.workspace import materialize
 
-_TYPED_FIELDS = StructType([field for field in REQUEST if field.dataType != StringType()])
+_TYPED_FIELDS = {field.name: field.dataType for field in REQUEST if field.dataType != StringType()}
 
 
 def _loses_a_value(record: Column) -> Column:
@@ -20,8 +23,8 @@ def _loses_a_value(record: Column) -> Column:
         return text_at(record, f"$.{name}").isNotNull() & typed.isNull()
 
     in_alert = lost("time", parse_alert_time(text_at(record, "$.time")))
-    in_log = F.greatest(*map(lost, _TYPED_FIELDS.names, typed_fields(record, _TYPED_FIELDS)))
-    return F.when(log_name() == "incident", in_alert).otherwise(in_log)
+    in_log = (lost(name, typed_value(value_at(record, f"$.{name}"), kind)) for name, kind in _TYPED_FIELDS.items())
+    return F.when(log_name() == "incident", in_alert).otherwise(reduce(or_, in_log))
 
 
 def quarantine(files: DataFrame, quarantine_path: str) -> DataFrame:

@@ -32,9 +32,8 @@ def purge(store: JsonTable, excluded: DataFrame, dry_run: bool = False) -> DataF
     """
     if not dry_run:
         store.recover()
-    request = F.from_json("value", "clientIP string, zone string")
-    lines = store.read_lines().withColumns({"clientIP": request["clientIP"], "zone": request["zone"]})
-    lines = flag_excluded(lines, excluded)
+    fields = F.json_tuple("value", "clientIP", "zone").alias("clientIP", "zone")
+    lines = flag_excluded(store.read_lines().select("*", fields), excluded)
     folders = materialize(
         lines.groupBy(*_FOLDER, "zone").agg(
             F.count("*").alias("rows_before"), F.count_if("is_excluded").alias("removed")

@@ -12,7 +12,7 @@ from gatesift.operators.reputation import (
     score_addresses,
     with_reputation,
 )
-from gatesift.plans.warehouse import CURATED_TABLES, LOG_TABLES, Warehouse, address_column, newest_first
+from gatesift.plans.warehouse import CURATED_TABLES, LOG_TABLES, Warehouse, address_column
 from gatesift.sources.stores import distinct_values
 from gatesift.workspace import materialize
 
@@ -65,4 +65,4 @@ def _update_scores(warehouse: Warehouse, name: str, reputation: DataFrame) -> No
         if days := distinct_values(outdated, "event_date"):
             table.rewrite(rescored(table.read(only=days)))
     elif not outdated.isEmpty():
-        table.rewrite(newest_first(rescored(stored)))
+        table.rewrite(rescored(stored))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatesift.functions.requests import was_blocked
 from gatesift.models.classifier import logistic_regression, positive_probability, with_both_classes
+from gatesift.workspace import materialize
 
 # Only what is known before the firewall decides. The action, its source and the response would give the answer away.
 _CATEGORIES = ("clientIPClass", "clientRequestHTTPMethodName", "verifiedBotCategory")
@@ -45,7 +46,8 @@ def train_block_model(history: DataFrame, model_path: str) -> None:
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True),
         logistic_regression(regularization=0.001).setStandardization(False),
     ]
-    Pipeline(stages=stages).fit(with_both_classes(examples)).write().overwrite().save(model_path)
+    model = Pipeline(stages=stages).fit(materialize(with_both_classes(examples), "examples"))
+    model.write().overwrite().save(model_path)
 
 
 def score_blocks(events: DataFrame, model_path: str) -> DataFrame:

@@ -1,13 +1,19 @@
 """Columns added to log rows. No operator here adds rows, and only ``flag_unknown_agents`` and ``tag_zone`` drop any."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesift.functions.addresses import mask_address, mask_ipv6_address
 from gatesift.functions.agents import BROWSER_RULES, DEVICE_RULES, OS_RULES, UNKNOWN, Rules, first_match
 from gatesift.functions.documents import parse_document, text_at
+from gatesift.functions.evaluation import once
 from gatesift.functions.times import parse_alert_time
 
+AGENT_CLASSES = {"uaBrowser": "browser", "uaOS": "os", "uaDevice": "device"}
+
 # Where each flat incident column lies in an alert's additional_data.
 ALERT_DETAILS = {
     "country_code": "$.geo_info.country",
@@ -55,14 +61,17 @@ def with_agent_classes(
         "uaOS": first_match(agent, systems),
         "uaDevice": first_match(agent, devices, otherwise="Desktop"),
     }
-    return df.withColumn("_agent", F.lower("userAgent")).withColumns(classes).drop("_agent")
+    return df.withColumn("_agent", once(F.lower("userAgent"))).withColumns(classes).drop("_agent")
+
+
+def has_unknown_class() -> Column:
+    return reduce(or_, (F.col(column) == UNKNOWN for column in AGENT_CLASSES))
 
 
 def flag_unknown_agents(classified: DataFrame) -> DataFrame:
     """Keep the rows with an ``Unknown`` agent class, and name those classes in ``unknown_fields``."""
-    classes = {"uaBrowser": "browser", "uaOS": "os", "uaDevice": "device"}
-    unknown = F.concat_ws(", ", *(F.when(F.col(column) == UNKNOWN, name) for column, name in classes.items()))
-    return classified.withColumn("unknown_fields", unknown).where(F.col("unknown_fields") != "")
+    names = (F.when(F.col(column) == UNKNOWN, name) for column, name in AGENT_CLASSES.items())
+    return classified.where(has_unknown_class()).withColumn("unknown_fields", F.concat_ws(", ", *names))
 
 
 def flatten_incidents(alerts: DataFrame) -> DataFrame:

@@ -4,13 +4,17 @@ Two members are linked if they share a hub. Those links are never listed, since
 every step goes from members to hubs and back with aggregations that combine before they shuffle.
 """
 
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatesift.operators.joins import hot_keys, salted_join, split_join
-from gatesift.workspace import materialize, scratch_path
+from gatesift.operators.joins import split_join
+from gatesift.workspace import materialize, run_together, scratch_path
+
+# Passes in one plan share the shuffles of the neighbour lists; storing the values now and then keeps plans small.
+_PASSES_PER_PLAN = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,18 +81,50 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return spark.read.parquet(levels).select("member", F.col("hops").cast("int"), "seed")
 
 
-def propagate(edges: DataFrame, priors: DataFrame, passes: int, prior_weight: float) -> DataFrame:
+def propagate(
+    edges: DataFrame, priors: DataFrame, passes: int, prior_weight: float, list_size: int = 10_000
+) -> DataFrame:
     """Add ``value`` to ``priors`` (``member``, ``prior``) by repeated averaging through the hubs.
 
     In one pass each hub takes the mean value of its members; then each member blends its prior with the mean of
-    its hubs. Both inputs are read on every pass and should be stored tables.
+    its hubs. Nodes are numbered and their neighbours packed into lists once, so a pass joins lists and not edges.
+    A busy node gets as many lists of about ``list_size`` as it needs, and these spread over the tasks.
     """
-    busy_members, busy_hubs = hot_keys(edges, "member"), hot_keys(edges, "hub")
+
+    def lists_of(degree: str) -> Column:
+        return F.ceil(F.col(degree) / list_size)
+
+    def numbered(side: str) -> DataFrame:
+        nodes = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        return _with_numbers(nodes, side, f"{side}_id")
+
+    def neighbour_lists(side: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(f"{other}_id"), lists_of(f"{side}_degree")).alias("part")
+        lists = pairs.groupBy(F.col(f"{side}_id").alias("node"), part).agg(F.collect_list(f"{other}_id").alias("to"))
+        return materialize(lists, "neighbours")
+
+    def average_over(values: DataFrame, lists: DataFrame) -> DataFrame:
+        parts = values.select("node", "value", F.explode(F.sequence(F.lit(0), lists_of("degree") - 1)).alias("part"))
+        sent = parts.join(lists.hint("merge"), ["node", "part"]).select(F.explode("to").alias("node"), "value")
+        return sent.groupBy("node").agg(F.avg("value").alias("value"), F.count("*").alias("degree"))
+
+    spark = edges.sparkSession
+    members, hubs = run_together(spark, [partial(numbered, "member"), partial(numbered, "hub")])
+    pairs = materialize(edges.join(members, "member").join(hubs, "hub").drop("member", "hub"), "pairs")
+    to_hubs, to_members = run_together(
+        spark, [partial(neighbour_lists, "member", "hub"), partial(neighbour_lists, "hub", "member")]
+    )
+    known = priors.join(members.withColumnRenamed("member_id", "node"), "member")
+    values = known.withColumns({"value": F.col("prior"), "degree": F.col("member_degree")})
     blend = prior_weight * F.col("prior") + (1 - prior_weight) * F.col("value")
-    members = priors.withColumn("value", F.col("prior"))
-    for _ in range(passes):
-        outward = salted_join(edges, members.select("member", "value"), "member", busy_members)
-        hubs = outward.groupBy("hub").agg(F.avg("value").alias("value"))
-        inward = salted_join(edges, hubs, "hub", busy_hubs).groupBy("member").agg(F.avg("value").alias("value"))
-        members = materialize(priors.join(inward, "member").withColumn("value", blend), "values")
-    return members
+    for done in range(1, passes + 1):
+        means = average_over(average_over(values, to_hubs), to_members)
+        values = known.join(means, "node").withColumn("value", blend)
+        if done % _PASSES_PER_PLAN == 0:
+            values = materialize(values, "values")
+    return values.select(*priors.columns, "value")
+
+
+def _with_numbers(nodes: DataFrame, key: str, name: str) -> DataFrame:
+    """Store distinct keys with a unique number each. Sorting first gives a retried task the same numbers."""
+    return materialize(nodes.sortWithinPartitions(key).withColumn(name, F.monotonically_increasing_id()), "nodes")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesift.functions.addresses import address_bits, address_family, address_text, address_width
+from gatesift.functions.evaluation import once
 from gatesift.operators.joins import split_join
 from gatesift.operators.scans import range_slices, with_preceding_max
 
@@ -22,7 +23,7 @@ def parse_blocks(feed_lines: DataFrame) -> DataFrame:
     valid = length <= width
     return (
         feed_lines.withColumn("entry", F.trim(entry))
-        .withColumn("_family", address_family(address))
+        .withColumn("_family", once(address_family(address)))
         .select(
             *feed_lines.columns,
             F.when(valid, family).alias("family"),
@@ -45,7 +46,7 @@ def match_blocks(addresses: DataFrame, blocks: DataFrame, ip_col: str = "clientI
     address, family = F.col(ip_col), F.col("family")
     lengths = blocks.groupBy("family").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
     prefixes = (
-        addresses.withColumn("family", address_family(address))
+        addresses.withColumn("family", once(address_family(address)))
         .withColumn("_bits", address_bits(address, family))
         .join(F.broadcast(lengths), "family")  # Two rows, one per family.
         .select(*addresses.columns, family, "_bits", F.explode("_lengths").alias("prefix_length"))

@@ -1,5 +1,6 @@
 """Threat scores: how many independent sources list an address."""
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -62,10 +63,10 @@ def feed_blocks(feed_lines: DataFrame, *feeds: str) -> DataFrame:
     return distinct_blocks(feed_lines.where(F.col("feed").isin(*feeds)))
 
 
-def listed_by(source: str, matched_feeds: str = "matched_feeds") -> Column:
-    """Whether a ``matched_feeds`` text names the source."""
-    names = F.concat(F.lit(FEED_SEPARATOR), matched_feeds, F.lit(FEED_SEPARATOR))
-    return F.coalesce(names.contains(FEED_SEPARATOR + source + FEED_SEPARATOR), F.lit(False))
+def listed_by(source: Column | str) -> Column:
+    """Whether the row's ``matched_feeds`` names the source."""
+    names = F.split("matched_feeds", re.escape(FEED_SEPARATOR))
+    return F.coalesce(F.array_contains(names, source), F.lit(False))
 
 
 def score_addresses(addresses: DataFrame, feed_lines: DataFrame, sources: ThreatSources = DEFAULT_SOURCES) -> DataFrame:
@@ -75,21 +76,21 @@ def score_addresses(addresses: DataFrame, feed_lines: DataFrame, sources: Threat
     further join. Blank entries are ignored; repeated entries and nested blocks count once.
     """
 
-    def evidence(df: DataFrame, address: Column, mask: Column, seen: bool) -> DataFrame:
-        return df.select(address.alias("clientIP"), mask.alias("mask"), F.lit(seen).alias("seen"))
+    def evidence(df: DataFrame, mask: Column, seen: bool) -> DataFrame:
+        return df.select("clientIP", mask.alias("mask"), F.lit(seen).alias("seen"))
 
-    address, feed, mask = F.col("clientIP"), F.col("feed"), F.col("mask")
+    feed, mask = F.col("feed"), F.col("mask")
     nothing = F.lit(0).cast("long")
     feed_bit = F.coalesce(*(F.when(feed == name, sources.bit(name)) for name in sources.address_feeds), nothing)
     first_party = F.when(F.col("is_incident"), sources.bit(sources.first_party)).otherwise(nothing)
     parts = [
-        evidence(addresses, address, first_party, seen=True),
-        evidence(feed_entries(feed_lines, sources), address, feed_bit, seen=False),
-        *(
-            evidence(match_blocks(addresses, feed_blocks(feed_lines, name)), address, sources.bit(name), seen=True)
-            for name in sources.network_feeds
-        ),
+        evidence(addresses, first_party, seen=True),
+        evidence(feed_entries(feed_lines, sources), feed_bit, seen=False),
     ]
+    for name in sources.network_feeds:
+        # Using the same columns of the addresses as above lets Spark compute them once for both.
+        matches = match_blocks(addresses, feed_blocks(feed_lines, name))
+        parts.append(evidence(matches, first_party.bitwiseOR(sources.bit(name)), seen=True))
     names = (F.when(mask.bitwiseAND(sources.bit(name)) != 0, name) for name in sources.names)
     return (
         reduce(DataFrame.unionByName, parts)

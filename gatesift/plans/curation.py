@@ -1,8 +1,9 @@
 """From raw inputs to the three curated tables, one lazy stage at a time."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesift.operators.cleaning import dedup_firewall, dedup_http, exclude_ips, exclusion_list
@@ -17,6 +18,8 @@ from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources, ip_uni
 from gatesift.sources.tables import Inputs, InputTables
 from gatesift.workspace import materialize
 
+TRAFFIC_INPUTS = {"http": "http_requests", "firewall": "firewall_events"}
+
 
 class Curation:
     """Every stage between the raw logs and the curated tables.
@@ -28,6 +31,7 @@ class Curation:
     def __init__(self, inputs: Inputs, sources: ThreatSources = DEFAULT_SOURCES) -> None:
         self.inputs = inputs
         self.sources = sources
+        self._reputations: dict[frozenset[str], DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, input_dir: str) -> "Curation":
@@ -66,44 +70,45 @@ class Curation:
         return flatten_incidents(exclude_ips(self.inputs["incident_alerts"], self.excluded, "src_ip"))
 
     @cached_property
-    def addresses(self) -> DataFrame:
-        """Every outside address, and in which of the three logs it occurs."""
-        return ip_universe(
-            self.excluded,
-            in_http=self.inputs["http_requests"].select("clientIP"),
-            in_firewall=self.inputs["firewall_events"].select("clientIP"),
-            is_incident=self.inputs["incident_alerts"].select("src_ip"),
-        )
+    def attackers(self) -> DataFrame:
+        """The ``clientIP`` of everyone who used a decoy."""
+        return self.alerts.select(F.col("src_ip").alias("clientIP")).distinct()
 
-    @cached_property
-    def scores(self) -> DataFrame:
-        return score_addresses(self.addresses, self.inputs["feed_lines"], self.sources)
+    def requests_by_agent(self, condition: Column) -> DataFrame:
+        """The classified requests that meet a condition on their agent classes. The others are never shuffled."""
+        return with_agent_classes(dedup_http(with_agent_classes(self.delivered_requests).where(condition)))
 
-    @cached_property
-    def reputation(self) -> DataFrame:
-        """``scores``, computed once, so that all three tables are scored alike."""
-        return materialize(self.scores, "reputation")
+    def addresses(self, logs: Sequence[str] = tuple(TRAFFIC_INPUTS)) -> DataFrame:
+        """Every outside address in the alerts or the named traffic logs, and in which of them it occurs."""
+        seen = {f"in_{log}": self.inputs[TRAFFIC_INPUTS[log]].select("clientIP") for log in logs}
+        return ip_universe(self.excluded, **seen, is_incident=self.inputs["incident_alerts"].select("src_ip"))
 
-    @cached_property
-    def scored_requests(self) -> DataFrame:
-        return with_reputation(self.requests, self.reputation, key_source=self.delivered_requests)
+    def scores(self, logs: Sequence[str] = tuple(TRAFFIC_INPUTS)) -> DataFrame:
+        """The score of each of the ``addresses``. It is the same whichever logs are named."""
+        return score_addresses(self.addresses(logs), self.inputs["feed_lines"], self.sources)
+
+    def reputation(self, logs: Sequence[str] = tuple(TRAFFIC_INPUTS)) -> DataFrame:
+        """Stored ``scores`` of at least those logs. Asking for all of them first lets every table share one copy."""
+        for covered, stored in self._reputations.items():
+            if covered.issuperset(logs):
+                return stored
+        return self._reputations.setdefault(frozenset(logs), materialize(self.scores(logs), "reputation"))
+
+    def with_scores(self, requests: DataFrame) -> DataFrame:
+        """Add ``threat_score`` and ``matched_feeds`` to rows that stem from the request log."""
+        return with_reputation(requests, self.reputation(["http"]), key_source=self.delivered_requests)
 
     @cached_property
     def http(self) -> DataFrame:
-        return enrich_log(self.requests, self.countries, self.reputation, self.delivered_requests)
+        return enrich_log(self.requests, self.countries, self.reputation(["http"]), self.delivered_requests)
 
     @cached_property
     def firewall(self) -> DataFrame:
-        return enrich_log(self.events, self.countries, self.reputation, self.delivered_events)
+        return enrich_log(self.events, self.countries, self.reputation(["firewall"]), self.delivered_events)
 
     @cached_property
     def incidents(self) -> DataFrame:
-        return with_reputation(locate_incidents(self.alerts, self.countries), self.reputation, "src_ip")
-
-    @cached_property
-    def attackers(self) -> DataFrame:
-        """The ``clientIP`` of everyone who used a decoy."""
-        return self.alerts.select(F.col("src_ip").alias("clientIP")).distinct()
+        return with_reputation(locate_incidents(self.alerts, self.countries), self.reputation([]), "src_ip")
 
 
 def enrich_log(

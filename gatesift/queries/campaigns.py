@@ -31,7 +31,7 @@ def hops_from_attackers(spark: SparkSession, input_dir: str) -> DataFrame:
 def propagate_suspicion(spark: SparkSession, input_dir: str) -> DataFrame:
     """A rank for every address that blends its own threat score with those of addresses requesting the same paths."""
     logs = Curation.of(spark, input_dir)
-    return campaigns.propagate_suspicion(logs.delivered_requests, logs.reputation, len(logs.sources.names))
+    return campaigns.propagate_suspicion(logs.delivered_requests, logs.reputation(["http"]), len(logs.sources.names))
 
 
 def similar_scanners(spark: SparkSession, input_dir: str) -> DataFrame:

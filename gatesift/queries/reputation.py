@@ -11,23 +11,23 @@ from gatesift.sources.tables import InputTables
 
 def ip_universe(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every outside address in the three logs, and in which of them it occurs."""
-    return Curation.of(spark, input_dir).addresses
+    return Curation.of(spark, input_dir).addresses()
 
 
 def ip_reputation(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every seen address, how many of the seven threat sources list it, and which."""
-    return Curation.of(spark, input_dir).scores
+    return Curation.of(spark, input_dir).scores()
 
 
 def match_cidr_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
     """The seen IPv4 and IPv6 addresses that lie in a block of a network feed."""
     logs = Curation.of(spark, input_dir)
-    return feeds.block_hits(logs.addresses, feed_blocks(logs.inputs["feed_lines"], *logs.sources.network_feeds))
+    return feeds.block_hits(logs.addresses(), feed_blocks(logs.inputs["feed_lines"], *logs.sources.network_feeds))
 
 
 def feed_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     """The overlap of every two threat sources on the addresses actually seen."""
-    return feeds.feed_agreement(Curation.of(spark, input_dir).scores)
+    return feeds.feed_agreement(Curation.of(spark, input_dir).scores())
 
 
 def collapse_blocklist(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatesift.operators.enrich import with_agent_classes
+from gatesift.operators.enrich import has_unknown_class
 from gatesift.plans.curation import Curation
 from gatesift.reports import threats
 from gatesift.sources.tables import InputTables
@@ -21,12 +21,13 @@ def suspicious_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 def unblocked_threats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Listed addresses that were served and never blocked."""
     logs = Curation.of(spark, input_dir)
-    return threats.unblocked_threats(logs.scored_requests, logs.inputs["firewall_events"])
+    return threats.unblocked_threats(logs.with_scores(logs.requests), logs.inputs["firewall_events"])
 
 
 def spoofed_crawlers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Addresses that pose as a well-known crawler."""
-    return threats.spoofed_crawlers(with_agent_classes(Curation.of(spark, input_dir).scored_requests))
+    logs = Curation.of(spark, input_dir)
+    return threats.spoofed_crawlers(logs.with_scores(logs.requests_by_agent(threats.claims_a_crawler())))
 
 
 def network_risk_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def network_risk_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unknown_agent_sample(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ten requests whose agent has an unknown browser, operating system or device."""
-    return threats.unknown_agent_sample(with_agent_classes(Curation.of(spark, input_dir).requests))
+    return threats.unknown_agent_sample(Curation.of(spark, input_dir).requests_by_agent(has_unknown_class()))
 
 
 def unknown_agent_backlog(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,18 +13,27 @@ SESSION_GAP = 30 * MINUTE
 
 
 def activity_profile(requests: DataFrame) -> DataFrame:
-    """Volume, variety, networks, response codes and period of activity of every address."""
-    first, last = F.min("datetime"), F.max("datetime")
-    return requests.groupBy("clientIP").agg(
-        F.count("*").alias("requests"),
-        F.count_distinct("zone").alias("zones"),
-        F.count_distinct("clientRequestPath").alias("paths"),
-        response_codes().alias("response_codes"),
-        network_names().alias("as_names"),
-        first.alias("first_seen"),
-        last.alias("last_seen"),
-        duration_label(first, last).alias("active_duration"),
+    """Volume, variety, networks, response codes and period of activity of every address.
+
+    An address has few zones, codes and networks but can have any number of paths, so those are counted apart.
+    """
+    first, last = F.min("first"), F.max("last")
+    paths = requests.groupBy("clientIP").agg(F.count_distinct("clientRequestPath").alias("paths"))
+    profiles = (
+        requests.groupBy("clientIP", "zone", "edgeResponseStatus", "clientASNDescription")
+        .agg(F.count("*").alias("requests"), F.min("datetime").alias("first"), F.max("datetime").alias("last"))
+        .groupBy("clientIP")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.size(F.collect_set("zone")).cast("long").alias("zones"),
+            response_codes().alias("response_codes"),
+            network_names().alias("as_names"),
+            first.alias("first_seen"),
+            last.alias("last_seen"),
+            duration_label(first, last).alias("active_duration"),
+        )
     )
+    return profiles.join(paths, "clientIP").select(*profiles.columns[:3], "paths", *profiles.columns[3:])
 
 
 def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
@@ -41,13 +50,20 @@ def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     )
     return (
         sessionize(visits, ["clientIP"], "first", "last", gap_seconds, "session_start")
+        .groupBy("clientIP", "session_start", "path")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("requests").alias("requests"),
+            F.sum("errors").alias("errors"),
+        )
         .groupBy("clientIP", "session_start")
         .agg(
             F.max("last").alias("session_end"),
             F.sum("requests").alias("requests"),
             F.sum("errors").alias("error_requests"),
-            F.count_distinct("path").alias("paths"),
-            F.min(F.struct("first", F.isnull("path"), "path"))["path"].alias("entry_path"),
+            F.count("path").alias("paths"),
+            F.min(F.when(F.col("first") == F.col("session_start"), F.col("path"))).alias("entry_path"),
         )
     )
 

@@ -39,26 +39,21 @@ def feed_agreement(reputation: DataFrame, sources: ThreatSources = DEFAULT_SOURC
 
     Addresses are first counted by their combination of sources, of which there are few.
     """
-
-    def listed_by_all(*names: str):
-        condition = F.forall(F.array(*(listed_by(name) for name in names)), lambda listed: listed)
-        return F.coalesce(sum_if(condition, "count"), F.lit(0))
-
-    pairs = (
-        F.struct(
-            F.lit(a).alias("source_a"),
-            F.lit(b).alias("source_b"),
-            listed_by_all(a).alias("listed_a"),
-            listed_by_all(b).alias("listed_b"),
-            listed_by_all(a, b).alias("listed_both"),
-        )
-        for a, b in combinations(sources.names, 2)
-    )
+    pairs = F.lit([list(pair) for pair in combinations(sources.names, 2)])
+    a, b = F.col("pair")[0], F.col("pair")[1]
+    # A combination that nobody has keeps every pair in the report when there are no addresses at all.
+    nobody = reputation.sparkSession.range(1).select(F.col("id").alias("count"))
     either = F.col("listed_a") + F.col("listed_b") - F.col("listed_both")
     return (
         reputation.groupBy("matched_feeds")
         .count()
-        .agg(F.array(*pairs).alias("pairs"))
-        .select(F.inline("pairs"))
+        .unionByName(nobody, allowMissingColumns=True)
+        .withColumn("pair", F.explode(pairs))
+        .groupBy(a.alias("source_a"), b.alias("source_b"))
+        .agg(
+            sum_if(listed_by(a), "count").alias("listed_a"),
+            sum_if(listed_by(b), "count").alias("listed_b"),
+            sum_if(listed_by(a) & listed_by(b), "count").alias("listed_both"),
+        )
         .withColumn("jaccard", F.try_divide("listed_both", either))
     )

@@ -1,6 +1,6 @@
 """What listed addresses and doubtful agents do on the sites."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesift.functions.agents import NAMED_BOTS
@@ -64,11 +64,15 @@ def agent_census(requests: DataFrame, events: DataFrame) -> DataFrame:
     return with_agent_classes(agents.groupBy("userAgent").agg(F.count("*").alias("log_rows")))
 
 
+def claims_a_crawler() -> Column:
+    return F.col("uaBrowser").isin(*NAMED_BOTS)
+
+
 def spoofed_crawlers(http: DataFrame) -> DataFrame:
     """Addresses that claim to be a well-known crawler although the provider checked and did not verify them."""
     unverified = F.col("verifiedBotCategory") == ""
     return (
-        http.where(F.col("uaBrowser").isin(*NAMED_BOTS) & unverified.isNotNull())
+        http.where(claims_a_crawler() & unverified.isNotNull())
         .groupBy(F.col("uaBrowser").alias("claimed_bot"), "clientIP")
         .agg(
             F.count_if(unverified).alias("unverified_requests"),

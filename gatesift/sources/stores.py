@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,23 +28,27 @@ def distinct_values(df: DataFrame, partition_col: str) -> list:
 
 @dataclass(frozen=True)
 class FolderTable:
-    """A table with one folder per partition. With a ``schema``, it reads as empty until it is first written."""
+    """A table with one folder per partition, or else with its files in the order of ``order_by``.
+
+    With a ``schema``, it reads as empty until it is first written.
+    """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
     schema: StructType | None = None
+    order_by: tuple[Column, ...] = ()
 
-    _read_format: ClassVar[str]
-    _write_format: ClassVar[str]
+    _format: ClassVar[str]
+    _journal_replay_format: ClassVar[str]
 
     def read(self, only: Collection | None = None) -> DataFrame:
         """The table, or ``only`` those values of its first partition column, without listing the other folders."""
-        present = [name for name in filesystem.child_names(self.spark, self.path) if name[0] not in "._"]
+        present = self._contents()
         if only is not None:
             wanted = {f"{self.partition_by[0]}={_NULL_FOLDER if value is None else value}" for value in only}
             present = [name for name in present if name in wanted]
-        reader = self.spark.read.format(self._read_format)
+        reader = self.spark.read.format(self._format)
         if self.schema is not None:
             if not present:
                 return empty_frame(self.spark, self.schema)
@@ -60,18 +64,18 @@ class FolderTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. This supersedes any rewrite that was left unfinished."""
         superseded = self._unfinished_tickets()
-        self._write(self._encode(rows), "overwrite", partitionOverwriteMode="static")
+        self._write(rows, self._format, "overwrite", partitionOverwriteMode="static")
         for ticket in superseded:
             filesystem.touch(self.spark, self._receipt(ticket))
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._write(self._encode(rows), "append")
+        self._write(rows, self._format, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get rows, and no others. For rows that do not derive from those partitions."""
         self.recover()
-        self._write(self._encode(rows), "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, self._format, "overwrite", partitionOverwriteMode="dynamic")
 
     def rewrite(self, rows: DataFrame, ticket: str | None = None) -> None:
         """Replace partitions by rows derived from them, without risk to the only copy of that data.
@@ -79,7 +83,14 @@ class FolderTable:
         The new content is first saved in a journal beside the table. If the run stops while partitions are being
         swapped, ``recover`` finishes the swap from there. A change with a ``ticket`` is applied at most once.
         """
-        self._rewrite_encoded(self._encode(rows), ticket)
+        ticket = ticket or uuid.uuid4().hex
+        if self._unfinished_tickets():
+            raise RuntimeError(f"{self.path} has an unfinished rewrite; recover it before reading it for another")
+        if self._has_applied(ticket):
+            return
+        rows.write.mode("overwrite").parquet(self._journal(ticket))
+        self._apply(ticket, self.spark.read.schema(rows.schema).parquet(self._journal(ticket)))
+        filesystem.remove_own_folder(self.spark, self._journal(ticket))
 
     def upsert(self, changed: DataFrame, keys: Sequence[str], within: Collection | None = None) -> None:
         """Insert the ``changed`` rows in place of stored ones with equal keys.
@@ -95,32 +106,26 @@ class FolderTable:
         for ticket in self._unfinished_tickets():
             self._apply(ticket, self.spark.read.parquet(self._journal(ticket)))
 
-    def has_applied(self, ticket: str) -> bool:
-        return filesystem.exists(self.spark, self._receipt(ticket))
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _write(self, encoded: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, file_format: str, mode: str, **options: str) -> None:
         if self.partition_by:
             # Gathers each partition into few files, yet splits one that is too large for a task.
-            encoded = encoded.hint("rebalance", *self.partition_by)
-        encoded.write.save(self.path, self._write_format, mode, list(self.partition_by), **options)
-
-    def _rewrite_encoded(self, encoded: DataFrame, ticket: str | None) -> None:
-        ticket = ticket or uuid.uuid4().hex
-        if self._unfinished_tickets():
-            raise RuntimeError(f"{self.path} has an unfinished rewrite; recover it before reading it for another")
-        if self.has_applied(ticket):
-            return
-        encoded.write.mode("overwrite").parquet(self._journal(ticket))
-        self._apply(ticket, self.spark.read.schema(encoded.schema).parquet(self._journal(ticket)))
-        filesystem.remove_own_folder(self.spark, self._journal(ticket))
+            rows = rows.hint("rebalance", *self.partition_by)
+        elif self.order_by:
+            rows = rows.orderBy(*self.order_by)
+        if file_format == "json":
+            options |= EXACT_JSON
+        rows.write.save(self.path, file_format, mode, list(self.partition_by), **options)
 
     def _apply(self, ticket: str, journal: DataFrame) -> None:
-        self._write(journal, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(journal, self._journal_replay_format, "overwrite", partitionOverwriteMode="dynamic")
         filesystem.touch(self.spark, self._receipt(ticket))
 
+    def _has_applied(self, ticket: str) -> bool:
+        return filesystem.exists(self.spark, self._receipt(ticket))
+
+    def _contents(self) -> list[str]:
+        return [name for name in filesystem.child_names(self.spark, self.path) if name[0] not in "._"]
+
     def _journal(self, ticket: str) -> str:
         return f"{self.path.rstrip('/')}_journal/pending/{ticket}"
 
@@ -131,31 +136,41 @@ class FolderTable:
         return [
             ticket
             for ticket in filesystem.child_names(self.spark, self._journal(""))
-            if filesystem.exists(self.spark, f"{self._journal(ticket)}/_SUCCESS") and not self.has_applied(ticket)
+            if filesystem.exists(self.spark, f"{self._journal(ticket)}/_SUCCESS") and not self._has_applied(ticket)
         ]
 
 
 class ParquetTable(FolderTable):
-    _read_format = "parquet"
-    _write_format = "parquet"
+    """A table of Parquet files."""
+
+    _format = "parquet"
+    _journal_replay_format = "parquet"
+
+    def overwrite(self, rows: DataFrame) -> None:
+        super().overwrite(rows)
+        if not self._contents():
+            # Without rows Spark writes no partition, and readers would have no file to learn the columns from.
+            folder = "/".join([self.path, *(f"{name}={_NULL_FOLDER}" for name in self.partition_by)])
+            empty_frame(self.spark, rows.drop(*self.partition_by).schema).write.parquet(folder)
 
 
 class JsonTable(FolderTable):
     """A table of JSON lines, which Spark can split however large a file is. It needs a ``schema``."""
 
-    _read_format = "json"
-    _write_format = "text"
+    _format = "json"
+    _journal_replay_format = "text"
 
     def read_lines(self) -> DataFrame:
         """Each record as its stored text (``value``), undeclared fields included, with its partition columns."""
         schema = StructType([StructField("value", StringType()), *(self.schema[name] for name in self.partition_by)])
-        if not any("=" in name for name in filesystem.child_names(self.spark, self.path)):
+        if not self._contents():
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).text(self.path).where(F.col("value") != "")
 
     def rewrite(self, rows: DataFrame, ticket: str | None = None, vacate: DataFrame | None = None) -> None:
         """As for any table, but the partitions listed in ``vacate`` are replaced even if they get no rows."""
-        self.rewrite_lines(self._encode(rows), ticket, vacate)
+        record = F.struct(*(name for name in rows.columns if name not in self.partition_by))
+        self.rewrite_lines(rows.select(F.to_json(record, EXACT_JSON).alias("value"), *self.partition_by), ticket, vacate)
 
     def rewrite_lines(self, lines: DataFrame, ticket: str | None = None, vacate: DataFrame | None = None) -> None:
         """``rewrite`` for rows of ``read_lines``.
@@ -165,8 +180,4 @@ class JsonTable(FolderTable):
         """
         if vacate is not None:
             lines = lines.unionByName(vacate.select(F.lit("").alias("value"), *self.partition_by).distinct())
-        self._rewrite_encoded(lines, ticket)
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        record = F.struct(*(name for name in rows.columns if name not in self.partition_by))
-        return rows.select(F.to_json(record, EXACT_JSON).alias("value"), *self.partition_by)
+        super().rewrite(lines, ticket)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gatesift.functions.text import fingerprint
@@ -76,8 +75,8 @@ class FirewallFileIngest(StreamJob):
 
 def ingest_with_watermark(
     log: DataFrame, fields: tuple[str, ...], excluded: DataFrame, countries: DataFrame, folder: str, lateness: str
-) -> StreamingQuery:
-    """A leaner ingest of either log into ``folder/table``, for collectors that are never later than ``lateness``.
+) -> DataFrame:
+    """Drain either log into ``folder/table`` and return that table. For collectors never later than ``lateness``.
 
     Repeats are remembered in Spark's state store, which the watermark keeps small, and nothing stored is read back.
     A row that does come later is lost. Rows are stored without scores; add them with ``with_reputation``.
@@ -85,4 +84,5 @@ def ingest_with_watermark(
     distinct = exclude_ips(log.select(*fields), excluded).withWatermark("datetime", lateness).dropDuplicates()
     curated = with_agent_classes(with_country(distinct, countries)).withColumn("event_date", utc_date("datetime"))
     writer = curated.writeStream.partitionBy("event_date").trigger(availableNow=True)
-    return writer.start(f"{folder}/table", "parquet", checkpointLocation=f"{folder}/checkpoint")
+    writer.start(f"{folder}/table", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    return log.sparkSession.read.schema(curated.schema).parquet(f"{folder}/table")
