@@ -1,12 +1,16 @@
 """Comparing a Spark result with that of a DuckDB statement over the same tables."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+from gatesift.queries.statements import with_steps
 from gatesift.schemas import INPUT_TABLES
 
 
@@ -44,3 +48,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_equal, found, wanted)), f"{found} != {wanted}"
+
+
+def run_all(spark: SparkSession, queries: dict[str, Callable], input_dir: str) -> dict[str, Future]:
+    """Run queries side by side, since on small input each mostly waits. Each future holds an Arrow table."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run=query: run(spark, input_dir).toArrow()) for name, query in queries.items()}
+
+
+def fetch(input_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement, which may name shared steps in its first line."""
+    return duckdb_over(input_dir).sql(with_steps(sql)).fetchall()
