@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatesift.filesystem import MissingInputError
 from gatesift.maintenance import backfill, inspection, merge, purge, rescore, scrub
 from gatesift.maintenance.hourly_store import hourly_store
-from gatesift.operators.cleaning import exclusion_list
+from gatesift.operators.cleaning import Exclusions
 from gatesift.plans import publish, rebuild
 from gatesift.plans.curation import Curation
 from gatesift.plans.warehouse import Warehouse, tally
@@ -36,7 +36,7 @@ OPTION_HELP = {
     "feeds": "folder with one <feed>.txt per threat feed",
     "countries": "CSV file with the columns Name and Code",
     "exclude": "the operator's own addresses, separated by commas",
-    "output": "folder to write to; earlier output there is replaced",
+    "output": "folder to write into; this command's earlier output there is replaced",
     "store": "folder of the store to change",
     "token": "the decoy token that the incident reports look at",
     "bait_path": "the path at which that decoy was left",
@@ -113,23 +113,23 @@ def run_merge(spark: SparkSession, inputs: str, store: str) -> DataFrame:
 
 def run_scrub(spark: SparkSession, raw: str, exclude: str, dry_run: bool = False) -> DataFrame:
     """Remove addresses from the firewall files that hold a JSON array."""
-    return scrub.scrub(spark, raw, exclusion_list(_setting(spark, exclude)), dry_run)
+    return scrub.scrub(spark, raw, Exclusions(_setting(spark, exclude)), dry_run)
 
 
 def run_purge(spark: SparkSession, store: str, exclude: str, dry_run: bool = False) -> DataFrame:
     """Remove addresses from a request store kept by date and zone."""
-    return purge.purge(purge.request_store(spark, store), exclusion_list(_setting(spark, exclude)), dry_run)
+    return purge.purge(purge.request_store(spark, store), Exclusions(_setting(spark, exclude)), dry_run)
 
 
 def run_check_files(spark: SparkSession, raw: str, output: str) -> DataFrame:
     """Report what each raw file loses when read, and copy the damaged ones to a quarantine table."""
     files = reduce(DataFrame.unionByName, (read_all_files(spark, raw, log) for log in LOGS))
-    return inspection.quarantine(files, output)
+    return inspection.quarantine(files, f"{output}/quarantine")
 
 
 def run_check_feeds(spark: SparkSession, feeds: str, output: str) -> DataFrame:
     """Count each feed's lines by kind, and write the invalid ones to a rejects table."""
-    return validate_feeds(read_feeds(spark, find_feeds(spark, feeds)), output)
+    return validate_feeds(read_feeds(spark, find_feeds(spark, feeds)), f"{output}/rejects")
 
 
 def run_stream(spark: SparkSession, name: str, landing: str, inputs: str, state: str, bait_path: str = "") -> DataFrame:

@@ -1,6 +1,8 @@
 """The few folder operations Spark's readers and writers lack, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +28,11 @@ def require(spark: SparkSession, location: str, what: str) -> str:
     return location
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names of the files and folders directly inside ``folder``; none if it does not exist."""
     system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    if system.exists(path):
+        yield from (status.getPath().getName() for status in system.listStatus(path))
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -46,15 +47,22 @@ def touch(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent``. That folder alone is removed when the application ends."""
-    system, path = _resolve(spark, f"{parent}/gatesift-{uuid.uuid4().hex}")
+def _new_folder(spark: SparkSession, parent: str, label: str):
+    system, path = _resolve(spark, f"{parent}/{label}.{uuid.uuid4().hex}")
     system.mkdirs(path)
+    return system, path
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder ``<label>.<unique id>`` in ``parent``, to be removed when the application ends."""
+    system, path = _new_folder(spark, parent, label)
     system.deleteOnExit(path)
     return path.toString()
 
 
-def remove_own_folder(spark: SparkSession, location: str) -> None:
-    """Remove a working folder that the caller has itself just written."""
-    system, path = _resolve(spark, location)
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder ``<label>.<unique id>`` in ``parent``, and remove it if the block succeeds."""
+    system, path = _new_folder(spark, parent, label)
+    yield path.toString()
     system.delete(path, True)

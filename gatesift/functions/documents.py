@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructField, StructType, TimestampType
 
+from gatesift.functions.evaluation import let
 from gatesift.functions.times import parse_instant
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,8 +20,7 @@ def _parse_whole(text: Column, kind: str) -> Column:
     """
     seal = F.concat(F.lit("["), F.xxhash64(text), F.lit("]"))
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), f"array<{kind}>", _STRICT)
-    # Going through a one-element array parses once, however often the result is used.
-    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1).cast("string") == seal, F.get(pair, 0)))[0]
+    return let(parsed, lambda pair: F.when(F.get(pair, 1).cast("string") == seal, F.get(pair, 0)))
 
 
 def parse_document(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """Control over where a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def once(value: Column) -> Column:
     A filter cannot pass a generator, so the value goes through one.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` within one expression, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesift.functions.times import utc_date
-from gatesift.operators.cleaning import dedup_firewall, exclude_ips
+from gatesift.operators.cleaning import Exclusions, dedup_firewall
 from gatesift.operators.joins import split_join
 from gatesift.schemas import EVENT_FIELDS, EVENT_TABLE
 from gatesift.sources.stores import ParquetTable, distinct_values
@@ -23,14 +23,14 @@ def store_events(table: ParquetTable, events: DataFrame) -> None:
     table.overwrite(events.select(*EVENT_FIELDS, utc_date("datetime").alias("event_date")))
 
 
-def merge_events(table: ParquetTable, fetched: DataFrame, excluded: DataFrame) -> DataFrame:
+def merge_events(table: ParquetTable, fetched: DataFrame, excluded: Exclusions) -> DataFrame:
     """Add the fetched events that the table lacks, and return the table with those marked as ``inserted``.
 
     Only the days that were fetched are read, and stored files are never rewritten. A rerun compares with whatever
     a stopped run had already added, so it neither loses nor doubles an event.
     """
     merge_id = uuid.uuid4().hex
-    incoming = dedup_firewall(exclude_ips(fetched, excluded)).withColumn("event_date", utc_date("datetime"))
+    incoming = dedup_firewall(excluded.outsiders(fetched)).withColumn("event_date", utc_date("datetime"))
     incoming = materialize(incoming, "incoming")
     stored = table.read(only=distinct_values(incoming, "event_date")).select(*EVENT_FIELDS)
     table.append(split_join(incoming, stored, EVENT_FIELDS, "left_anti").withColumn("merge_id", F.lit(merge_id)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatesift.functions.text import folder_name
 from gatesift.functions.times import utc_date
-from gatesift.operators.cleaning import flag_excluded
+from gatesift.operators.cleaning import Exclusions
 from gatesift.operators.joins import split_join
 from gatesift.schemas import REQUEST_STORE
 from gatesift.sources.stores import JsonTable, distinct_values
@@ -24,7 +24,7 @@ def by_date_and_zone(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"event_date": utc_date("datetime"), "zone_folder": folder_name(F.col("zone"))})
 
 
-def purge(store: JsonTable, excluded: DataFrame, dry_run: bool = False) -> DataFrame:
+def purge(store: JsonTable, excluded: Exclusions, dry_run: bool = False) -> DataFrame:
     """Rewrite the folders that hold an excluded address, and report on every folder.
 
     Other requests keep their exact text, and other folders are not touched. ``rows_after`` is counted from what
@@ -33,7 +33,7 @@ def purge(store: JsonTable, excluded: DataFrame, dry_run: bool = False) -> DataF
     if not dry_run:
         store.recover()
     fields = F.json_tuple("value", "clientIP", "zone").alias("clientIP", "zone")
-    lines = flag_excluded(store.read_lines().select("*", fields), excluded)
+    lines = excluded.flag(store.read_lines().select("*", fields))
     folders = materialize(
         lines.groupBy(*_FOLDER, "zone").agg(
             F.count("*").alias("rows_before"), F.count_if("is_excluded").alias("removed")

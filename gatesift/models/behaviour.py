@@ -38,7 +38,7 @@ def cluster_clients(requests: DataFrame, groups: int = 6, attempts: int = 3) ->
     moments = clients.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     if moments[0][0] is None:
         return clients.withColumn("cluster", F.lit(0))
-    scaled = ((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments))
+    scaled = ((F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(FEATURES, moments))
     points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
     learners = (KMeans(k=groups, seed=seed, tol=0.01, predictionCol="cluster") for seed in range(attempts))
     models = run_together(requests.sparkSession, (partial(learner.fit, points) for learner in learners))

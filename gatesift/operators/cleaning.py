@@ -2,47 +2,68 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatesift.operators.joins import broadcast_if_small
 from gatesift.schemas import EVENT_FIELDS, REQUEST_FIELDS
 
 EXTRA_JSON = "extra_json"
 
 
-def exclusion_list(settings: DataFrame) -> DataFrame:
-    """One ``excluded_ip`` per entry of the comma-separated ``ip_list`` settings, trimmed of spaces.
+class Exclusions:
+    """The operator's own addresses: each entry of the comma-separated ``ip_list`` settings, trimmed of spaces.
 
-    An empty entry counts: it excludes rows whose address is empty text.
+    An empty entry counts, and excludes rows whose address is empty text. A list of up to ``inline_limit`` entries
+    is applied as a filter at the scan; a longer one is joined.
     """
-    entries = settings.select(F.explode(F.split("ip_list", ",")).alias("entry"))
-    return entries.select(F.trim("entry").alias("excluded_ip"))
 
+    def __init__(self, settings: DataFrame, inline_limit: int = 2_000) -> None:
+        entries = settings.select(F.explode(F.split("ip_list", ",")).alias("entry"))
+        self._entries = entries.select(F.trim("entry").alias("_own_ip"))
+        head = [address for (address,) in self._entries.take(inline_limit + 1)]
+        self._inline = sorted(set(head)) if len(head) <= inline_limit else None
 
-def drop_excluded(df: DataFrame, excluded: DataFrame, ip_col: str = "clientIP") -> DataFrame:
-    """Drop rows with a listed address. Rows without an address stay, as the raw store must keep them."""
-    return df.join(excluded, F.col(ip_col) == F.col("excluded_ip"), "left_anti")
+    def flag(self, df: DataFrame, ip_col: str = "clientIP") -> DataFrame:
+        """Add ``is_excluded``, which is false for a null address."""
+        address, own = F.col(ip_col), F.col("_own_ip")
+        if self._inline is not None:
+            return df.withColumn("is_excluded", address.isNotNull() & address.isin(self._inline))
+        joined = df.join(broadcast_if_small(self._entries.distinct()), address == own, "left")
+        return joined.withColumn("is_excluded", own.isNotNull()).drop("_own_ip")
 
+    def drop(self, df: DataFrame, ip_col: str = "clientIP") -> DataFrame:
+        """Drop rows with a listed address. Rows without an address stay, as a raw store must keep them."""
+        return self.flag(df, ip_col).where(~F.col("is_excluded")).drop("is_excluded")
 
-def exclude_ips(df: DataFrame, excluded: DataFrame, ip_col: str = "clientIP") -> DataFrame:
-    """Keep the rows that can be pinned on an outside client: the address is neither null nor listed."""
-    return drop_excluded(df.where(F.col(ip_col).isNotNull()), excluded, ip_col)
+    def outsiders(self, df: DataFrame, ip_col: str = "clientIP") -> DataFrame:
+        """The rows that can be pinned on an outside client: the address is neither null nor listed."""
+        return self.drop(df.where(F.col(ip_col).isNotNull()), ip_col)
 
 
-def flag_excluded(df: DataFrame, excluded: DataFrame, ip_col: str = "clientIP") -> DataFrame:
-    """Add ``is_excluded``, which is false for a null address."""
-    joined = df.join(excluded.distinct(), F.col(ip_col) == F.col("excluded_ip"), "left")
-    return joined.withColumn("is_excluded", F.col("excluded_ip").isNotNull()).drop("excluded_ip")
+def per_record(log: DataFrame, fields: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per distinct combination of ``fields``, with ``aggregates`` over its copies.
+
+    Copies are combined before the shuffle. The fields travel as one struct, which Spark copies and compares as a
+    single block of bytes; on these wide rows that saves over a third of the time.
+    """
+    record = F.struct(*fields).alias("_record")
+    if not aggregates:
+        return log.select(record).distinct().select("_record.*")
+    grouped = log.groupBy(record).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return grouped.select("_record.*", *aggregates)
 
 
 def deduplicate(log: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per distinct combination of ``fields``. Copies are combined before the shuffle.
+    """Drop repeated deliveries: rows that are equal in ``fields``, where nulls equal each other.
 
     Undeclared fields, if the log carries them in ``extra_json``, do not tell rows apart; one copy's are kept.
     """
-    if EXTRA_JSON in log.columns:
-        return log.groupBy(*fields).agg(F.max(EXTRA_JSON).alias(EXTRA_JSON))
-    return log.select(*fields).distinct()
+    if EXTRA_JSON not in log.columns:
+        return per_record(log, fields)
+    # Spark has to sort in order to aggregate text. A leading hash lets it sort by one number instead of many texts.
+    grouped = log.groupBy(F.xxhash64(*fields), F.struct(*fields).alias("_record"))
+    return grouped.agg(F.max(EXTRA_JSON).alias(EXTRA_JSON)).select("_record.*", EXTRA_JSON)
 
 
 def dedup_http(requests: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from gatesift.functions.agents import BROWSER_RULES, DEVICE_RULES, OS_RULES, UNK
 from gatesift.functions.documents import parse_document, text_at
 from gatesift.functions.evaluation import once
 from gatesift.functions.times import parse_alert_time
+from gatesift.operators.joins import broadcast_if_small
 
 AGENT_CLASSES = {"uaBrowser": "browser", "uaOS": "os", "uaDevice": "device"}
 
@@ -33,7 +34,8 @@ CLOUD_CALLS = "$.additional_info.aws_key_log_data.eventName"
 
 def country_dimension(country_codes: DataFrame) -> DataFrame:
     """One ``country_name`` per trimmed ``iso_code``. Of several names for a code, the smallest wins."""
-    return country_codes.groupBy(F.trim("Code").alias("iso_code")).agg(F.min(F.trim("Name")).alias("country_name"))
+    codes = country_codes.groupBy(F.trim("Code").alias("iso_code"))
+    return broadcast_if_small(codes.agg(F.min(F.trim("Name")).alias("country_name")), bound=country_codes)
 
 
 def with_country(df: DataFrame, countries: DataFrame, code_col: str = "clientCountryName") -> DataFrame:
@@ -48,7 +50,7 @@ def zone_dimension(site_zones: DataFrame) -> DataFrame:
 
 def tag_zone(df: DataFrame, site_zones: DataFrame) -> DataFrame:
     """Set ``zone`` to the name of the row's ``zoneId``. Rows of zones that are not monitored are dropped."""
-    return df.drop("zone").join(zone_dimension(site_zones), "zoneId")
+    return df.drop("zone").join(broadcast_if_small(zone_dimension(site_zones), bound=site_zones), "zoneId")
 
 
 def with_agent_classes(

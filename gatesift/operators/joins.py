@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 128 * 1024 * 1024
-HOT_KEY_ROWS = 250_000
+ROWS_PER_SALT = 250_000
 HOT_KEY_SHARE = 0.001
 
 _ROW_OVERHEAD_BYTES = 48
@@ -35,20 +36,39 @@ def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The keys worth salting: the busiest ones with at least ``min_rows`` rows.
+def broadcast_if_small(table: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Mark a lookup table for broadcast if it measures small enough, whatever the planner estimates.
 
-    The list is bounded, and a key that misses it holds less than ``HOT_KEY_SHARE`` of the rows.
+    ``bound`` is a table that is at least as large and cheaper to measure, such as the one it was reduced from.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= min_rows)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(int(1 / HOT_KEY_SHARE))]
+    return F.broadcast(table) if fits_broadcast(table if bound is None else bound) else table
 
 
-def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """Inner or left join that deals the facts of each hot key over all partitions and copies its table row there."""
+def narrow_to(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, early and without a shuffle, rows that a later join on the columns of ``keys`` would ignore anyway.
+
+    If the keys are too many to broadcast, that would save nothing, and all rows are returned.
+    """
+    keys = keys.distinct()
+    return df.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else df
+
+
+def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> dict:
+    """The busiest keys, each with the number of salts that brings it down to ``rows_per_salt``.
+
+    The result is bounded, and a key that is left out for that reason holds less than ``HOT_KEY_SHARE`` of the rows.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > rows_per_salt)
+    busiest = counts.orderBy(F.desc("count")).take(int(1 / HOT_KEY_SHARE))
+    return {value: math.ceil(rows / rows_per_salt) for value, rows in busiest}
+
+
+def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: Mapping, how: str = "inner") -> DataFrame:
+    """Inner or left join that deals the facts of each of the ``hot_keys`` over its salts, and copies its table row."""
     if not hot:
         return facts.join(table, key, how)
-    salts = F.when(F.col(key).isin(list(hot)), 4 * shuffle_partitions(facts)).otherwise(1)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(F.col(key).isin(list(hot)), salts_by_key[F.col(key)]).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -32,27 +32,34 @@ def parse_blocks(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_blocks(feed_lines: DataFrame) -> DataFrame:
-    """``family`` and ``prefix`` of each valid block, however it is spelled or repeated."""
-    return parse_blocks(feed_lines).where(F.col("family").isNotNull()).select("family", "prefix").distinct()
+def valid_blocks(feed_lines: DataFrame) -> DataFrame:
+    """``family`` and ``prefix`` of each valid entry. All spellings of a block give the same row."""
+    return parse_blocks(feed_lines).where(F.col("family").isNotNull()).select("family", "prefix")
 
 
-def match_blocks(addresses: DataFrame, blocks: DataFrame, ip_col: str = "clientIP") -> DataFrame:
-    """One row per address and block that contains it, with the block's ``prefix_length``.
+def match_blocks(
+    addresses: DataFrame, blocks: DataFrame, ip_col: str = "clientIP", broadcast_blocks: int = 500_000
+) -> DataFrame:
+    """One row per address and distinct block that contains it, with the block's ``prefix_length``.
 
     Instead of testing every address against every block, each address is cut to every prefix length in use
-    (at most 33 for IPv4 and 129 for IPv6) and joined on equality. Invalid addresses match nothing.
+    (at most 33 for IPv4 and 129 for IPv6) and joined on equality. Invalid addresses match nothing. A block is at
+    most 128 bytes, so their number decides whether they are broadcast.
     """
     address, family = F.col(ip_col), F.col("family")
-    lengths = blocks.groupBy("family").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
+    census = blocks.groupBy(family, F.length("prefix").alias("length")).agg(F.count("*").alias("blocks")).collect()
+    lengths = {number: F.lit([row.length for row in census if row.family == number]) for number in (4, 6)}
+    in_use = F.when(family == 4, lengths[4]).when(family == 6, lengths[6]).cast("array<int>")
     prefixes = (
         addresses.withColumn("family", once(address_family(address)))
         .withColumn("_bits", address_bits(address, family))
-        .join(F.broadcast(lengths), "family")  # Two rows, one per family.
-        .select(*addresses.columns, family, "_bits", F.explode("_lengths").alias("prefix_length"))
+        .withColumn("prefix_length", F.explode(in_use))
         .withColumn("prefix", F.left("_bits", "prefix_length"))
     )
-    return split_join(prefixes.drop("_bits"), blocks, ["family", "prefix"]).select(*addresses.columns, "prefix_length")
+    blocks = blocks.distinct()
+    if sum(row.blocks for row in census) <= broadcast_blocks:
+        blocks = F.broadcast(blocks)
+    return split_join(prefixes, blocks, ["family", "prefix"]).select(*addresses.columns, "prefix_length")
 
 
 def collapse_blocks(blocks: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from gatesift.operators.joins import shuffle_partitions
 from gatesift.workspace import materialize
 
+# More hands make each one smaller, but send more finalists to the task that ranks the group.
+_MAX_HANDS = 1024
+
 
 def ascending(*columns: str) -> list[Column]:
     """The order used for ties throughout: by code point, nulls last."""
@@ -57,7 +60,7 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     hand = Window.partitionBy(*keys, "_hand")
     group = Window.partitionBy(*keys)
     finalists = (
-        df.withColumn("_hand", F.pmod(F.xxhash64(*df.columns), F.lit(shuffle_partitions(df))))
+        df.withColumn("_hand", F.pmod(F.xxhash64(*df.columns), F.lit(min(shuffle_partitions(df), _MAX_HANDS))))
         .withColumns({"_rank": F.row_number().over(hand.orderBy(*order)), "_hand_size": F.count("*").over(hand)})
         .where(F.col("_rank") <= k)
     )

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatesift.operators.cleaning import exclude_ips
+from gatesift.operators.cleaning import Exclusions
 from gatesift.operators.joins import lookup_join
-from gatesift.operators.networks import distinct_blocks, match_blocks
+from gatesift.operators.networks import match_blocks, valid_blocks
 
 FEED_SEPARATOR = " | "
 SCORE_COLUMNS = ("threat_score", "matched_feeds")
@@ -42,13 +42,13 @@ class ThreatSources:
 DEFAULT_SOURCES = ThreatSources()
 
 
-def ip_universe(excluded: DataFrame, **sightings: DataFrame) -> DataFrame:
+def ip_universe(excluded: Exclusions, **sightings: DataFrame) -> DataFrame:
     """One row per outside address (``clientIP``) in any of the one-column tables, with a flag named after each."""
     tagged = (
         addresses.toDF("clientIP").withColumns({flag: F.lit(flag == name) for flag in sightings})
         for name, addresses in sightings.items()
     )
-    seen = exclude_ips(reduce(DataFrame.unionByName, tagged), excluded)
+    seen = excluded.outsiders(reduce(DataFrame.unionByName, tagged))
     return seen.groupBy("clientIP").agg(*(F.bool_or(flag).alias(flag) for flag in sightings))
 
 
@@ -59,8 +59,8 @@ def feed_entries(feed_lines: DataFrame, sources: ThreatSources = DEFAULT_SOURCES
 
 
 def feed_blocks(feed_lines: DataFrame, *feeds: str) -> DataFrame:
-    """The distinct valid blocks of the named feeds."""
-    return distinct_blocks(feed_lines.where(F.col("feed").isin(*feeds)))
+    """The valid blocks of the named feeds."""
+    return valid_blocks(feed_lines.where(F.col("feed").isin(*feeds)))
 
 
 def listed_by(source: Column | str) -> Column:
@@ -76,7 +76,7 @@ def score_addresses(addresses: DataFrame, feed_lines: DataFrame, sources: Threat
     further join. Blank entries are ignored; repeated entries and nested blocks count once.
     """
 
-    def evidence(df: DataFrame, mask: Column, seen: bool) -> DataFrame:
+    def listings(df: DataFrame, mask: Column, seen: bool) -> DataFrame:
         return df.select("clientIP", mask.alias("mask"), F.lit(seen).alias("seen"))
 
     feed, mask = F.col("feed"), F.col("mask")
@@ -84,13 +84,13 @@ def score_addresses(addresses: DataFrame, feed_lines: DataFrame, sources: Threat
     feed_bit = F.coalesce(*(F.when(feed == name, sources.bit(name)) for name in sources.address_feeds), nothing)
     first_party = F.when(F.col("is_incident"), sources.bit(sources.first_party)).otherwise(nothing)
     parts = [
-        evidence(addresses, first_party, seen=True),
-        evidence(feed_entries(feed_lines, sources), feed_bit, seen=False),
+        listings(addresses, first_party, seen=True),
+        listings(feed_entries(feed_lines, sources), feed_bit, seen=False),
     ]
     for name in sources.network_feeds:
         # Using the same columns of the addresses as above lets Spark compute them once for both.
         matches = match_blocks(addresses, feed_blocks(feed_lines, name))
-        parts.append(evidence(matches, first_party.bitwiseOR(sources.bit(name)), seen=True))
+        parts.append(listings(matches, first_party.bitwiseOR(sources.bit(name)), seen=True))
     names = (F.when(mask.bitwiseAND(sources.bit(name)) != 0, name) for name in sources.names)
     return (
         reduce(DataFrame.unionByName, parts)

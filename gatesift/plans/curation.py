@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesift.operators.cleaning import dedup_firewall, dedup_http, exclude_ips, exclusion_list
+from gatesift.operators.cleaning import Exclusions, dedup_firewall, dedup_http
 from gatesift.operators.enrich import (
     country_dimension,
     flatten_incidents,
@@ -39,8 +39,8 @@ class Curation:
         return cls(InputTables(spark, input_dir))
 
     @cached_property
-    def excluded(self) -> DataFrame:
-        return exclusion_list(self.inputs["exclusion_lists"])
+    def excluded(self) -> Exclusions:
+        return Exclusions(self.inputs["exclusion_lists"])
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -49,12 +49,12 @@ class Curation:
     @cached_property
     def delivered_requests(self) -> DataFrame:
         """Requests from outside clients, once for each time they were delivered."""
-        return exclude_ips(self.inputs["http_requests"], self.excluded)
+        return self.excluded.outsiders(self.inputs["http_requests"])
 
     @cached_property
     def delivered_events(self) -> DataFrame:
         """Firewall events from outside clients, once for each time they were delivered."""
-        return exclude_ips(self.inputs["firewall_events"], self.excluded)
+        return self.excluded.outsiders(self.inputs["firewall_events"])
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -67,7 +67,7 @@ class Curation:
     @cached_property
     def alerts(self) -> DataFrame:
         """Flattened decoy alerts from outside clients. Every alert is a use of a token, so repeats stay."""
-        return flatten_incidents(exclude_ips(self.inputs["incident_alerts"], self.excluded, "src_ip"))
+        return flatten_incidents(self.excluded.outsiders(self.inputs["incident_alerts"], "src_ip"))
 
     @cached_property
     def attackers(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatesift.plans.curation import Curation
 from gatesift.reports import clients, sketches, trends
 from gatesift.sources.stores import ParquetTable
-from gatesift.workspace import scratch_path
+from gatesift.workspace import output_path
 
 
 def activity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def new_and_returning_ips(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_unique_ips(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one address sketch per zone and day, and estimate daily, weekly and overall uniques from those alone."""
     daily = sketches.daily_address_sketches(Curation.of(spark, input_dir).delivered_requests)
-    stored = ParquetTable(spark, output_dir or scratch_path(spark, "sketches"), schema=daily.schema)
+    stored = ParquetTable(spark, output_path(spark, output_dir, "address_sketches"), schema=daily.schema)
     stored.overwrite(daily)
     return sketches.unique_ips_from_sketches(stored.read())
 

@@ -12,7 +12,7 @@ from gatesift.reports import audits
 from gatesift.reports.incidents import Decoy
 from gatesift.schemas import EVENT_FIELDS, REQUEST_FIELDS
 from gatesift.sources.stores import ParquetTable
-from gatesift.workspace import scratch_path
+from gatesift.workspace import output_path, scratch_path
 
 
 def _store(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
@@ -53,7 +53,7 @@ def export_masked_requests(
 ) -> DataFrame:
     """Write a copy of the distinct requests for sharing. Where ``masked`` is false, the address is still in full."""
     masked = mask_ips(Curation.of(spark, input_dir).requests, mask_ipv6=mask_ipv6)
-    export = ParquetTable(spark, output_dir or scratch_path(spark, "export"), schema=masked.schema)
+    export = ParquetTable(spark, output_path(spark, output_dir, "masked_requests"), schema=masked.schema)
     export.overwrite(masked)
     return export.read()
 

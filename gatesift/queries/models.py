@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gatesift.models import behaviour, blocking, forecast, listing, novelty, templates
 from gatesift.plans.curation import Curation
 from gatesift.queries.defaults import HISTORY_START, TRAINING_END
-from gatesift.workspace import scratch_path
+from gatesift.workspace import output_path
 
 
 def predict_firewall_block(
-    spark: SparkSession, input_dir: str, model_dir: str | None = None, training_end: datetime = TRAINING_END
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, training_end: datetime = TRAINING_END
 ) -> DataFrame:
     """The chance of a block for each event from ``training_end`` on, by a saved model of the earlier decisions."""
     events = Curation.of(spark, input_dir).events
-    return blocking.predict_blocks(events, training_end, model_dir or scratch_path(spark, "model"))
+    return blocking.predict_blocks(events, training_end, output_path(spark, output_dir, "block_model"))
 
 
 def predict_feed_listing(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gatesift.plans.curation import Curation
 from gatesift.queries.defaults import NOW
 from gatesift.sources.responses import flatten_responses
 from gatesift.sources.tables import InputTables
-from gatesift.workspace import scratch_path, spread
+from gatesift.workspace import output_path, spread
 
 
 def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 def quarantine_broken_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each raw file loses when it is read. Damaged files are copied to a quarantine table."""
     files = spread(InputTables(spark, input_dir)["raw_log_files"])
-    return inspection.quarantine(files, output_dir or scratch_path(spark, "quarantine"))
+    return inspection.quarantine(files, output_path(spark, output_dir, "quarantine"))
 
 
 def flatten_api_responses(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def flatten_api_responses(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def write_hourly_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every firewall row as JSON in the folder of its own UTC date and hour, and read the store back."""
-    store = hourly_store(spark, output_dir or scratch_path(spark, "hourly"))
+    store = hourly_store(spark, output_path(spark, output_dir, "firewall"))
     store.overwrite(by_event_time(InputTables(spark, input_dir)["firewall_events"]))
     return store.read().drop("log_file")
 
@@ -61,7 +61,7 @@ def backfill_report(spark: SparkSession, input_dir: str, now: datetime = NOW) ->
 def merge_refetched_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the distinct firewall events, then add those that only the saved API responses have."""
     logs = Curation.of(spark, input_dir)
-    table = merge.event_table(spark, output_dir or scratch_path(spark, "events"))
+    table = merge.event_table(spark, output_path(spark, output_dir, "firewall_events"))
     merge.store_events(table, logs.events)
     return merge.merge_events(table, flatten_api_responses(spark, input_dir), logs.excluded)
 

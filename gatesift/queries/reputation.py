@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatesift.operators.networks import collapse_blocks, distinct_blocks
+from gatesift.operators.networks import collapse_blocks, valid_blocks
 from gatesift.operators.reputation import feed_blocks
 from gatesift.plans.curation import Curation
 from gatesift.reports import feeds
@@ -32,4 +32,4 @@ def feed_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def collapse_blocklist(spark: SparkSession, input_dir: str) -> DataFrame:
     """All feeds as the shortest list of blocks that covers exactly the listed addresses, ready for a firewall."""
-    return collapse_blocks(distinct_blocks(InputTables(spark, input_dir)["feed_lines"]))
+    return collapse_blocks(valid_blocks(InputTables(spark, input_dir)["feed_lines"]))

@@ -1,6 +1,8 @@
 -- with: http
 SELECT
-    CASE grouping(country_name, clientASNDescription) WHEN 0 THEN 'network' WHEN 1 THEN 'country' ELSE 'total' END AS level,
+    CASE grouping(country_name, clientASNDescription)
+        WHEN 0 THEN 'network' WHEN 1 THEN 'country' ELSE 'total'
+    END AS level,
     country_name AS country,
     clientASNDescription AS asn,
     count(*) AS requests,

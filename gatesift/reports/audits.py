@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from gatesift.functions.aggregates import sum_if
 from gatesift.functions.requests import was_blocked
 from gatesift.functions.times import hour_of_file, utc_date
-from gatesift.operators.cleaning import flag_excluded
+from gatesift.operators.cleaning import Exclusions, per_record
 from gatesift.schemas import REQUEST_FIELDS
 
 
-def reconcile(raw: DataFrame, log: str, fields: Sequence[str], excluded: DataFrame) -> DataFrame:
+def reconcile(raw: DataFrame, log: str, fields: Sequence[str], excluded: Exclusions) -> DataFrame:
     """Account for every raw row of a log by day: kept, or dropped for which reason, and how many arrived late."""
-    records = raw.groupBy(*fields).agg(
-        F.count("*").alias("copies"), F.count_if(hour_of_file("log_file") > F.col("datetime")).alias("late")
-    )
+    is_late = hour_of_file("log_file") > F.col("datetime")
+    records = per_record(raw, fields, copies=F.count("*"), late=F.count_if(is_late))
     anonymous, own = F.col("clientIP").isNull(), F.col("is_excluded")
     kept = ~anonymous & ~own
     return (
-        flag_excluded(records, excluded)
+        excluded.flag(records)
         .groupBy(F.lit(log).alias("log"), utc_date("datetime").alias("event_date"))
         .agg(
             F.sum("copies").alias("raw_rows"),
@@ -42,20 +41,18 @@ def firewall_coverage(requests: DataFrame, events: DataFrame) -> DataFrame:
     both = events.select(*REQUEST_FIELDS, "action", F.lit(True).alias("is_event")).unionByName(
         requests.select(*REQUEST_FIELDS, F.lit(False).alias("is_event")), allowMissingColumns=True
     )
-    logged = F.col("logged")
-    return (
-        both.groupBy(*REQUEST_FIELDS)
-        .agg(
-            F.bool_or(~F.col("is_event")).alias("logged"),
-            F.count_if("is_event").alias("matches"),
-            F.bool_or(was_blocked()).alias("blocked"),
-        )
-        .groupBy("zone", utc_date("datetime").alias("event_date"))
-        .agg(
-            F.count_if(logged).alias("requests"),
-            F.count_if(logged & (F.col("matches") > 0)).alias("matched_requests"),
-            F.count_if(logged & F.col("blocked")).alias("blocked_requests"),
-            F.sum("matches").alias("events"),
-            sum_if(~logged, "matches").alias("unmatched_events"),
-        )
+    is_event, logged = F.col("is_event"), F.col("logged")
+    records = per_record(
+        both,
+        REQUEST_FIELDS,
+        logged=F.bool_or(~is_event),
+        matches=F.count_if(is_event),
+        blocked=F.bool_or(was_blocked()),
+    )
+    return records.groupBy("zone", utc_date("datetime").alias("event_date")).agg(
+        F.count_if(logged).alias("requests"),
+        F.count_if(logged & (F.col("matches") > 0)).alias("matched_requests"),
+        F.count_if(logged & F.col("blocked")).alias("blocked_requests"),
+        F.sum("matches").alias("events"),
+        sum_if(~logged, "matches").alias("unmatched_events"),
     )

@@ -43,7 +43,7 @@ def infrastructure_clusters(requests: DataFrame, attackers: DataFrame) -> DataFr
 
 def hops_from_attackers(requests: DataFrame, attackers: DataFrame) -> DataFrame:
     """Pivot outward from confirmed attackers through shared random-looking paths, to any depth."""
-    reached = nearest_seeds(_visits(shared_random_visits(requests)), attackers.select(F.col("clientIP").alias("member")))
+    reached = nearest_seeds(_visits(shared_random_visits(requests)), attackers.toDF("member"))
     return reached.toDF("clientIP", "hops", "nearest_attacker")
 
 

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gatesift.functions.addresses import mask_address
 from gatesift.functions.aggregates import activity_span
 from gatesift.functions.times import MICROS_PER_SECOND
-from gatesift.operators.joins import split_join
+from gatesift.operators.joins import narrow_to, split_join
 from gatesift.operators.ranking import ascending, latest_per_key, top_rows
 from gatesift.operators.scans import number_rows
 from gatesift.operators.timelines import as_of_join
@@ -40,6 +40,11 @@ def _incident_type() -> Column:
     return F.coalesce(*labels, F.lit(UNCLASSIFIED)).alias("incident_type")
 
 
+def _call_order() -> Column:
+    """Orders lists of calls element by element, a shorter list first and a null element last."""
+    return F.transform("aws_events", lambda call: F.struct(call.isNull().alias("is_null"), call.alias("call")))
+
+
 def incidents_summary(incidents: DataFrame) -> DataFrame:
     """One line per compromised token, earliest first: its kind and period of use, but not the token itself."""
     tokens = incidents.groupBy("token").agg(_incident_type(), *_alert_span()).drop("token")
@@ -69,9 +74,9 @@ def attackers(incidents: DataFrame) -> DataFrame:
     )
 
 
-def requests_of(incidents: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests from addresses that raised an alert."""
-    return requests.join(incidents.select(F.col("src_ip").alias("clientIP")).distinct(), "clientIP", "left_semi")
+def _by_attacker(requests: DataFrame, incidents: DataFrame) -> GroupedData:
+    """The requests grouped by ``src_ip``, for at least the addresses that raised an alert."""
+    return narrow_to(requests.withColumnRenamed("clientIP", "src_ip"), incidents.select("src_ip")).groupBy("src_ip")
 
 
 def correlate(incidents: DataFrame, requests: DataFrame, bait_path: str) -> DataFrame:
@@ -80,16 +85,12 @@ def correlate(incidents: DataFrame, requests: DataFrame, bait_path: str) -> Data
     Requests are reduced to one row per address first; joined one by one they would multiply the alerts.
     """
     path = F.col("clientRequestPath")
-    activity = (
-        requests_of(incidents, requests)
-        .groupBy(F.col("clientIP").alias("src_ip"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.bool_or(path == ROBOTS_PATH).alias("fetched_robots"),
-            F.bool_or(path == bait_path).alias("fetched_bait"),
-            F.min("datetime").alias("first_request"),
-            F.max("datetime").alias("last_request"),
-        )
+    activity = _by_attacker(requests, incidents).agg(
+        F.count("*").alias("requests"),
+        F.bool_or(path == ROBOTS_PATH).alias("fetched_robots"),
+        F.bool_or(path == bait_path).alias("fetched_bait"),
+        F.min("datetime").alias("first_request"),
+        F.max("datetime").alias("last_request"),
     )
     joined = split_join(incidents, activity, ["src_ip"], "left")
     return joined.fillna({"requests": 0, "fetched_robots": False, "fetched_bait": False})
@@ -101,6 +102,8 @@ def attack_chain(incidents: DataFrame, requests: DataFrame, decoy: Decoy, per_re
     ``attack_sequence`` has one element per alert, or with ``per_request`` one per alert and request of its address.
     It is one cell of one row, so for chains too long to display use ``attack_chain_steps``.
     """
+    if not per_request:
+        requests = requests.where(F.col("clientRequestPath").isin(ROBOTS_PATH, decoy.bait_path))
     alerts = correlate(incidents.where(F.col("token") == decoy.token), requests, decoy.bait_path)
     repeats = F.greatest("requests", F.lit(1)) if per_request else F.lit(1)
     steps = alerts.groupBy(mask_address("src_ip").alias("attacker"), "timestamp", "aws_events").agg(
@@ -108,8 +111,9 @@ def attack_chain(incidents: DataFrame, requests: DataFrame, decoy: Decoy, per_re
         F.bool_or("fetched_robots").alias("fetched_robots"),
         F.bool_or("fetched_bait").alias("fetched_bait"),
     )
-    nulls_last = F.struct(F.isnull("timestamp"), "timestamp", F.isnull("aws_events"), "aws_events", "repeats")
-    runs = F.transform(F.sort_array(F.collect_list(nulls_last)), lambda s: F.array_repeat(s.aws_events, s.repeats))
+    order = (F.isnull("timestamp"), "timestamp", F.isnull("aws_events"), _call_order())
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "aws_events", "repeats")))
+    runs = F.transform(in_order, lambda step: F.array_repeat(step.aws_events, step.repeats))
 
     def tick(flag: str) -> Column:
         return F.when(F.bool_or(flag), "✓").otherwise("✗")
@@ -129,15 +133,16 @@ def attack_chain_steps(incidents: DataFrame, requests: DataFrame) -> DataFrame:
     ``repeats`` is the number of requests from the alert's address, or 1 if there are none.
     """
     alerts = incidents.where(F.col("token").isNotNull())
-    volumes = requests_of(alerts, requests).groupBy(F.col("clientIP").alias("src_ip")).count()
+    volumes = _by_attacker(requests, alerts).count()
     weighted = split_join(alerts, volumes, ["src_ip"], "left").select(
         "token",
         mask_address("src_ip").alias("attacker"),
         "timestamp",
         "aws_events",
+        _call_order().alias("call_order"),
         F.coalesce("count", F.lit(1)).alias("repeats"),
     )
-    steps = number_rows(weighted, ["token", "attacker"], ascending("timestamp", "aws_events", "repeats"), "step")
+    steps = number_rows(weighted, ["token", "attacker"], ascending("timestamp", "call_order", "repeats"), "step")
     return steps.select("token", "attacker", "step", "timestamp", "aws_events", "repeats")
 
 

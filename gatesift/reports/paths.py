@@ -7,7 +7,8 @@ from gatesift.functions.addresses import mask_address
 from gatesift.functions.aggregates import network_names, response_codes, sorted_set
 from gatesift.functions.text import shannon_entropy
 from gatesift.functions.times import utc_text
-from gatesift.operators.joins import split_join
+from gatesift.operators.joins import lookup_join
+from gatesift.workspace import materialize
 
 MIN_SCORED_LENGTH = 6
 RANDOM_ENTROPY = 4.2
@@ -41,7 +42,7 @@ def shared_random_visits(requests: DataFrame, threshold: float = RANDOM_ENTROPY,
     scores = candidates.groupBy(_PATH).agg(
         addresses.alias("addresses"), F.when(addresses >= min_ips, shown_entropy).alias("entropy")
     )
-    return split_join(candidates, scores.where(F.col("entropy") > threshold), [_PATH])
+    return lookup_join(candidates, materialize(scores.where(F.col("entropy") > threshold), "paths"), _PATH, "inner")
 
 
 def high_entropy(requests: DataFrame, threshold: float = RANDOM_ENTROPY, min_ips: int = 2) -> DataFrame:

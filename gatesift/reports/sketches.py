@@ -43,13 +43,14 @@ def heavy_hitters(requests: DataFrame, share: float = 0.005, tolerance: float =
     tracked = F.lit(math.ceil(3.5 / (tolerance / 2)))
     cutoff = share - tolerance / 2
     values = requests.select(*(F.col(column).alias(name) for name, column in HEAVY_HITTER_DIMENSIONS.items()))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
     # Sketches are merged in two steps, so that no task has to merge one from every input split.
     partial_sketches = (
         values.unpivot([], None, "dimension", "value")
         .dropna()
         .withColumn("lane", F.spark_partition_id() % _MERGE_FAN_IN)
         .groupBy("dimension", "lane")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     leaders = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(1 / (share - tolerance))))

@@ -28,9 +28,10 @@ def traffic_spikes(requests: DataFrame, lookback_hours: int = 24, factor: int =
 def new_and_returning(log: DataFrame) -> DataFrame:
     """Split each day's addresses into first-time and returning ones. An address's window has one row per day."""
     visits = log.where(F.col("datetime").isNotNull()).select("clientIP", utc_date("datetime").alias("day")).distinct()
+    previous_visit = F.lag("day").over(Window.partitionBy("clientIP").orderBy("day"))
     away = F.col("days_away")
     return (
-        visits.withColumn("days_away", F.datediff("day", F.lag("day").over(Window.partitionBy("clientIP").orderBy("day"))))
+        visits.withColumn("days_away", F.datediff("day", previous_visit))
         .groupBy("day")
         .agg(
             F.count("*").alias("unique_ips"),

@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One scanner can send a third of all traffic: split its partition even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The small first-level hash map only helps few, short keys; de-duplication is a quarter faster without it.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # A refresh generates far more than the default hundred classes, and micro-batches repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Read a JSON object that repeats a key, keeping the last value, instead of treating it as damaged.

@@ -1,11 +1,11 @@
 """Output tables as plain folders of Parquet or JSON files, which any other tool can read.
 
 Plain files have no transactions, so a table must have one writer at a time. All replacing is left to Spark's
-overwrite modes; the only files removed here are the journal copies that the same call has just written.
+overwrite modes.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gatesift import filesystem
 from gatesift.functions.text import EXACT_JSON
 from gatesift.operators.joins import split_join
+from gatesift.sources.journal import Journal
 from gatesift.workspace import empty_frame
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -44,29 +45,27 @@ class FolderTable:
 
     def read(self, only: Collection | None = None) -> DataFrame:
         """The table, or ``only`` those values of its first partition column, without listing the other folders."""
-        present = self._contents()
-        if only is not None:
+        if only is None:
+            folders = [self.path] if any(self._contents()) else []
+        else:
             wanted = {f"{self.partition_by[0]}={_NULL_FOLDER if value is None else value}" for value in only}
-            present = [name for name in present if name in wanted]
-        reader = self.spark.read.format(self._format)
-        if self.schema is not None:
-            if not present:
-                return empty_frame(self.spark, self.schema)
-            reader = reader.schema(self.schema)
-        folders = [self.path] if only is None else [f"{self.path}/{name}" for name in present]
-        rows = reader.load(folders, basePath=self.path)
-        return rows if self.schema is None else rows.select(*self.schema.names)
+            folders = [f"{self.path}/{name}" for name in self._contents() if name in wanted]
+        if self.schema is None:
+            return self.spark.read.load(folders, self._format, basePath=self.path)
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.load(folders, self._format, self.schema, basePath=self.path).select(*self.schema.names)
 
     def is_complete(self) -> bool:
         """Whether the last ``overwrite`` ran to its end and no ``rewrite`` is half done."""
-        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS") and not self._unfinished_tickets()
+        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS") and not self._journal.unfinished()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. This supersedes any rewrite that was left unfinished."""
-        superseded = self._unfinished_tickets()
+        superseded = self._journal.unfinished()
         self._write(rows, self._format, "overwrite", partitionOverwriteMode="static")
         for ticket in superseded:
-            filesystem.touch(self.spark, self._receipt(ticket))
+            self._journal.close(ticket)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
@@ -84,13 +83,10 @@ class FolderTable:
         swapped, ``recover`` finishes the swap from there. A change with a ``ticket`` is applied at most once.
         """
         ticket = ticket or uuid.uuid4().hex
-        if self._unfinished_tickets():
+        if self._journal.unfinished():
             raise RuntimeError(f"{self.path} has an unfinished rewrite; recover it before reading it for another")
-        if self._has_applied(ticket):
-            return
-        rows.write.mode("overwrite").parquet(self._journal(ticket))
-        self._apply(ticket, self.spark.read.schema(rows.schema).parquet(self._journal(ticket)))
-        filesystem.remove_own_folder(self.spark, self._journal(ticket))
+        if not self._journal.is_closed(ticket):
+            self._journal.apply(ticket, rows, self._swap_in)
 
     def upsert(self, changed: DataFrame, keys: Sequence[str], within: Collection | None = None) -> None:
         """Insert the ``changed`` rows in place of stored ones with equal keys.
@@ -103,8 +99,13 @@ class FolderTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call this before reading the table in order to change it."""
-        for ticket in self._unfinished_tickets():
-            self._apply(ticket, self.spark.read.parquet(self._journal(ticket)))
+        for ticket, location in self._journal.unfinished().items():
+            self._swap_in(self.spark.read.parquet(location))
+            self._journal.close(ticket)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path.rstrip('/')}_journal")
 
     def _write(self, rows: DataFrame, file_format: str, mode: str, **options: str) -> None:
         if self.partition_by:
@@ -116,28 +117,11 @@ class FolderTable:
             options |= EXACT_JSON
         rows.write.save(self.path, file_format, mode, list(self.partition_by), **options)
 
-    def _apply(self, ticket: str, journal: DataFrame) -> None:
-        self._write(journal, self._journal_replay_format, "overwrite", partitionOverwriteMode="dynamic")
-        filesystem.touch(self.spark, self._receipt(ticket))
-
-    def _has_applied(self, ticket: str) -> bool:
-        return filesystem.exists(self.spark, self._receipt(ticket))
-
-    def _contents(self) -> list[str]:
-        return [name for name in filesystem.child_names(self.spark, self.path) if name[0] not in "._"]
-
-    def _journal(self, ticket: str) -> str:
-        return f"{self.path.rstrip('/')}_journal/pending/{ticket}"
-
-    def _receipt(self, ticket: str) -> str:
-        return f"{self.path.rstrip('/')}_journal/applied/{ticket}"
+    def _swap_in(self, saved: DataFrame) -> None:
+        self._write(saved, self._journal_replay_format, "overwrite", partitionOverwriteMode="dynamic")
 
-    def _unfinished_tickets(self) -> list[str]:
-        return [
-            ticket
-            for ticket in filesystem.child_names(self.spark, self._journal(""))
-            if filesystem.exists(self.spark, f"{self._journal(ticket)}/_SUCCESS") and not self._has_applied(ticket)
-        ]
+    def _contents(self) -> Iterator[str]:
+        return (name for name in filesystem.child_names(self.spark, self.path) if name[0] not in "._")
 
 
 class ParquetTable(FolderTable):
@@ -148,7 +132,7 @@ class ParquetTable(FolderTable):
 
     def overwrite(self, rows: DataFrame) -> None:
         super().overwrite(rows)
-        if not self._contents():
+        if not any(self._contents()):
             # Without rows Spark writes no partition, and readers would have no file to learn the columns from.
             folder = "/".join([self.path, *(f"{name}={_NULL_FOLDER}" for name in self.partition_by)])
             empty_frame(self.spark, rows.drop(*self.partition_by).schema).write.parquet(folder)
@@ -163,14 +147,15 @@ class JsonTable(FolderTable):
     def read_lines(self) -> DataFrame:
         """Each record as its stored text (``value``), undeclared fields included, with its partition columns."""
         schema = StructType([StructField("value", StringType()), *(self.schema[name] for name in self.partition_by)])
-        if not self._contents():
+        if not any(self._contents()):
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).text(self.path).where(F.col("value") != "")
 
     def rewrite(self, rows: DataFrame, ticket: str | None = None, vacate: DataFrame | None = None) -> None:
         """As for any table, but the partitions listed in ``vacate`` are replaced even if they get no rows."""
         record = F.struct(*(name for name in rows.columns if name not in self.partition_by))
-        self.rewrite_lines(rows.select(F.to_json(record, EXACT_JSON).alias("value"), *self.partition_by), ticket, vacate)
+        lines = rows.select(F.to_json(record, EXACT_JSON).alias("value"), *self.partition_by)
+        self.rewrite_lines(lines, ticket, vacate)
 
     def rewrite_lines(self, lines: DataFrame, ticket: str | None = None, vacate: DataFrame | None = None) -> None:
         """``rewrite`` for rows of ``read_lines``.

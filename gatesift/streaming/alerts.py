@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from gatesift.functions.text import fingerprint
 from gatesift.functions.times import DAY, HOUR, MINUTE, add_seconds, utc_date
-from gatesift.operators.cleaning import exclude_ips
+from gatesift.operators.cleaning import Exclusions
 from gatesift.operators.enrich import flatten_incidents
-from gatesift.operators.joins import split_join
+from gatesift.operators.joins import narrow_to, split_join
 from gatesift.operators.timelines import sessionize, trailing_counts
 from gatesift.schemas import REQUEST_FIELDS
 from gatesift.sources.stores import JsonTable, ParquetTable
@@ -19,8 +19,8 @@ from gatesift.streaming.job import Ledger, StreamJob
 from gatesift.workspace import materialize
 
 
-def _flat_alerts(alerts: DataFrame, excluded: DataFrame) -> DataFrame:
-    return flatten_incidents(exclude_ips(alerts, excluded, "src_ip"))
+def _flat_alerts(alerts: DataFrame, excluded: Exclusions) -> DataFrame:
+    return flatten_incidents(excluded.outsiders(alerts, "src_ip"))
 
 
 class AttackerRecords(StreamJob):
@@ -30,7 +30,7 @@ class AttackerRecords(StreamJob):
     pairs of address and token, so tokens are counted exactly without keeping a list per address.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, excluded: DataFrame, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str, excluded: Exclusions, buckets: int = 8) -> None:
         super().__init__(spark, folder, excluded)
         self.buckets = buckets
         self.ledger = Ledger(spark, f"{folder}/ledger", "src_ip string, token string, bucket int", "bucket")
@@ -86,7 +86,7 @@ class AttackEpisodes(StreamJob):
     table is partitioned by the day an episode ends, and days that no arriving alert can reach are left alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, excluded: DataFrame, gap_seconds: int = 30 * MINUTE) -> None:
+    def __init__(self, spark: SparkSession, folder: str, excluded: Exclusions, gap_seconds: int = 30 * MINUTE) -> None:
         super().__init__(spark, folder, excluded)
         self.gap_seconds = gap_seconds
         schema = StructType.fromDDL(
@@ -144,7 +144,7 @@ class AlertContext(StreamJob):
     keys = ("src_ip", "token", "timestamp")
 
     def __init__(
-        self, spark: SparkSession, folder: str, excluded: DataFrame, bait_path: str, lookback_seconds: int = HOUR
+        self, spark: SparkSession, folder: str, excluded: Exclusions, bait_path: str, lookback_seconds: int = HOUR
     ) -> None:
         if not 0 < lookback_seconds <= DAY:
             raise ValueError("the lookback must be positive and at most a day")
@@ -160,7 +160,7 @@ class AlertContext(StreamJob):
         uses = _flat_alerts(alerts, self.excluded).select(
             *self.keys, F.lit(True).alias("is_alert"), fingerprint(*self.keys).alias("fingerprint")
         )
-        visits = exclude_ips(requests, self.excluded).select(
+        visits = self.excluded.outsiders(requests).select(
             F.col("clientIP").alias("src_ip"),
             F.col("datetime").alias("timestamp"),
             F.lit(False).alias("is_alert"),
@@ -176,10 +176,11 @@ class AlertContext(StreamJob):
         active = history.where(F.col("batch_id") == batch_id).select("src_ip").distinct()
         alerts = history.where(F.col("is_alert") & F.col("day").isin(alert_days)).select(*self.keys, "day")
         alerts = materialize(split_join(alerts, active, ["src_ip"], "left_semi"), "alerts")
-        attackers = alerts.select("src_ip").distinct()
-        requests = split_join(history.where(~F.col("is_alert")), attackers, ["src_ip"], "left_semi")
+        requests = narrow_to(history.where(~F.col("is_alert")), alerts.select("src_ip"))
         counts = {"requests": F.lit(True), "bait_requests": F.col("is_bait")}
-        changed = trailing_counts(alerts, requests, "src_ip", "timestamp", self.lookback_seconds, counts, "last_request")
+        changed = trailing_counts(
+            alerts, requests, "src_ip", "timestamp", self.lookback_seconds, counts, latest="last_request"
+        )
         self.table.upsert(changed, self.keys, within=alert_days)
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from gatesift.functions.text import fingerprint
 from gatesift.functions.times import utc_date
-from gatesift.operators.cleaning import exclude_ips
+from gatesift.operators.cleaning import Exclusions
 from gatesift.operators.enrich import with_agent_classes, with_country
 from gatesift.operators.reputation import ip_universe, score_addresses
 from gatesift.plans.curation import Curation, enrich_log
@@ -17,8 +17,8 @@ from gatesift.streaming.job import Ledger, StreamJob
 from gatesift.workspace import materialize
 
 
-def _identified(log: DataFrame, fields: tuple[str, ...], excluded: DataFrame) -> DataFrame:
-    return exclude_ips(log, excluded).select(
+def _identified(log: DataFrame, fields: tuple[str, ...], excluded: Exclusions) -> DataFrame:
+    return excluded.outsiders(log).select(
         *fields, fingerprint(*fields).alias("fingerprint"), utc_date("datetime").alias("event_date")
     )
 
@@ -54,7 +54,7 @@ class RequestIngest(StreamJob):
 class FirewallFileIngest(StreamJob):
     """Keeps a table of distinct firewall events from a stream of raw files, and sets damaged files aside."""
 
-    def __init__(self, spark: SparkSession, folder: str, excluded: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, excluded: Exclusions) -> None:
         super().__init__(spark, folder, excluded)
         self.table = _log_table(spark, folder, EVENT)
         damaged = StructType.fromDDL("object_key string, status string, body string, batch_id long")
@@ -74,14 +74,14 @@ class FirewallFileIngest(StreamJob):
 
 
 def ingest_with_watermark(
-    log: DataFrame, fields: tuple[str, ...], excluded: DataFrame, countries: DataFrame, folder: str, lateness: str
+    log: DataFrame, fields: tuple[str, ...], excluded: Exclusions, countries: DataFrame, folder: str, lateness: str
 ) -> DataFrame:
     """Drain either log into ``folder/table`` and return that table. For collectors never later than ``lateness``.
 
     Repeats are remembered in Spark's state store, which the watermark keeps small, and nothing stored is read back.
     A row that does come later is lost. Rows are stored without scores; add them with ``with_reputation``.
     """
-    distinct = exclude_ips(log.select(*fields), excluded).withWatermark("datetime", lateness).dropDuplicates()
+    distinct = excluded.outsiders(log.select(*fields)).withWatermark("datetime", lateness).dropDuplicates()
     curated = with_agent_classes(with_country(distinct, countries)).withColumn("event_date", utc_date("datetime"))
     writer = curated.writeStream.partitionBy("event_date").trigger(availableNow=True)
     writer.start(f"{folder}/table", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from gatesift.functions.requests import was_blocked
 from gatesift.functions.text import fingerprint
 from gatesift.functions.times import HOUR, period_start, utc_date
-from gatesift.operators.cleaning import exclude_ips
+from gatesift.operators.cleaning import Exclusions
 from gatesift.operators.joins import split_join
 from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources, score_addresses
 from gatesift.schemas import EVENT_FIELDS, REQUEST_FIELDS
@@ -29,7 +29,7 @@ class Monitor(StreamJob):
     ledger_columns: str
     table_columns: str
 
-    def __init__(self, spark: SparkSession, folder: str, excluded: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, excluded: Exclusions) -> None:
         super().__init__(spark, folder, excluded)
         self.ledger = Ledger(spark, f"{folder}/ledger", self.ledger_columns)
         self.table = ParquetTable(spark, f"{folder}/table", ("day",), StructType.fromDDL(self.table_columns))
@@ -49,7 +49,7 @@ class Monitor(StreamJob):
         return rows if "day" in self.keys else rows.drop("day")
 
     def _timed(self, log: DataFrame) -> DataFrame:
-        return exclude_ips(log.where(F.col("datetime").isNotNull()), self.excluded)
+        return self.excluded.outsiders(log.where(F.col("datetime").isNotNull()))
 
 
 class HourlyTraffic(Monitor):
@@ -84,7 +84,7 @@ class BlockBursts(Monitor):
         self,
         spark: SparkSession,
         folder: str,
-        excluded: DataFrame,
+        excluded: Exclusions,
         min_blocks: int = 20,
         window: str = "10 minutes",
         slide: str = "5 minutes",
@@ -122,7 +122,7 @@ class FeedHits(Monitor):
         self,
         spark: SparkSession,
         folder: str,
-        excluded: DataFrame,
+        excluded: Exclusions,
         feed_lines: DataFrame,
         sources: ThreatSources = DEFAULT_SOURCES,
     ) -> None:

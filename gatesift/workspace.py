@@ -34,10 +34,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     with _run_folders_lock:
         if key not in _run_folders:
-            _run_folders[key] = filesystem.make_temporary_folder(spark, parent=key[1])
+            _run_folders[key] = filesystem.make_temporary_folder(spark, parent=key[1], label="gatesift")
     return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where an output goes: in a folder of its own name, so replacing it spares whatever else ``output_dir`` holds."""
+    return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``df`` once into a scratch table and read it back.
 

@@ -65,7 +65,8 @@ def _record(rng: random.Random, fields: tuple[str, ...]) -> dict:
 
 
 def _delivered(rng: random.Random, log: str, records: list[dict]) -> list[dict]:
-    odd_names = ["import.json", f"old/{log}/2025-03-20/01.json", f"{log}/2025-02-30/10.json", f"{log}/2025-03-20/99.json"]
+    odd_names = ["import.json", f"old/{log}/2025-03-20/01.json"]
+    odd_names += [f"{log}/2025-02-30/10.json", f"{log}/2025-03-20/99.json"]
     delivered = []
     for record in records + rng.sample(records, len(records) // 4):
         hour = rng.choice([record["datetime"], record["datetime"], _time(rng)])
@@ -76,7 +77,7 @@ def _delivered(rng: random.Random, log: str, records: list[dict]) -> list[dict]:
 def _details(rng: random.Random) -> dict:
     network = {"asn": rng.choice(["AS1", 64512]), "name": rng.choice(["Net A", "", None]), "type": "hosting"}
     place = {"country": rng.choice(CHOICES["clientCountryName"]), "city": rng.choice(["X", None]), "asn": network}
-    calls = rng.choice([["List"], ["List", "Get"], ["Get", "Get"], [], "List", None])
+    calls = rng.choice([["List"], ["List", "Get"], ["Get", "Get"], ["List", None], [None], [], "List", None])
     return {
         "geo_info": rng.choice([place, place, place | {"asn": 7}, "withheld", None]),
         "useragent": rng.choice(AGENTS[:6]),
@@ -95,15 +96,17 @@ def _alert(rng: random.Random) -> dict:
         is_tor_relay=rng.choice([True, False, None]),
         additional_data=rng.choice([text] * 8 + [text[:-9], text + " x", text + text, "[]", "null", "", None]),
     )
-    unreadable = ["2025-02-30 10:00:00 (UTC)", "2025-03-20 24:00:00 (UTC)", "2025-03-20 10:00:00", "2025-3-2 1:2:3 (UTC)"]
+    unreadable = ["2025-02-30 10:00:00 (UTC)", "2025-03-20 24:00:00 (UTC)"]
+    unreadable += ["2025-03-20 10:00:00", "2025-3-2 1:2:3 (UTC)"]
     return made | {"time": rng.choice(unreadable)} if rng.random() < 0.05 else made
 
 
 def _as_written(rng: random.Random, record: dict) -> dict:
     """A record as a careless collector might write it."""
+    odd_times = ["2025-03-20T02:00:00+02:00", "2025-03-20T00:00:00", "2025-03-20", "soon", 1742428800]
     slips = [
         {"edgeResponseStatus": rng.choice(["403", "abc", 40.5, True, "", 2**40, [403]])},
-        {"datetime": rng.choice(["2025-03-20T02:00:00+02:00", "2025-03-20T00:00:00", "2025-03-20", "soon", 1742428800])},
+        {"datetime": rng.choice(odd_times)},
         {"clientAsn": 4200000000, "botScore": rng.choice([7, "n/a", None]), "ClientIP": OWN_IP},
         {"tls": {"version": "1.3"}, "tags": [], "a.b": 1},
         {},
@@ -143,8 +146,9 @@ def _responses(rng: random.Random, events: list[dict]) -> list[dict]:
 
 def _feed_lines(rng: random.Random) -> list[dict]:
     lines = [{"feed": "SpamhausDROP", "entry": entry} for entry in rng.sample(BLOCKS, len(BLOCKS) - 2) * 2]
+    oddities = ["  192.0.2.255 ", "192.0.2.2\t", "198.51.100.0/24", "junk", "", None]
     for feed in ("AbuseIPDB", "BinaryDefense", "Blocklist", "EmergingThreats", "Not Configured"):
-        entries = [*rng.choices(ADDRESSES[:16], k=6), "  192.0.2.255 ", "192.0.2.2\t", "198.51.100.0/24", "junk", "", None]
+        entries = [*rng.choices(ADDRESSES[:16], k=6), *oddities]
         lines += [{"feed": feed, "entry": entry} for entry in entries]
     return lines
 

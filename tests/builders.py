@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gatesift.operators.cleaning import exclusion_list
+from gatesift.operators.cleaning import Exclusions
 from gatesift.schemas import INPUT_TABLES
 
 START = datetime(2025, 3, 20, tzinfo=UTC)
@@ -65,8 +65,8 @@ def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def excluding(spark: SparkSession, setting: str = OWN_IP) -> DataFrame:
-    return exclusion_list(frame(spark, "ip_list string", [setting]))
+def excluding(spark: SparkSession, setting: str = OWN_IP, **options) -> Exclusions:
+    return Exclusions(frame(spark, "ip_list string", [setting]), **options)
 
 
 def write_inputs(folder: Path, **tables: list[dict]) -> str:

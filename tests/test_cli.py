@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from gatesift.cli import COMMANDS, main
@@ -44,8 +46,8 @@ def test_from_raw_files_to_an_ad_hoc_question(run, raw, tmp_path):
 
 
 def test_checking_streaming_and_scrubbing_raw_files(spark, run, raw, awkward_dir, tmp_path):
-    assert bag(run("check-files", raw=raw, output=tmp_path / "aside"), "status") == {"ok": 2, "broken": 1}
-    assert bag(run("check-feeds", feeds=f"{raw}/feeds", output=tmp_path / "rejects"), "kind") == {"ipv4": 1, "invalid": 1}
+    assert bag(run("check-files", raw=raw, output=tmp_path), "status") == {"ok": 2, "broken": 1}
+    assert bag(run("check-feeds", feeds=f"{raw}/feeds", output=tmp_path), "kind") == {"ipv4": 1, "invalid": 1}
     assert rows(spark.read.parquet(f"{tmp_path}/rejects")) == [("Blocklist", "# comment")]
     assert run("stream", name="firewall-files", landing=raw, inputs=awkward_dir, state=tmp_path / "state").count() == 1
     statuses = [rows(run("scrub", *flags, raw=raw, exclude=OWN_IP), "status") for flags in (["--dry-run"], [], [])]
@@ -68,5 +70,6 @@ def test_a_query_is_shown_and_mistakes_are_explained(spark, awkward_dir, tmp_pat
     assert "fw_action" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="choose from: .*waf.fw_actions"):
         main(["query", "--name=nonsense", f"--inputs={awkward_dir}"], spark)
+    shutil.copy(f"{awkward_dir}/exclusion_lists.parquet", tmp_path)
     with pytest.raises(SystemExit, match="'firewall_events' not found"):
         main(["query", "--name=waf.fw_actions", f"--inputs={tmp_path}"], spark)

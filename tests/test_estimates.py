@@ -17,7 +17,7 @@ def test_unique_addresses_come_from_the_stored_sketches_within_five_percent(spar
         GROUP BY period, period_start, ROLLUP (zone)"""
     exact = {row[:3]: row[3] for row in fetch(large_sample_dir, sql)}
     answered = clients.approx_unique_ips(spark, large_sample_dir, str(tmp_path))
-    for found in (rows(answered), rows(unique_ips_from_sketches(spark.read.parquet(str(tmp_path))))):
+    for found in (rows(answered), rows(unique_ips_from_sketches(spark.read.parquet(f"{tmp_path}/address_sketches")))):
         assert len(found) == len(exact)
         assert all(abs(row[3] - exact[row[:3]]) <= max(2, 0.05 * exact[row[:3]]) for row in found)
 
@@ -26,7 +26,8 @@ def test_heavy_hitters_are_complete_and_close(spark, large_sample_dir):
     sql = """-- with: excluded
         SELECT dimension, value, count(*), sum(count(*)) OVER (PARTITION BY dimension)::BIGINT
         FROM (
-            SELECT unnest(['ip', 'path', 'agent']) AS dimension, unnest([clientIP, clientRequestPath, userAgent]) AS value
+            SELECT unnest(['ip', 'path', 'agent']) AS dimension,
+                unnest([clientIP, clientRequestPath, userAgent]) AS value
             FROM http_requests ANTI JOIN excluded ON clientIP = address WHERE clientIP IS NOT NULL
         )
         WHERE value IS NOT NULL GROUP BY dimension, value"""

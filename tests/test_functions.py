@@ -67,7 +67,8 @@ def test_hourly_file_names_can_be_read_back(spark):
 def _spellings(rng: random.Random) -> list[str]:
     pieces = ["0", "0", "1", "00a", "FfFf", "12345", "", "", "g", "1.2.3.4", "1.2.3.256", "01.2.3.4"]
     texts = [":".join(rng.choices(pieces, [4] * 4 + [1] * 8, k=rng.randint(1, 9))) for _ in range(6000)]
-    texts += [".".join(rng.choices(["0", "9", "99", "255", "256", "01", ""], k=rng.choice([3, 4, 4, 5]))) for _ in range(900)]
+    octets = ["0", "9", "99", "255", "256", "01", ""]
+    texts += [".".join(rng.choices(octets, k=rng.choice([3, 4, 4, 5]))) for _ in range(900)]
     for _ in range(600):
         address = ipaddress.IPv6Address(sum(rng.choice([0, rng.getrandbits(16)]) << 16 * group for group in range(8)))
         texts += [str(address), address.exploded.upper()]
@@ -99,7 +100,8 @@ def test_masking_hides_only_the_first_dotted_address(spark):
 
 def test_ipv6_is_masked_on_request(spark):
     clients = frame(spark, "clientIP string", ["2001:DB8::1", "10.1.2.3", "junk"])
-    assert rows(mask_ips(clients, mask_ipv6=True)) == [("2001:0db8:x:x:x:x:x:x", True), ("10.1.x.x", True), ("junk", False)]
+    expected = [("2001:0db8:x:x:x:x:x:x", True), ("10.1.x.x", True), ("junk", False)]
+    assert rows(mask_ips(clients, mask_ipv6=True)) == expected
 
 
 def test_the_first_matching_agent_rule_wins(spark):

@@ -13,7 +13,20 @@ from gatesift.maintenance.merge import event_table, merge_events, store_events
 from gatesift.maintenance.purge import by_date_and_zone, purge, request_store
 from gatesift.maintenance.scrub import scrub
 from gatesift.sources.objects import without_clients
-from tests.builders import OWN_IP, at, bag, event, excluding, frame, request, response, rows, snapshot, table, write_tree
+from tests.builders import (
+    OWN_IP,
+    at,
+    bag,
+    event,
+    excluding,
+    frame,
+    request,
+    response,
+    rows,
+    snapshot,
+    table,
+    write_tree,
+)
 from tests.failures import stopped_during_write
 
 SLOTS = Slots(at(hours=5.5))
@@ -50,6 +63,9 @@ def test_an_event_on_the_hour_is_in_two_closed_slots_and_one_open_one(spark, zon
 
 
 class TestBackfill:
+    REPLACED = {("00", "new"): 2, ("00", None): 1, ("03", "new"): 1}
+    REPAIRED = REPLACED | {("01", "old"): 1, ("02", "old"): 1, ("05", "old"): 1}
+
     @pytest.fixture
     def store(self, spark, tmp_path):
         store = hourly_store(spark, f"{tmp_path}/store")
@@ -70,8 +86,6 @@ class TestBackfill:
         inputs = (table(spark, "api_responses", responses), zones, excluding(spark), SLOTS)
         return lambda **options: backfill(store, *inputs, **options)
 
-    REPAIRED = {("00", "new"): 2, ("00", None): 1, ("01", "old"): 1, ("02", "old"): 1, ("03", "new"): 1, ("05", "old"): 1}
-
     def test_only_hours_with_events_are_replaced(self, store, run, caplog):
         before = snapshot(store.path)
         report = run()
@@ -112,7 +126,8 @@ def test_a_merge_adds_each_missing_event_once_even_across_a_stop(spark, tmp_path
 
 
 class TestScrub:
-    KEPT = ['{"clientIP": "192.0.2.1", "score": 1.10, "id": 1e400, "odd": "\\ud800]"}', "null", '{"clientIP": null}', "[7]"]
+    KEPT = ['{"clientIP": "192.0.2.1", "score": 1.10, "id": 1e400, "odd": "\\ud800]"}']
+    KEPT += ["null", '{"clientIP": null}', "[7]"]
     OWN = json.dumps({"clientIP": OWN_IP})
     FILES = {
         "firewall/day/mixed.json": f" [{OWN} ,{' , '.join(KEPT)},\n{OWN}]",
@@ -174,7 +189,8 @@ class TestPurge:
         own = [request(OWN_IP, zone=zone) for zone in ("mixed", "../odd", None)] + [request(OWN_IP, None, zone="mixed")]
         others = [request(ip, zone=zone) for zone, ip in self.SURVIVORS.elements()]
         store = request_store(spark, f"{tmp_path}/store")
-        store.overwrite(by_date_and_zone(table(spark, "http_requests", own + others).selectExpr("*", "7 AS undeclared")))
+        requests = table(spark, "http_requests", own + others).selectExpr("*", "7 AS undeclared")
+        store.overwrite(by_date_and_zone(requests))
         return store
 
     def test_no_trace_is_left_and_nothing_else_is_lost(self, spark, store, tmp_path):

@@ -1,4 +1,4 @@
-"""Models are judged on data they did not learn from."""
+"""Models are assessed on data they did not learn from."""
 
 import numpy as np
 import pandas as pd
@@ -23,12 +23,12 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 
 
 def test_later_blocks_are_predicted_by_the_saved_model(spark, sample_dir, tmp_path):
-    scored = models.predict_firewall_block(spark, sample_dir, f"{tmp_path}/model").toArrow().to_pandas()
+    scored = models.predict_firewall_block(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
     later = "-- with: firewall_matches\nSELECT 1 FROM firewall_matches WHERE action <> '' AND datetime >= '2025-03-22'"
     assert len(scored) == len(fetch(sample_dir, later))
     assert area_under_curve(scored.blocked, scored.probability) > 0.75
     strangers = table(spark, "firewall_events", [{}, event(clientRequestPath="/🦊" * 999)])
-    assert all(0 < chance < 1 for chance in rows(score_blocks(strangers, f"{tmp_path}/model"), "probability"))
+    assert all(0 < chance < 1 for chance in rows(score_blocks(strangers, f"{tmp_path}/block_model"), "probability"))
 
 
 def test_the_block_model_sees_neither_the_future_nor_the_verdict(spark, tmp_path):
@@ -49,7 +49,8 @@ def test_listings_are_predicted_from_behaviour(spark, sample_dir):
 
 
 def test_an_address_is_scored_without_its_own_label(spark):
-    requests = table(spark, "http_requests", [request(f"ip{n}", edgeResponseStatus=200 + n % 2 * 204) for n in range(40)])
+    visits = [request(f"ip{n}", edgeResponseStatus=404 if n % 2 else 200) for n in range(40)]
+    requests = table(spark, "http_requests", visits)
 
     def chance_of_first(listed: range) -> float:
         feeds = frame(spark, "feed string, entry string", [("Blocklist", f"ip{n}") for n in listed])
@@ -62,7 +63,8 @@ def test_behaviour_groups_explain_most_of_the_variance(spark, sample_dir):
     clients = models.cluster_client_behaviour(spark, sample_dir).toArrow().to_pandas().sort_values("clientIP")
     sql = """-- with: requests
         SELECT ln(count(*)), count(*) FILTER (edgeResponseStatus >= 400) / count(*),
-            count(*) FILTER (clientRequestHTTPMethodName = 'POST') / count(*), count(DISTINCT clientRequestPath) / count(*)
+            count(*) FILTER (clientRequestHTTPMethodName = 'POST') / count(*),
+            count(DISTINCT clientRequestPath) / count(*)
         FROM requests GROUP BY clientIP ORDER BY clientIP"""
     features = clients[list(FEATURES)]
     assert np.allclose(features, fetch(sample_dir, sql))
@@ -74,7 +76,8 @@ def test_behaviour_groups_explain_most_of_the_variance(spark, sample_dir):
 
 def test_the_forecast_beats_the_average(spark, large_sample_dir):
     sql = """-- with: requests
-        SELECT epoch(datetime - TIMESTAMPTZ '2025-03-01')::BIGINT // 3600, count(DISTINCT clientIP) FROM requests GROUP BY 1"""
+        SELECT epoch(datetime - TIMESTAMPTZ '2025-03-01')::BIGINT // 3600, count(DISTINCT clientIP)
+        FROM requests GROUP BY 1"""
     counted = dict(fetch(large_sample_dir, sql))
     series = np.array([counted.get(hour, 0) for hour in range(672)])
     week = models.forecast_hourly_ips(spark, large_sample_dir).toArrow().to_pandas().sort_values("hour")

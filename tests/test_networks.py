@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from gatesift.operators.networks import collapse_blocks, distinct_blocks, match_blocks
+from gatesift.operators.networks import collapse_blocks, match_blocks, valid_blocks
 from gatesift.operators.reputation import ThreatSources, score_addresses
 from gatesift.queries.reputation import collapse_blocklist
 from tests import brute_force
@@ -13,7 +13,7 @@ from tests.comparison import fetch
 
 
 def blocks(spark, entries):
-    return distinct_blocks(frame(spark, "entry string", entries))
+    return valid_blocks(frame(spark, "entry string", entries))
 
 
 def crowded_blocks(rng: random.Random, count: int) -> list[str]:
@@ -26,7 +26,8 @@ def crowded_blocks(rng: random.Random, count: int) -> list[str]:
     return entries
 
 
-def test_containment_agrees_with_the_standard_library(spark):
+@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "shuffled"])
+def test_containment_agrees_with_the_standard_library(spark, limit):
     rng = random.Random(3)
     entries = [*crowded_blocks(rng, 200), "128.0.0.0/1", "::/0"]
     candidates = {entry.split("/")[0] for entry in crowded_blocks(rng, 900)}
@@ -37,7 +38,7 @@ def test_containment_agrees_with_the_standard_library(spark):
         if ipaddress.ip_address(address) in block
     )
     addresses = frame(spark, "clientIP string", [*candidates, "junk", " 128.0.0.1", None])
-    assert bag(match_blocks(addresses, blocks(spark, entries))) == expected
+    assert bag(match_blocks(addresses, blocks(spark, entries), broadcast_blocks=limit)) == expected
 
 
 def test_the_families_never_match_each_other(spark):
@@ -73,9 +74,8 @@ def test_each_source_counts_once_and_is_named_in_order(spark):
         *[("Abe", "2001:db8::1"), ("Abe", "198.51.100.0/24"), ("Other", "198.51.100.1"), ("Abe", "203.0.113.1")],
     ]
     seen = [("192.0.2.1", True), ("2001:DB8:0::1", False), ("198.51.100.1", False), ("", False)]
-    scores = score_addresses(
-        frame(spark, "clientIP string, is_incident boolean", seen), frame(spark, "feed string, entry string", lines), sources
-    )
+    addresses = frame(spark, "clientIP string, is_incident boolean", seen)
+    scores = score_addresses(addresses, frame(spark, "feed string, entry string", lines), sources)
     assert sorted(rows(scores)) == [
         ("", 0, None),
         ("192.0.2.1", 5, "Zed | Abe | Wide | Narrow | Us"),

@@ -16,11 +16,8 @@ KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false
 
 def instants(seed: int, count: int, step: int, steps: int) -> list[tuple]:
     """Keys and times on or right beside multiples of ``step`` seconds."""
-    rng = random.Random(seed)
-    return [
-        (rng.choice(["hot", "hot", "cold", None]), at(step * rng.randrange(-steps, steps) + rng.choice([0, 0, 1e-6, -1])))
-        for _ in range(count)
-    ]
+    rng, keys, offsets = random.Random(seed), ["hot", "hot", "cold", None], [0, 0, 1e-6, -1]
+    return [(rng.choice(keys), at(step * rng.randrange(-steps, steps) + rng.choice(offsets))) for _ in range(count)]
 
 
 def test_ties_in_a_ranking_go_to_the_smaller_value(spark):

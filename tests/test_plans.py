@@ -136,9 +136,10 @@ def test_rescoring_equals_a_rebuild_with_the_new_feeds(spark, awkward_dir, tmp_p
 
     scores = "-- with: reputation\nSELECT * FROM reputation ORDER BY clientIP"
     volumes = dict(fetch(awkward_dir, "-- with: requests\nSELECT clientIP, count(*) FROM requests GROUP BY ALL"))
+    old, new = fetch(prior_dir, scores), fetch(awkward_dir, scores)
     assert sorted(changes) == [
         (ip, old_score, new_score, old_feeds, new_feeds, volumes.get(ip, 0))
-        for (ip, old_score, old_feeds), (_, new_score, new_feeds) in zip(fetch(prior_dir, scores), fetch(awkward_dir, scores))
+        for (ip, old_score, old_feeds), (_, new_score, new_feeds) in zip(old, new)
         if old_feeds != new_feeds
     ]
     before = snapshot(warehouse.root)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from gatesift.operators.cleaning import dedup_firewall, drop_excluded, exclude_ips
+from gatesift.operators.cleaning import dedup_firewall
 from gatesift.operators.enrich import flatten_incidents
 from gatesift.queries.catalog import named_queries
 from gatesift.queries.threats import unknown_agent_sample
@@ -17,11 +17,13 @@ def flattened(spark, *alerts):
     return flatten_incidents(table(spark, "incident_alerts", list(alerts)))
 
 
-def test_curation_drops_null_addresses_but_maintenance_keeps_them(spark):
+@pytest.mark.parametrize("inline_limit", [10, 1], ids=["short list", "long list"])
+def test_curation_drops_null_addresses_but_maintenance_keeps_them(spark, inline_limit):
     log = table(spark, "http_requests", [request(ip) for ip in (OWN_IP, f" {OWN_IP}", "", None)])
-    own = excluding(spark, f" {OWN_IP} ,")
-    assert bag(exclude_ips(log, own), "clientIP") == {f" {OWN_IP}": 1}
-    assert bag(drop_excluded(log, own), "clientIP") == {f" {OWN_IP}": 1, None: 1}
+    own = excluding(spark, f" {OWN_IP} ,{OWN_IP},", inline_limit=inline_limit)
+    assert bag(own.flag(log), "is_excluded") == {True: 2, False: 2}
+    assert bag(own.outsiders(log), "clientIP") == {f" {OWN_IP}": 1}
+    assert bag(own.drop(log), "clientIP") == {f" {OWN_IP}": 1, None: 1}
 
 
 def test_events_that_differ_in_any_field_are_no_repeats(spark):
@@ -53,7 +55,8 @@ def test_an_attack_chain_merges_a_network_and_is_not_multiplied_by_requests(spar
     )
     requests, decoy = table(spark, "http_requests", [request(), request(path="/bait")]), Decoy("tok-aws", "/bait")
     shown = ("attacker", "via_robots_txt", "via_direct_path", "attack_sequence")
-    assert rows(attack_chain(alerts, requests, decoy), *shown) == [("192.0.x.x", "✗", "✓", [["A"], ["A", "B"], None, ["Z"]])]
+    calls = [["A"], ["A", "B"], None, ["Z"]]
+    assert rows(attack_chain(alerts, requests, decoy), *shown) == [("192.0.x.x", "✗", "✓", calls)]
     weighted = attack_chain(alerts, requests, decoy, per_request=True)
     assert rows(weighted, "attack_sequence") == [[["A"], ["A"], ["A", "B"], None, ["Z"], ["Z"]]]
 

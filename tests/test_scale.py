@@ -46,9 +46,10 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, facts):
 
 def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, facts):
     table = facts.groupBy("key").count().where(F.col("key") != "1")
-    assert hot_keys(facts, "key", min_rows=1000) == ["hot"]
+    hot = hot_keys(facts, "key", rows_per_salt=375)
+    assert hot == {"hot": 32}
     with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
-        salted = salted_join(facts, table, "key", ["hot"], "left")
+        salted = salted_join(facts, table, "key", hot, "left")
         assert largest_share(salted) < 0.25
         assert bag(salted) == bag(facts.join(table, "key", "left"))
 
@@ -86,7 +87,8 @@ def test_counting_addresses_reads_two_columns(spark, sample_dir):
 
 
 def test_the_latest_row_is_chosen_before_the_shuffle_too(spark, sample_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(named_queries()["clients.latest_event_per_ip"](spark, sample_dir)))
+    plan = plan_of(named_queries()["clients.latest_event_per_ip"](spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_a_filter_on_agent_classes_does_not_repeat_their_work(spark, sample_dir):
