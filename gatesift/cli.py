@@ -4,15 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesift.filesystem import MissingInputError
-from gatesift.maintenance import backfill, inspection, merge, purge, rescore, scrub
-from gatesift.maintenance.hourly_store import hourly_store
+from gatesift import filesystem
+from gatesift.maintenance import backfill, inspection, merge, purge, recent, rescore, scrub
+from gatesift.maintenance.hourly_store import by_delivery, hourly_store
 from gatesift.operators.cleaning import Exclusions
 from gatesift.plans import publish, rebuild
 from gatesift.plans.curation import Curation
@@ -26,6 +26,7 @@ from gatesift.sources.lookups import find_feeds, read_feeds
 from gatesift.sources.raw_store import RawStore
 from gatesift.sources.records import LOGS
 from gatesift.sources.responses import flatten_responses
+from gatesift.sources.tables import InputTables
 from gatesift.streaming import alerts, ingest, monitors
 from gatesift.streaming.job import stream_table
 
@@ -41,6 +42,8 @@ OPTION_HELP = {
     "token": "the decoy token that the incident reports look at",
     "bait_path": "the path at which that decoy was left",
     "now": "ISO 8601 time with an offset to count back from, if not the present",
+    "since": "first UTC day to curate again, as yyyy-mm-dd",
+    "layout": "hourly for firewall events by hour, requests for requests by date and zone",
     "days": "number of days to repair",
     "dry_run": "report what would change and change nothing",
     "skip_failed_slots": "leave an hour alone if any of its responses has failed",
@@ -50,6 +53,12 @@ OPTION_HELP = {
     "statement": "Spark SQL over the tables http, firewall and incidents",
 }
 
+# For each kind of JSON store: how to open it, the input table it holds, and how rows are filed in it.
+STORE_LAYOUTS = {
+    "hourly": (hourly_store, "firewall_events", by_delivery),
+    "requests": (purge.request_store, "http_requests", purge.by_date_and_zone),
+}
+
 
 def _setting(spark: SparkSession, exclude: str) -> DataFrame:
     return spark.range(1).select(F.lit(exclude).alias("ip_list"))
@@ -83,6 +92,12 @@ def run_refresh(spark: SparkSession, inputs: str, output: str, token: str, bait_
     return publish.refresh(spark, inputs, output, Decoy(token, bait_path))
 
 
+def run_recent(spark: SparkSession, inputs: str, tables: str, since: str) -> DataFrame:
+    """Curate only the recent days again, and bring all scores up to date."""
+    warehouse = Warehouse(spark, tables)
+    return tally(recent.refresh_recent_days(InputTables(spark, inputs), warehouse, date.fromisoformat(since)))
+
+
 def run_rescore(spark: SparkSession, tables: str, feeds: str) -> DataFrame:
     """Apply a new feed download to the curated tables."""
     return rescore.rescore(Warehouse(spark, tables), read_feeds(spark, find_feeds(spark, feeds)))
@@ -116,9 +131,21 @@ def run_scrub(spark: SparkSession, raw: str, exclude: str, dry_run: bool = False
     return scrub.scrub(spark, raw, Exclusions(_setting(spark, exclude)), dry_run)
 
 
-def run_purge(spark: SparkSession, store: str, exclude: str, dry_run: bool = False) -> DataFrame:
-    """Remove addresses from a request store kept by date and zone."""
-    return purge.purge(purge.request_store(spark, store), Exclusions(_setting(spark, exclude)), dry_run)
+def run_store(spark: SparkSession, layout: str, inputs: str, store: str) -> DataFrame:
+    """Write a raw log to a new JSON store, and count the rows in each folder."""
+    open_store, source, file_rows = _choose(STORE_LAYOUTS, layout)
+    if filesystem.exists(spark, store):
+        raise SystemExit(f"{store} exists already")
+    table = open_store(spark, store)
+    table.append(file_rows(InputTables(spark, inputs)[source]))
+    return table.read_lines().groupBy(*table.partition_by).count()
+
+
+def run_purge(spark: SparkSession, layout: str, store: str, exclude: str, dry_run: bool = False) -> DataFrame:
+    """Remove addresses from a JSON store."""
+    open_store, *_ = _choose(STORE_LAYOUTS, layout)
+    table = open_store(spark, filesystem.require(spark, store, "store"))
+    return purge.purge(table, Exclusions(_setting(spark, exclude)), dry_run)
 
 
 def run_check_files(spark: SparkSession, raw: str, output: str) -> DataFrame:
@@ -173,7 +200,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest": run_ingest,
     "publish": run_publish,
     "refresh": run_refresh,
+    "recent": run_recent,
     "rescore": run_rescore,
+    "store": run_store,
     "backfill": run_backfill,
     "merge": run_merge,
     "scrub": run_scrub,
@@ -210,7 +239,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("gatesift").setLevel(logging.INFO)
     try:
         result = run(spark or build_session(), **options)
-    except MissingInputError as error:
+    except filesystem.MissingInputError as error:
         raise SystemExit(str(error)) from error
     if save:
         result.write.parquet(save)

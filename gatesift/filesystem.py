@@ -12,7 +12,7 @@ class MissingInputError(FileNotFoundError):
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -41,6 +41,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file and its folders."""
     system, path = _resolve(spark, location)

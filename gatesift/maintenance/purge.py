@@ -1,4 +1,6 @@
-"""Deleting the operator's own addresses from a request store that is kept in folders by date and zone."""
+"""Deleting the operator's own addresses from a store of JSON lines, such as requests by date and zone."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,10 @@ from gatesift.schemas import REQUEST_STORE
 from gatesift.sources.stores import JsonTable, distinct_values
 from gatesift.workspace import materialize
 
-_FOLDER = ("event_date", "zone_folder")
-
 
 def request_store(spark: SparkSession, root: str) -> JsonTable:
     """Raw requests as JSON lines, in one folder per UTC date and zone."""
-    return JsonTable(spark, root, _FOLDER, REQUEST_STORE)
+    return JsonTable(spark, root, ("event_date", "zone_folder"), REQUEST_STORE)
 
 
 def by_date_and_zone(requests: DataFrame) -> DataFrame:
@@ -24,35 +24,37 @@ def by_date_and_zone(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"event_date": utc_date("datetime"), "zone_folder": folder_name(F.col("zone"))})
 
 
-def purge(store: JsonTable, excluded: Exclusions, dry_run: bool = False) -> DataFrame:
+def purge_requests(store: JsonTable, excluded: Exclusions, dry_run: bool = False) -> DataFrame:
+    """``purge`` a request store, and name each folder in the report by its ``event_date`` and true ``zone``."""
+    return purge(store, excluded, dry_run, labels=["zone"]).drop("zone_folder")
+
+
+def purge(store: JsonTable, excluded: Exclusions, dry_run: bool = False, labels: Sequence[str] = ()) -> DataFrame:
     """Rewrite the folders that hold an excluded address, and report on every folder.
 
-    Other requests keep their exact text, and other folders are not touched. ``rows_after`` is counted from what
-    was written; in a dry run it is what would be left.
+    Other records keep their exact text, and other folders are not touched. ``rows_after`` is counted from what was
+    written; in a dry run it is what would be left. ``labels`` are fields to show that all records of a folder share.
     """
     if not dry_run:
         store.recover()
-    fields = F.json_tuple("value", "clientIP", "zone").alias("clientIP", "zone")
+    folder = store.partition_by
+    fields = F.json_tuple("value", "clientIP", *labels).alias("clientIP", *labels)
     lines = excluded.flag(store.read_lines().select("*", fields))
-    folders = materialize(
-        lines.groupBy(*_FOLDER, "zone").agg(
-            F.count("*").alias("rows_before"), F.count_if("is_excluded").alias("removed")
-        ),
-        "folders",
-    )
+    counts = (F.count("*").alias("rows_before"), F.count_if("is_excluded").alias("removed"))
+    folders = materialize(lines.groupBy(*folder, *labels).agg(*counts), "folders")
     removed, rows_after = F.col("removed"), F.col("rows_before") - F.col("removed")
 
     # A condition on the folder columns alone lets Spark skip the files of all other folders.
-    folder_id = F.to_json(F.struct(*_FOLDER))
+    folder_id = F.to_json(F.struct(*folder))
     affected = [] if dry_run else distinct_values(folders.where(removed > 0).select(folder_id.alias("id")), "id")
     if affected:
-        survivors = lines.where(folder_id.isin(affected) & ~F.col("is_excluded")).select("value", *_FOLDER)
+        is_affected = folder_id.isin(affected)
+        survivors = lines.where(is_affected & ~F.col("is_excluded")).select("value", *folder)
         store.rewrite_lines(survivors, vacate=folders.where(rows_after == 0))
-        written = store.read_lines().where(folder_id.isin(affected)).groupBy(*_FOLDER).count()
-        folders = split_join(folders, written, _FOLDER, "left")
+        folders = split_join(folders, store.read_lines().where(is_affected).groupBy(*folder).count(), folder, "left")
         rows_after = F.when(removed == 0, rows_after).otherwise(F.coalesce("count", F.lit(0)))
 
     status = F.when(removed == 0, "clean").when(rows_after == 0, "emptied").otherwise("rewritten")
     return folders.select(
-        "event_date", "zone", "rows_before", removed, rows_after.alias("rows_after"), status.alias("status")
+        *folder, *labels, "rows_before", removed, rows_after.alias("rows_after"), status.alias("status")
     )

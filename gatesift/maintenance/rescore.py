@@ -4,16 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatesift import filesystem
-from gatesift.operators.reputation import (
-    DEFAULT_SOURCES,
-    SCORE_COLUMNS,
-    ThreatSources,
-    listed_by,
-    score_addresses,
-    with_reputation,
-)
-from gatesift.plans.warehouse import CURATED_TABLES, LOG_TABLES, Warehouse, address_column
-from gatesift.sources.stores import distinct_values
+from gatesift.operators.reputation import DEFAULT_SOURCES, SCORE_COLUMNS, ThreatSources, listed_by, score_addresses
+from gatesift.plans.warehouse import CURATED_TABLES, Warehouse
 from gatesift.workspace import materialize
 
 
@@ -23,8 +15,7 @@ def rescore(warehouse: Warehouse, feed_lines: DataFrame, sources: ThreatSources
     The stored reputation supplies the addresses, so no raw log is read. It is updated last: a run that stops
     earlier finds the same changes again and finishes the tables that are still behind.
     """
-    for name in (*CURATED_TABLES, "reputation"):
-        warehouse.table(name).recover()
+    warehouse.recover()
     old = warehouse.read("reputation")
     known = old.select("clientIP", listed_by(sources.first_party).alias("is_incident"))
     new = materialize(score_addresses(known, feed_lines, sources), "reputation")
@@ -32,7 +23,7 @@ def rescore(warehouse: Warehouse, feed_lines: DataFrame, sources: ThreatSources
 
     for name in CURATED_TABLES:
         if filesystem.exists(warehouse.spark, warehouse.table(name).path):
-            _update_scores(warehouse, name, new)
+            warehouse.update_scores(name, new)
     if not changes.isEmpty():
         changed = changes.select("clientIP", "new_score", "new_feeds").toDF("clientIP", *SCORE_COLUMNS)
         warehouse.table("reputation").upsert(changed, ["clientIP"])
@@ -49,20 +40,3 @@ def _changes(old: DataFrame, new: DataFrame, http: DataFrame) -> DataFrame:
         .fillna({"requests": 0})
         .select("clientIP", "old_score", "new_score", "old_feeds", "new_feeds", "requests")
     )
-
-
-def _update_scores(warehouse: Warehouse, name: str, reputation: DataFrame) -> None:
-    """Rewrite the part of a table that holds outdated scores: for a log, only the days concerned."""
-    table, address = warehouse.table(name), address_column(name)
-
-    def rescored(rows: DataFrame) -> DataFrame:
-        return with_reputation(rows.drop(*SCORE_COLUMNS), reputation, address).select(*rows.columns)
-
-    stored = warehouse.read(name)
-    compared = rescored(stored.withColumn("stored_feeds", F.col("matched_feeds")))
-    outdated = compared.where(~F.col("stored_feeds").eqNullSafe(F.col("matched_feeds")))
-    if name in LOG_TABLES:
-        if days := distinct_values(outdated, "event_date"):
-            table.rewrite(rescored(table.read(only=days)))
-    elif not outdated.isEmpty():
-        table.rewrite(rescored(stored))

@@ -6,10 +6,11 @@ distinct probed paths of that shape have it in that place, and any other word be
 "A Data Clustering Algorithm for Mining Patterns From Event Logs" (2003).
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatesift.functions.aggregates import sum_if
 from gatesift.functions.requests import was_refused, was_served
 from gatesift.operators.joins import lookup_join
 from gatesift.workspace import materialize
@@ -20,19 +21,15 @@ WILDCARD = "*"
 _WORD = r"[\p{L}\p{N}*]+"
 
 
-def _word_keys(path: Column) -> Column:
-    """For each word a number that stands for the word, its place and the path's shape."""
-    words = F.regexp_extract_all(path, F.lit(_WORD), 0)
-    return F.transform(words, lambda word, place: F.xxhash64(F.col("shape"), place, word))
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _template(path: Column, literal_places: Column) -> Column:
-    words = F.transform(
-        F.regexp_extract_all(path, F.lit(_WORD), 0),
-        lambda word, place: F.when(F.array_contains(literal_places, place) & ~word.contains(WILDCARD), word).otherwise(
-            WILDCARD
-        ),
-    )
+    def generalise(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains(literal_places, place) & ~word.contains(WILDCARD), word).otherwise(WILDCARD)
+
+    words = F.transform(_words(path), generalise)
     return F.array_join(F.zip_with(F.split(path, _WORD), words, lambda gap, word: F.concat_ws("", gap, word)), "")
 
 
@@ -41,55 +38,55 @@ def _as_regex(template: Column) -> Column:
     return F.concat(F.lit("^"), F.replace(escaped, F.lit(WILDCARD), F.lit(_WORD)), F.lit("$"))
 
 
-def assign_templates(requests: DataFrame, min_paths: int = 5, min_share: float = 0.002) -> DataFrame:
-    """Every distinct ``path`` with its ``template``, its ``refused`` and ``served`` requests, and ``is_probe``.
-
-    A probe is a path that is refused more often than served. A word stays literal if at least ``min_paths``
-    probes, and at least ``min_share`` of all probes, have it.
-    """
-    path, is_probe = F.col("path"), F.col("is_probe")
-    paths = (
+def _distinct_paths(requests: DataFrame) -> DataFrame:
+    """Each ``path`` with its ``shape`` and its ``refused`` and ``served`` requests."""
+    return (
         requests.where(F.col("clientRequestPath").isNotNull())
         .groupBy(F.col("clientRequestPath").alias("path"))
         .agg(F.count_if(was_refused()).alias("refused"), F.count_if(was_served()).alias("served"))
-        .withColumn("is_probe", F.col("refused") > F.col("served"))
-        .withColumn("shape", F.xxhash64(F.regexp_replace(path, _WORD, WILDCARD)))
+        .withColumn("shape", F.xxhash64(F.regexp_replace("path", _WORD, WILDCARD)))
     )
-    paths = materialize(paths, "paths")
-    words = paths.select("*", F.posexplode_outer(_word_keys(path)).alias("place", "word_key"))
-    support = paths.agg(F.greatest(F.count_if(is_probe) * min_share, F.lit(min_paths))).scalar()
-    frequent = words.where(is_probe).groupBy("word_key").count().where(F.col("count") >= support)
+
+
+def _with_templates(probes: DataFrame, support: int) -> DataFrame:
+    word_keys = F.transform(_words("path"), lambda word, place: F.xxhash64(F.col("shape"), place, word))
+    words = probes.select("path", "shape", "refused", F.posexplode_outer(word_keys).alias("place", "word_key"))
+    frequent = materialize(words.groupBy("word_key").count().where(F.col("count") >= support), "words")
     literal_places = F.collect_list(F.when(F.col("count").isNotNull(), F.col("place")))
-    return (
-        lookup_join(words, materialize(frequent, "words"), "word_key")
-        .groupBy("path", "refused", "served", "is_probe")
-        .agg(_template(path, literal_places).alias("template"))
-    )
+    marked = lookup_join(words, frequent, "word_key").groupBy("path", "shape", "refused")
+    return marked.agg(_template(F.col("path"), literal_places).alias("template"))
+
+
+def _collateral(paths: DataFrame, templates: DataFrame) -> DataFrame:
+    """The served requests that each template matches. A path is tried only against templates of its own shape."""
+    tried = lookup_join(paths.where(F.col("served") > 0), templates.select("shape", "template"), "shape", "inner")
+    fits = F.zip_with(_words("template"), _words("path"), lambda wanted, word: wanted.isin(WILDCARD, word))
+    matched = tried.where(~F.array_contains(fits, False))
+    return matched.groupBy("template").agg(F.sum("served").alias("served_requests"))
 
 
 def mine_templates(requests: DataFrame, min_paths: int = 5, min_share: float = 0.002) -> DataFrame:
-    """The wildcard templates that cover at least ``min_paths`` probed paths, the widest first.
+    """The templates that cover at least ``min_paths`` probes and at least ``min_share`` of all, the widest first.
 
-    ``regex`` is the template as a rule. ``paths`` and ``probe_requests`` tell what it would catch, and
-    ``served_requests`` how much good traffic has the same template and would be caught too. The probes that fit no
-    such template are summed up in a last row with a null template.
+    A probe is a path that is refused more often than served. ``regex`` is the template as a rule. ``paths`` and
+    ``probe_requests`` tell what it was made from, and ``served_requests`` how much good traffic it would block too.
+    The probes that fit no such template are summed up in a last row with a null template.
     """
-    template, is_probe = F.col("template"), F.col("is_probe")
-    totals = (
-        assign_templates(requests, min_paths, min_share)
-        .groupBy("template")
-        .agg(
-            F.count_if(is_probe).alias("paths"),
-            sum_if(is_probe, "refused").alias("probe_requests"),
-            F.sum("served").alias("served_requests"),
-            F.min(F.when(is_probe, F.col("path"))).alias("example"),
-        )
-        .where(F.col("paths") > 0)
+    paths = materialize(_distinct_paths(requests), "paths")
+    probes = paths.where(F.col("refused") > F.col("served"))
+    support = max(min_paths, math.ceil(probes.count() * min_share))
+    is_wide = F.col("paths") >= support
+    templates = (
+        _with_templates(probes, support)
+        .groupBy("template", "shape")
+        .agg(F.count("*").alias("paths"), F.sum("refused").alias("refused"), F.min("path").alias("path"))
+        .groupBy(*(F.when(is_wide, F.col(name)).alias(name) for name in ("template", "shape")))
+        .agg(F.sum("paths").alias("paths"), F.sum("refused").alias("probe_requests"), F.min("path").alias("example"))
     )
-    counts = ("paths", "probe_requests", "served_requests")
+    templates, template = materialize(templates, "templates"), F.col("template")
     return (
-        totals.groupBy(F.when(F.col("paths") >= min_paths, template).alias("template"))
-        .agg(*(F.sum(name).alias(name) for name in counts), F.min("example").alias("example"))
-        .select(template, _as_regex(template).alias("regex"), *counts, "example")
+        templates.join(_collateral(paths, templates), "template", "left")
+        .fillna({"served_requests": 0})
+        .select(template, _as_regex(template).alias("regex"), "paths", "probe_requests", "served_requests", "example")
         .orderBy(template.isNull(), F.desc("paths"), template)
     )

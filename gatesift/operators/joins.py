@@ -45,12 +45,11 @@ def broadcast_if_small(table: DataFrame, bound: DataFrame | None = None) -> Data
 
 
 def narrow_to(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, early and without a shuffle, rows that a later join on the columns of ``keys`` would ignore anyway.
+    """Drop, early and without a shuffle, the rows outside ``keys``, which a later step would ignore anyway.
 
     If the keys are too many to broadcast, that would save nothing, and all rows are returned.
     """
-    keys = keys.distinct()
-    return df.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else df
+    return split_join(df, F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else df
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> dict:

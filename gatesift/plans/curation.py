@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesift.operators.cleaning import Exclusions, dedup_firewall, dedup_http
@@ -14,6 +14,7 @@ from gatesift.operators.enrich import (
     with_agent_classes,
     with_country,
 )
+from gatesift.operators.joins import narrow_to
 from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources, ip_universe, score_addresses, with_reputation
 from gatesift.sources.tables import Inputs, InputTables
 from gatesift.workspace import materialize
@@ -74,9 +75,14 @@ class Curation:
         """The ``clientIP`` of everyone who used a decoy."""
         return self.alerts.select(F.col("src_ip").alias("clientIP")).distinct()
 
-    def requests_by_agent(self, condition: Column) -> DataFrame:
-        """The classified requests that meet a condition on their agent classes. The others are never shuffled."""
-        return with_agent_classes(dedup_http(with_agent_classes(self.delivered_requests).where(condition)))
+    @cached_property
+    def agents(self) -> DataFrame:
+        """Each distinct ``userAgent`` of the requests with its classes and its ``count`` of deliveries."""
+        return materialize(with_agent_classes(self.delivered_requests.groupBy("userAgent").count()), "agents")
+
+    def requests_for(self, keys: DataFrame) -> DataFrame:
+        """At least those ``requests`` that match a row of ``keys``. Where it can, it leaves the rest unshuffled."""
+        return dedup_http(narrow_to(self.delivered_requests, keys))
 
     def addresses(self, logs: Sequence[str] = tuple(TRAFFIC_INPUTS)) -> DataFrame:
         """Every outside address in the alerts or the named traffic logs, and in which of them it occurs."""
@@ -94,6 +100,10 @@ class Curation:
                 return stored
         return self._reputations.setdefault(frozenset(logs), materialize(self.scores(logs), "reputation"))
 
+    def use_reputation(self, stored: DataFrame) -> None:
+        """Score all tables by a stored reputation that covers their addresses, instead of computing one."""
+        self._reputations = {frozenset(TRAFFIC_INPUTS): stored}
+
     def with_scores(self, requests: DataFrame) -> DataFrame:
         """Add ``threat_score`` and ``matched_feeds`` to rows that stem from the request log."""
         return with_reputation(requests, self.reputation(["http"]), key_source=self.delivered_requests)
@@ -102,6 +112,13 @@ class Curation:
     def http(self) -> DataFrame:
         return enrich_log(self.requests, self.countries, self.reputation(["http"]), self.delivered_requests)
 
+    @cached_property
+    def listed_http(self) -> DataFrame:
+        """The rows of ``http`` with a score above 0."""
+        reputation, is_listed = self.reputation(["http"]), F.col("threat_score") > 0
+        requests = self.requests_for(reputation.where(is_listed).select("clientIP"))
+        return enrich_log(requests, self.countries, reputation, self.delivered_requests).where(is_listed)
+
     @cached_property
     def firewall(self) -> DataFrame:
         return enrich_log(self.events, self.countries, self.reputation(["firewall"]), self.delivered_events)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatesift.operators.enrich import has_unknown_class
+from gatesift.operators.enrich import has_unknown_class, with_agent_classes
+from gatesift.operators.ranking import ascending, top_rows
 from gatesift.plans.curation import Curation
 from gatesift.reports import threats
 from gatesift.sources.tables import InputTables
@@ -10,24 +11,25 @@ from gatesift.sources.tables import InputTables
 
 def consensus_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ten combinations of threat sources and country with the highest score, then the most requests."""
-    return threats.consensus_indicators(Curation.of(spark, input_dir).http)
+    return threats.consensus_indicators(Curation.of(spark, input_dir).listed_http)
 
 
 def suspicious_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ten single requests from the worst-rated addresses."""
-    return threats.suspicious_requests(Curation.of(spark, input_dir).http)
+    return threats.suspicious_requests(Curation.of(spark, input_dir).listed_http)
 
 
 def unblocked_threats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Listed addresses that were served and never blocked."""
     logs = Curation.of(spark, input_dir)
-    return threats.unblocked_threats(logs.with_scores(logs.requests), logs.inputs["firewall_events"])
+    return threats.unblocked_threats(logs.listed_http, logs.inputs["firewall_events"])
 
 
 def spoofed_crawlers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Addresses that pose as a well-known crawler."""
     logs = Curation.of(spark, input_dir)
-    return threats.spoofed_crawlers(logs.with_scores(logs.requests_by_agent(threats.claims_a_crawler())))
+    crawlers = logs.agents.where(threats.claims_a_crawler()).select("userAgent")
+    return threats.spoofed_crawlers(logs.with_scores(with_agent_classes(logs.requests_for(crawlers))))
 
 
 def network_risk_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -35,9 +37,11 @@ def network_risk_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return threats.network_risk_rollup(Curation.of(spark, input_dir).http)
 
 
-def unknown_agent_sample(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Ten requests whose agent has an unknown browser, operating system or device."""
-    return threats.unknown_agent_sample(Curation.of(spark, input_dir).requests_by_agent(has_unknown_class()))
+def unknown_agent_sample(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    """Ten requests whose agent has an unknown browser, operating system or device, drawn from the rarest of them."""
+    logs = Curation.of(spark, input_dir)
+    rarest = top_rows(logs.agents.where(has_unknown_class()), ascending("count"), ["userAgent"], k)
+    return threats.unknown_agent_sample(with_agent_classes(logs.requests_for(rarest.select("userAgent"))), k)
 
 
 def unknown_agent_backlog(spark: SparkSession, input_dir: str) -> DataFrame:

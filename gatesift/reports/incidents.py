@@ -76,7 +76,8 @@ def attackers(incidents: DataFrame) -> DataFrame:
 
 def _by_attacker(requests: DataFrame, incidents: DataFrame) -> GroupedData:
     """The requests grouped by ``src_ip``, for at least the addresses that raised an alert."""
-    return narrow_to(requests.withColumnRenamed("clientIP", "src_ip"), incidents.select("src_ip")).groupBy("src_ip")
+    addresses = incidents.select("src_ip").distinct()
+    return narrow_to(requests.withColumnRenamed("clientIP", "src_ip"), addresses).groupBy("src_ip")
 
 
 def correlate(incidents: DataFrame, requests: DataFrame, bait_path: str) -> DataFrame:

@@ -15,12 +15,22 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gatesift import filesystem
 from gatesift.functions.text import EXACT_JSON
-from gatesift.operators.joins import split_join
 from gatesift.sources.journal import Journal
 from gatesift.workspace import empty_frame
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark's text writer always names its files .txt. With these options the CSV writer does its job under any ending.
+_VERBATIM_LINES = {
+    "extension": "json",
+    "sep": "\x01",
+    "quote": "",
+    "escapeQuotes": "false",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def distinct_values(df: DataFrame, partition_col: str) -> list:
     """The partitions that rows belong in. Their number is bounded by the calendar or a fixed count of buckets."""
@@ -41,7 +51,7 @@ class FolderTable:
     order_by: tuple[Column, ...] = ()
 
     _format: ClassVar[str]
-    _journal_replay_format: ClassVar[str]
+    _write_options: ClassVar[dict[str, str]] = {}
 
     def read(self, only: Collection | None = None) -> DataFrame:
         """The table, or ``only`` those values of its first partition column, without listing the other folders."""
@@ -63,18 +73,18 @@ class FolderTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. This supersedes any rewrite that was left unfinished."""
         superseded = self._journal.unfinished()
-        self._write(rows, self._format, "overwrite", partitionOverwriteMode="static")
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
         for ticket in superseded:
             self._journal.close(ticket)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._write(rows, self._format, "append")
+        self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get rows, and no others. For rows that do not derive from those partitions."""
         self.recover()
-        self._write(rows, self._format, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def rewrite(self, rows: DataFrame, ticket: str | None = None) -> None:
         """Replace partitions by rows derived from them, without risk to the only copy of that data.
@@ -89,13 +99,17 @@ class FolderTable:
             self._journal.apply(ticket, rows, self._swap_in)
 
     def upsert(self, changed: DataFrame, keys: Sequence[str], within: Collection | None = None) -> None:
-        """Insert the ``changed`` rows in place of stored ones with equal keys.
+        """Insert the ``changed`` rows, one per key, in place of stored ones with equal keys.
 
         ``within`` lists the partitions they can be in; the others are neither read nor written.
         """
         self.recover()
-        unchanged = split_join(self.read(within), changed.select(*keys), keys, "left_anti")
-        self.rewrite(unchanged.unionByName(changed))
+        stored = self.read(within)
+        old, new = (
+            side.select(F.struct(*keys).alias("key"), F.struct(*stored.columns).alias(name))
+            for side, name in ((stored, "old"), (changed, "new"))
+        )
+        self.rewrite(old.join(new, "key", "full").select(F.coalesce("new", "old").alias("row")).select("row.*"))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call this before reading the table in order to change it."""
@@ -107,28 +121,32 @@ class FolderTable:
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path.rstrip('/')}_journal")
 
-    def _write(self, rows: DataFrame, file_format: str, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, file_format: str | None = None, **options: str) -> None:
         if self.partition_by:
             # Gathers each partition into few files, yet splits one that is too large for a task.
             rows = rows.hint("rebalance", *self.partition_by)
         elif self.order_by:
             rows = rows.orderBy(*self.order_by)
-        if file_format == "json":
-            options |= EXACT_JSON
-        rows.write.save(self.path, file_format, mode, list(self.partition_by), **options)
+        writer = rows.write.options(**self._write_options | options)
+        writer.save(self.path, file_format or self._format, mode, list(self.partition_by))
 
     def _swap_in(self, saved: DataFrame) -> None:
-        self._write(saved, self._journal_replay_format, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(saved, "overwrite", partitionOverwriteMode="dynamic")
 
     def _contents(self) -> Iterator[str]:
-        return (name for name in filesystem.child_names(self.spark, self.path) if name[0] not in "._")
+        """The table's top-level files or folders. Refuses a folder that is laid out as some other table."""
+        for name in filesystem.child_names(self.spark, self.path):
+            if name[0] in "._":
+                continue
+            if self.partition_by and not name.startswith(f"{self.partition_by[0]}="):
+                raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]}: it holds {name}")
+            yield name
 
 
 class ParquetTable(FolderTable):
     """A table of Parquet files."""
 
     _format = "parquet"
-    _journal_replay_format = "parquet"
 
     def overwrite(self, rows: DataFrame) -> None:
         super().overwrite(rows)
@@ -142,7 +160,7 @@ class JsonTable(FolderTable):
     """A table of JSON lines, which Spark can split however large a file is. It needs a ``schema``."""
 
     _format = "json"
-    _journal_replay_format = "text"
+    _write_options = EXACT_JSON
 
     def read_lines(self) -> DataFrame:
         """Each record as its stored text (``value``), undeclared fields included, with its partition columns."""
@@ -160,9 +178,12 @@ class JsonTable(FolderTable):
     def rewrite_lines(self, lines: DataFrame, ticket: str | None = None, vacate: DataFrame | None = None) -> None:
         """``rewrite`` for rows of ``read_lines``.
 
-        Spark leaves a partition alone when it gets no rows, so each one to vacate gets a blank line, which readers
-        skip.
+        Spark leaves a partition alone when it gets no rows, so each one to vacate gets a blank line and ends up
+        as an empty file.
         """
         if vacate is not None:
             lines = lines.unionByName(vacate.select(F.lit("").alias("value"), *self.partition_by).distinct())
         super().rewrite(lines, ticket)
+
+    def _swap_in(self, saved: DataFrame) -> None:
+        self._write(saved, "overwrite", "csv", partitionOverwriteMode="dynamic", **_VERBATIM_LINES)

@@ -176,7 +176,7 @@ class AlertContext(StreamJob):
         active = history.where(F.col("batch_id") == batch_id).select("src_ip").distinct()
         alerts = history.where(F.col("is_alert") & F.col("day").isin(alert_days)).select(*self.keys, "day")
         alerts = materialize(split_join(alerts, active, ["src_ip"], "left_semi"), "alerts")
-        requests = narrow_to(history.where(~F.col("is_alert")), alerts.select("src_ip"))
+        requests = narrow_to(history.where(~F.col("is_alert")), alerts.select("src_ip").distinct())
         counts = {"requests": F.lit(True), "bait_requests": F.col("is_bait")}
         changed = trailing_counts(
             alerts, requests, "src_ip", "timestamp", self.lookback_seconds, counts, latest="last_request"

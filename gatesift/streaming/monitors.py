@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,6 @@ from gatesift.functions.requests import was_blocked
 from gatesift.functions.text import fingerprint
 from gatesift.functions.times import HOUR, period_start, utc_date
 from gatesift.operators.cleaning import Exclusions
-from gatesift.operators.joins import split_join
 from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources, score_addresses
 from gatesift.schemas import EVENT_FIELDS, REQUEST_FIELDS
 from gatesift.sources.stores import ParquetTable
@@ -35,14 +34,18 @@ class Monitor(StreamJob):
         self.table = ParquetTable(spark, f"{folder}/table", ("day",), StructType.fromDDL(self.table_columns))
 
     @abstractmethod
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        """The table rows for all ledger rows of some groups."""
+    def measures(self) -> list[Column]:
+        """The named aggregates of a group's ledger rows."""
+
+    def finish(self, groups: DataFrame) -> DataFrame:
+        """The table rows for the groups that have changed."""
+        return groups
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self.ledger.admit(batch, batch_id)
-        history = self.ledger.read(days)
-        changed = history.where(F.col("batch_id") == batch_id).select(*self.keys).distinct()
-        self.table.upsert(self.summarize(split_join(history, changed, self.keys, "left_semi")), self.keys, within=days)
+        groups = self.ledger.read(days).groupBy(*dict.fromkeys([*self.keys, "day"]))
+        changed = groups.agg(*self.measures(), (F.max("batch_id") == batch_id).alias("changed")).where("changed")
+        self.table.upsert(self.finish(changed), self.keys, within=days)
 
     def result(self) -> DataFrame:
         rows = self.table.read()
@@ -68,15 +71,14 @@ class HourlyTraffic(Monitor):
             fingerprint(*REQUEST_FIELDS).alias("fingerprint"),
         )
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        hours = rows.groupBy(*self.keys, "day")
-        return hours.agg(F.count("*").alias("requests"), F.count_distinct("clientIP").alias("unique_ips"))
+    def measures(self) -> list[Column]:
+        return [F.count("*").alias("requests"), F.count_distinct("clientIP").alias("unique_ips")]
 
 
 class BlockBursts(Monitor):
     """An alarm for each address and sliding window in which the firewall blocked it at least ``min_blocks`` times."""
 
-    keys = ("clientIP", "window_start")
+    keys = ("clientIP", "window_start", "window_end")
     ledger_columns = "clientIP string, window_start timestamp, window_end timestamp, day date"
     table_columns = "clientIP string, window_start timestamp, window_end timestamp, blocks long, day date"
 
@@ -103,9 +105,11 @@ class BlockBursts(Monitor):
             fingerprint(*EVENT_FIELDS, "window").alias("fingerprint"),
         )
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        windows = rows.groupBy(*self.keys, "window_end", "day").agg(F.count("*").alias("blocks"))
-        return windows.where(F.col("blocks") >= self.min_blocks)
+    def measures(self) -> list[Column]:
+        return [F.count("*").alias("blocks")]
+
+    def finish(self, groups: DataFrame) -> DataFrame:
+        return groups.where(F.col("blocks") >= self.min_blocks)
 
 
 class FeedHits(Monitor):
@@ -135,9 +139,11 @@ class FeedHits(Monitor):
             "clientIP", "datetime", utc_date("datetime").alias("day"), fingerprint(*REQUEST_FIELDS).alias("fingerprint")
         )
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        days = rows.groupBy(*self.keys).agg(F.count("*").alias("requests"), F.min("datetime").alias("first_seen"))
-        days = materialize(days, "days")
+    def measures(self) -> list[Column]:
+        return [F.count("*").alias("requests"), F.min("datetime").alias("first_seen")]
+
+    def finish(self, groups: DataFrame) -> DataFrame:
+        days = materialize(groups, "days")
         addresses = days.select("clientIP", F.lit(False).alias("is_incident")).distinct()
         scores = score_addresses(addresses, self.feed_lines, self.sources).toDF("clientIP", "feed_count", "feeds")
         return days.join(scores.where(F.col("feed_count") > 0), "clientIP")

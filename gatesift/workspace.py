@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,13 +32,28 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused location in the shared folder. What is written there lasts until the application ends."""
+def _run_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     with _run_folders_lock:
         if key not in _run_folders:
             _run_folders[key] = filesystem.make_temporary_folder(spark, parent=key[1], label="gatesift")
-    return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex}"
+        return _run_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused location in the shared folder. It lasts until the ``scratch_scope`` or else the application ends."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block when it ends, so that a job that runs for weeks does not pile them up."""
+    with filesystem.working_folder(spark, _run_folder(spark), "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

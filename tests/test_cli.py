@@ -3,9 +3,7 @@ import shutil
 import pytest
 
 from gatesift.cli import COMMANDS, main
-from gatesift.maintenance.hourly_store import hourly_store
-from gatesift.maintenance.purge import by_date_and_zone, request_store
-from tests.builders import OWN_IP, as_json, at, bag, event, request, response, rows, table, write_inputs, write_tree
+from tests.builders import OWN_IP, as_json, at, bag, event, request, response, rows, write_inputs, write_tree
 
 
 @pytest.fixture
@@ -54,15 +52,23 @@ def test_checking_streaming_and_scrubbing_raw_files(spark, run, raw, awkward_dir
     assert statuses == [["scrubbed"], ["scrubbed"], ["clean"]]
 
 
-def test_repairing_stores(spark, run, tmp_path):
-    zones = [{"zoneId": "id-a", "name": "a.example"}]
-    inputs = write_inputs(tmp_path / "inputs", api_responses=[response(1, at(0), [event()])], site_zones=zones)
-    assert run("backfill", inputs=inputs, store=tmp_path / "hourly", now=at(hours=2).isoformat(), days=1).count() == 26
-    assert hourly_store(spark, f"{tmp_path}/hourly").read().count() == 1
+def test_making_and_repairing_stores(run, tmp_path):
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        firewall_events=[event(OWN_IP, at(hours=1))],
+        api_responses=[response(1, at(0), [event()])],
+        site_zones=[{"zoneId": "id-a", "name": "a.example"}],
+    )
+    store = tmp_path / "hourly"
+    assert rows(run("store", layout="hourly", inputs=inputs, store=store)) == [("2025-03-20", "01", 1)]
+    assert run("backfill", inputs=inputs, store=store, now=at(hours=2).isoformat(), days=1).count() == 26
+    with pytest.raises(ValueError, match="not partitioned by event_date"):
+        run("purge", layout="requests", store=store, exclude=OWN_IP)
+    purged = run("purge", layout="hourly", store=store, exclude=OWN_IP)
+    assert bag(purged, "store_hour", "status") == {("00", "clean"): 1, ("01", "emptied"): 1}
     assert run("merge", inputs=inputs, store=tmp_path / "events").count() == 1
-    store = request_store(spark, f"{tmp_path}/requests")
-    store.overwrite(by_date_and_zone(table(spark, "http_requests", [request(OWN_IP)])))
-    assert rows(run("purge", store=store.path, exclude=OWN_IP), "status") == ["emptied"]
+    with pytest.raises(SystemExit, match="exists already"):
+        run("store", layout="hourly", inputs=inputs, store=store)
 
 
 def test_a_query_is_shown_and_mistakes_are_explained(spark, awkward_dir, tmp_path, capsys):

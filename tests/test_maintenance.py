@@ -10,9 +10,10 @@ import pytest
 from gatesift.maintenance.backfill import Slots, assign_slots, backfill
 from gatesift.maintenance.hourly_store import by_delivery, hourly_store
 from gatesift.maintenance.merge import event_table, merge_events, store_events
-from gatesift.maintenance.purge import by_date_and_zone, purge, request_store
+from gatesift.maintenance.purge import by_date_and_zone, purge, purge_requests, request_store
 from gatesift.maintenance.scrub import scrub
 from gatesift.sources.objects import without_clients
+from gatesift.sources.raw_store import read_firewall
 from tests.builders import (
     OWN_IP,
     at,
@@ -131,7 +132,7 @@ class TestScrub:
     OWN = json.dumps({"clientIP": OWN_IP})
     FILES = {
         "firewall/day/mixed.json": f" [{OWN} ,{' , '.join(KEPT)},\n{OWN}]",
-        "firewall/day/all.json.tmp": f"[{OWN}]",
+        "firewall/day/_all.json.tmp": f"[{OWN}]",
         "firewall/day/clean.json": f'[ {{"clientIP": " {OWN_IP}", "nested": {OWN}}} ]',
         "firewall/cut.json": f"[{OWN},",
         "firewall/object.json": OWN,
@@ -140,7 +141,7 @@ class TestScrub:
     }
     REPORT = [
         ("firewall/cut.json", "unreadable", None, None),
-        ("firewall/day/all.json.tmp", "scrubbed", 1, 0),
+        ("firewall/day/_all.json.tmp", "scrubbed", 1, 0),
         ("firewall/day/clean.json", "clean", 0, 1),
         ("firewall/day/mixed.json", "scrubbed", 2, 4),
         ("firewall/empty.json", "unreadable", None, None),
@@ -154,7 +155,7 @@ class TestScrub:
         assert "removed 3 events from 2 files" in caplog.text
         after = snapshot(tmp_path)
         assert {key: file[0].decode() for key, file in after.items() if file != before.get(key)} == {
-            "firewall/day/all.json.tmp": "[]",
+            "firewall/day/_all.json.tmp": "[]",
             "firewall/day/mixed.json": "[\n  " + ",\n  ".join(self.KEPT) + "\n]",
         }
         assert "scrubbed" not in rows(scrub(spark, str(tmp_path), excluding(spark)), "status")
@@ -195,24 +196,32 @@ class TestPurge:
 
     def test_no_trace_is_left_and_nothing_else_is_lost(self, spark, store, tmp_path):
         before = snapshot(tmp_path)
-        assert bag(purge(store, excluding(spark))) == self.REPORT
+        assert bag(purge_requests(store, excluding(spark))) == self.REPORT
         after = snapshot(tmp_path)
         assert bag(store.read(), "zone", "clientIP") == self.SURVIVORS
         assert all(json.loads(line)["undeclared"] == 7 for line in rows(store.read_lines(), "value"))
         assert not any(OWN_IP.encode() in content for content, _ in after.values())
         assert untouched(before, after, "zone_folder=clean")
-        assert set(rows(purge(store, excluding(spark)), "status")) == {"clean"}
+        assert set(rows(purge_requests(store, excluding(spark)), "status")) == {"clean"}
         assert snapshot(tmp_path) == after
 
     def test_a_dry_run_writes_nothing(self, spark, store, tmp_path):
         before = snapshot(tmp_path)
-        assert bag(purge(store, excluding(spark), dry_run=True)) == self.REPORT
+        assert bag(purge_requests(store, excluding(spark), dry_run=True)) == self.REPORT
         assert snapshot(tmp_path) == before
 
     def test_a_rerun_restores_what_a_stop_destroyed(self, spark, store):
         with stopped_during_write():
-            purge(store, excluding(spark))
+            purge_requests(store, excluding(spark))
         assert not store.is_complete()
-        purge(store, excluding(spark))
+        purge_requests(store, excluding(spark))
         assert store.is_complete()
         assert bag(store.read(), "zone", "clientIP") == self.SURVIVORS
+
+
+def test_the_hourly_store_can_be_purged_too(spark, tmp_path):
+    store = hourly_store(spark, f"{tmp_path}/firewall")
+    events = [event(OWN_IP), event("a"), event(OWN_IP, at(hours=5))]
+    store.overwrite(by_delivery(table(spark, "firewall_events", events)))
+    assert bag(purge(store, excluding(spark)), "store_hour", "status") == {("00", "rewritten"): 1, ("05", "emptied"): 1}
+    assert rows(read_firewall(spark, str(tmp_path)), "clientIP") == ["a"]

@@ -3,13 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from gatesift.models.behaviour import FEATURES
 from gatesift.models.blocking import predict_blocks, score_blocks
 from gatesift.models.forecast import forecast_hourly_ips
 from gatesift.models.listing import predict_listing
-from gatesift.models.templates import assign_templates, mine_templates
+from gatesift.models.templates import mine_templates
 from gatesift.plans.curation import Curation
 from gatesift.queries import models
 from tests.builders import at, event, frame, request, rows, table
@@ -103,11 +104,20 @@ def test_templates_generalise_what_varies_and_show_the_collateral(spark):
     ]
 
 
-def test_every_probe_matches_the_rule_of_its_template(spark, awkward_dir):
-    requests = Curation.of(spark, awkward_dir).requests
-    probes = assign_templates(requests, min_paths=1).where("is_probe")
-    matched = probes.join(mine_templates(requests, min_paths=1), "template").where(F.rlike("path", "regex"))
-    assert matched.count() == probes.count() > 10
+@pytest.mark.parametrize("min_paths", [1, 2])
+def test_templates_account_for_every_probe_and_their_rules_match_what_they_say(spark, awkward_dir, min_paths):
+    sql = """-- with: requests
+        SELECT clientRequestPath, count(*) FILTER (edgeResponseStatus >= 400),
+            count(*) FILTER (edgeResponseStatus // 100 = 2)
+        FROM requests WHERE clientRequestPath IS NOT NULL GROUP BY 1"""
+    paths = fetch(awkward_dir, sql)
+    found = mine_templates(Curation.of(spark, awkward_dir).requests, min_paths).toArrow().to_pandas()
+    assert found.paths.sum() == sum(refused > served for _, refused, served in paths)
+    assert len(found.dropna()) >= 2
+    for rule in found.dropna().itertuples():
+        matched = {path: served for path, _, served in paths if regex.fullmatch(rule.regex, path)}
+        assert rule.example in matched and len(matched) >= rule.paths
+        assert sum(matched.values()) == rule.served_requests
 
 
 def test_a_few_templates_from_early_traffic_cover_the_new_probes_of_later_traffic(spark, sample_dir):

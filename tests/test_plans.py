@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatesift.filesystem import MissingInputError
+from gatesift.maintenance.recent import refresh_recent_days
 from gatesift.maintenance.rescore import rescore
 from gatesift.plans.publish import publish, refresh
 from gatesift.plans.rebuild import rebuild, rebuild_from_files
@@ -19,7 +20,7 @@ from gatesift.sources.lookups import find_feeds
 from gatesift.sources.raw_store import RawStore
 from gatesift.sources.tables import InputTables
 from tests.awkward_inputs import awkward_tables
-from tests.builders import OWN_IP, alert, as_json, event, frame, request, rows, snapshot, write_inputs, write_tree
+from tests.builders import OWN_IP, alert, as_json, at, event, frame, request, rows, snapshot, write_inputs, write_tree
 from tests.comparison import assert_same_rows, duckdb_over, fetch
 from tests.failures import stopped_during_write
 
@@ -145,3 +146,22 @@ def test_rescoring_equals_a_rebuild_with_the_new_feeds(spark, awkward_dir, tmp_p
     before = snapshot(warehouse.root)
     assert changes and rescore(warehouse, feed_lines).isEmpty()
     assert snapshot(warehouse.root) == before
+
+
+@pytest.mark.parametrize("feeds_change", [False, True], ids=["same feeds", "new feeds and a stop"])
+def test_refreshing_recent_days_equals_a_full_rebuild(spark, awkward_dir, tmp_path, feeds_change):
+    tables, since = awkward_tables(), at(0)
+    for name in ("http_requests", "firewall_events"):
+        earlier = [row for row in tables[name] if row["datetime"] and row["datetime"] < since]
+        tables[name] = earlier + tables[name][:50]
+    if feeds_change:
+        tables |= {"feed_lines": tables["prior_feed_lines"], "incident_alerts": tables["incident_alerts"][:5]}
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    rebuild(spark, write_inputs(tmp_path / "yesterday", **tables), warehouse.root)
+    old_day = snapshot(f"{warehouse.root}/http/event_date=2025-03-15")
+    if feeds_change:
+        with stopped_during_write(2):
+            refresh_recent_days(InputTables(spark, awkward_dir), warehouse, since.date())
+    refresh_recent_days(InputTables(spark, awkward_dir), warehouse, since.date())
+    assert_curated(warehouse, awkward_dir)
+    assert (snapshot(f"{warehouse.root}/http/event_date=2025-03-15") != old_day) == feeds_change

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gatesift import filesystem
 from gatesift.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join, split_join
 from gatesift.queries.catalog import named_queries
-from gatesift.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from gatesift.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tests.builders import bag, rows, settings
 
 # Makes a few thousand rows behave as if they were too large to broadcast or to put in one task.
@@ -106,3 +107,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+    assert not any(filesystem.exists(spark, file) for file in passing)
+    assert lasting.count() == 3
