@@ -30,6 +30,8 @@ from gatesift.sources.tables import InputTables
 from gatesift.streaming import alerts, ingest, monitors
 from gatesift.streaming.job import stream_table
 
+SHOWN_ROWS = 40
+
 OPTION_HELP = {
     "inputs": "folder with the Parquet input tables",
     "tables": "folder of the curated tables",
@@ -244,4 +246,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if save:
         result.write.parquet(save)
     else:
-        result.show(40, truncate=60)
+        result.show(SHOWN_ROWS, truncate=60)

@@ -42,13 +42,18 @@ def top_rows(df: DataFrame, order: Sequence[Column], ties: Sequence[str], k: int
     return df.orderBy(*order, *ascending(*ties)).limit(k)
 
 
-def latest_per_key(df: DataFrame, key: str, time: str, ties: Sequence[str]) -> DataFrame:
-    """The newest whole row of each key; a null time counts as oldest.
+def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first whole row of each group.
 
     Spark applies the rank filter before the shuffle too, so a hot key sends one row per task.
     """
-    newest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last(time), *ascending(*ties))
-    return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_per_key(df: DataFrame, key: str, time: str, ties: Sequence[str]) -> DataFrame:
+    """The newest whole row of each key; a null time counts as oldest."""
+    return first_per_group(df, [key], [F.desc_nulls_last(time), *ascending(*ties)])
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

@@ -10,7 +10,9 @@ from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources
 from gatesift.plans.rebuild import rebuild
 from gatesift.reports import incidents, paths, threats, traffic
 from gatesift.reports.incidents import Decoy
-from gatesift.workspace import run_together
+from gatesift.schemas import MANIFEST
+from gatesift.sources.stores import ParquetTable
+from gatesift.workspace import empty_frame, run_together
 
 Pages = dict[str, dict[str, Callable[[], DataFrame]]]
 
@@ -38,24 +40,26 @@ def report_pages(tables: dict[str, DataFrame], decoy: Decoy) -> Pages:
 
 
 def publish(spark: SparkSession, pages: Pages, results_dir: str) -> DataFrame:
-    """Store each report as Parquet in ``results_dir/page=.../report=...`` and return its stored ``row_count``.
+    """Store each report as Parquet in ``results_dir/page=.../report=...``, and return the manifest.
 
-    Reports run side by side, as each reads few columns and returns few rows. If one fails, the job fails.
+    ``results_dir/manifest`` lists every stored result with its ``row_count``. It is emptied first and filled last,
+    so whoever builds the pages can tell a complete set from a stopped run. Reports run side by side, as each reads
+    few columns and returns few rows. If one fails, the job fails.
     """
 
     def store(page: str, report: str) -> None:
         pages[page][report]().write.mode("overwrite").parquet(folders[page, report])
 
     folders = {(page, name): f"{results_dir}/page={page}/report={name}" for page in pages for name in pages[page]}
+    manifest = ParquetTable(spark, f"{results_dir}/manifest", schema=MANIFEST)
+    manifest.overwrite(empty_frame(spark, MANIFEST))
     run_together(spark, (partial(store, page, report) for page, report in folders))
 
-    stored = spark.read.schema("page string, report string").option("basePath", results_dir).parquet(*folders.values())
-    names = F.array(*(F.struct(F.lit(page).alias("page"), F.lit(report).alias("report")) for page, report in folders))
-    return (
-        spark.tvf.inline(names)
-        .join(stored.groupBy("page", "report").count(), ["page", "report"], "left")
-        .select("page", "report", F.coalesce("count", F.lit(0)).alias("row_count"))
-    )
+    stored = spark.read.schema(MANIFEST[:2]).option("basePath", results_dir).parquet(*folders.values())
+    names = spark.tvf.explode(F.lit([list(name) for name in folders])).selectExpr("col[0] AS page", "col[1] AS report")
+    sizes = stored.groupBy("page", "report").agg(F.count("*").alias("row_count"))
+    manifest.overwrite(names.join(sizes, ["page", "report"], "left").fillna(0))
+    return manifest.read()
 
 
 def refresh(

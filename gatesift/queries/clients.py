@@ -33,6 +33,12 @@ def traffic_spikes(spark: SparkSession, input_dir: str) -> DataFrame:
     return trends.traffic_spikes(Curation.of(spark, input_dir).requests)
 
 
+def spike_causes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The address, network, path and agent that contribute most to each traffic spike."""
+    requests = Curation.of(spark, input_dir).requests
+    return trends.spike_causes(requests, trends.traffic_spikes(requests))
+
+
 def new_and_returning_ips(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each day's addresses at the firewall, split into first-time and returning ones."""
     return trends.new_and_returning(Curation.of(spark, input_dir).delivered_events)

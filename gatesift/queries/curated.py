@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatesift.operators.enrich import mask_ips
-from gatesift.plans.curation import Curation
+from gatesift.plans.curation import TRAFFIC_INPUTS, Curation
 from gatesift.plans.publish import refresh
 from gatesift.plans.rebuild import rebuild
 from gatesift.plans.warehouse import Warehouse, tally
@@ -12,6 +12,7 @@ from gatesift.reports import audits
 from gatesift.reports.incidents import Decoy
 from gatesift.schemas import EVENT_FIELDS, REQUEST_FIELDS
 from gatesift.sources.stores import ParquetTable
+from gatesift.sources.tables import InputTables
 from gatesift.workspace import output_path, scratch_path
 
 
@@ -69,3 +70,9 @@ def firewall_http_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per zone and day, the requests that the firewall acted on and the events that the request log lacks."""
     logs = Curation.of(spark, input_dir)
     return audits.firewall_coverage(logs.delivered_requests, logs.events)
+
+
+def delivery_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The runs of hours for which either log has no file, and how many of their rows came in other files."""
+    inputs = InputTables(spark, input_dir)
+    return audits.delivery_gaps({log: inputs[name] for log, name in TRAFFIC_INPUTS.items()})

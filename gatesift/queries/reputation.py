@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatesift.operators.networks import collapse_blocks, valid_blocks
 from gatesift.operators.reputation import feed_blocks
 from gatesift.plans.curation import Curation
-from gatesift.reports import feeds
+from gatesift.reports import feeds, policy
 from gatesift.sources.tables import InputTables
 
 
@@ -33,3 +33,14 @@ def feed_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
 def collapse_blocklist(spark: SparkSession, input_dir: str) -> DataFrame:
     """All feeds as the shortest list of blocks that covers exactly the listed addresses, ready for a firewall."""
     return collapse_blocks(valid_blocks(InputTables(spark, input_dir)["feed_lines"]))
+
+
+def suggest_network_blocks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The widest networks in which at least five seen addresses, and three in four, are listed."""
+    return policy.suggest_networks(Curation.of(spark, input_dir).scores())
+
+
+def score_threshold_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each zone and score, the probes stopped and the good requests lost by blocking from that score up."""
+    logs = Curation.of(spark, input_dir)
+    return policy.threshold_impact(logs.with_scores(logs.requests), len(logs.sources.names))

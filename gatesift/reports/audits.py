@@ -1,13 +1,14 @@
 """Checks on the logs themselves: what was dropped, what came late, what one log has and the other lacks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatesift.functions.aggregates import sum_if
 from gatesift.functions.requests import was_blocked
-from gatesift.functions.times import hour_of_file, utc_date
+from gatesift.functions.times import HOUR, hour_of_file, period_index, utc_date
 from gatesift.operators.cleaning import Exclusions, per_record
 from gatesift.schemas import REQUEST_FIELDS
 
@@ -56,3 +57,36 @@ def firewall_coverage(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.sum("matches").alias("events"),
         sum_if(~logged, "matches").alias("unmatched_events"),
     )
+
+
+def delivery_gaps(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The runs of hours for which a raw log has no file, between hours for which it has one: what to backfill.
+
+    ``rows_elsewhere`` counts the rows of those hours that came in other files. Once the rows are counted, all that
+    is left of a log is one row per hour.
+    """
+    hour, has_file, first, end = (F.col(name) for name in ("hour", "has_file", "first", "end"))
+    named = (raw.select(F.lit(name).alias("log"), "log_file", "datetime") for name, raw in logs.items())
+    both_hours = F.array(
+        F.struct(F.col("own_hour").alias("hour"), F.lit(False).alias("has_file")),
+        F.struct(period_index(hour_of_file("log_file"), HOUR).alias("hour"), F.lit(True).alias("has_file")),
+    )
+    hours = (
+        reduce(DataFrame.unionByName, named)
+        .groupBy("log", "log_file", period_index("datetime", HOUR).alias("own_hour"))
+        .count()
+        .select("log", "count", F.inline(both_hours))
+        .where(hour.isNotNull())
+        .groupBy("log", hour)
+        .agg(F.bool_or(has_file).alias("has_file"), sum_if(~has_file, "count").alias("rows"))
+    )
+    filed, log = F.when(has_file, hour), Window.partitionBy("log")
+    last_file = F.max(filed).over(log.orderBy(hour))
+    next_file = F.min(filed).over(log.orderBy(hour.desc()).rowsBetween(Window.unboundedPreceding, -1))
+    gaps = hours.withColumns({"first": last_file + 1, "end": next_file}).where(end > first)
+    return gaps.groupBy(
+        "log",
+        F.timestamp_seconds(first * HOUR).alias("gap_start"),
+        F.timestamp_seconds(end * HOUR).alias("gap_end"),
+        (end - first).alias("hours"),
+    ).agg(sum_if(~has_file, "rows").alias("rows_elsewhere"))

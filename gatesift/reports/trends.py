@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatesift.functions.times import HOUR, period_start, utc_date
+from gatesift.operators.joins import narrow_to
+from gatesift.operators.ranking import first_per_group
+from gatesift.workspace import materialize
+
+CAUSES = {"ip": "clientIP", "network": "clientASNDescription", "path": "clientRequestPath", "agent": "userAgent"}
 
 
 def hourly_traffic(requests: DataFrame) -> DataFrame:
@@ -25,6 +30,27 @@ def traffic_spikes(requests: DataFrame, lookback_hours: int = 24, factor: int =
     )
 
 
+def spike_causes(requests: DataFrame, spikes: DataFrame) -> DataFrame:
+    """For each flagged hour of ``traffic_spikes``, the address, network, path and agent with the most requests.
+
+    A ``share`` near 1 for the address means one client; for the path alone, many clients with one target.
+    """
+    flagged = materialize(spikes.where("is_spike").select("zone", "hour", F.col("requests").alias("total")), "spikes")
+    described = requests.select(
+        "zone", period_start("datetime", HOUR).alias("hour"), *(F.col(c).alias(name) for name, c in CAUSES.items())
+    )
+    counts = (
+        narrow_to(described, flagged.select("zone", "hour"))
+        .unpivot(["zone", "hour"], None, "dimension", "value")
+        .dropna()
+        .groupBy("zone", "hour", "dimension", "value")
+        .agg(F.count("*").alias("requests"))
+    )
+    leaders = first_per_group(counts, ["zone", "hour", "dimension"], [F.desc("requests"), "value"])
+    explained = leaders.join(flagged, ["zone", "hour"])
+    return explained.withColumn("share", F.col("requests") / F.col("total")).drop("total")
+
+
 def new_and_returning(log: DataFrame) -> DataFrame:
     """Split each day's addresses into first-time and returning ones. An address's window has one row per day."""
     visits = log.where(F.col("datetime").isNotNull()).select("clientIP", utc_date("datetime").alias("day")).distinct()

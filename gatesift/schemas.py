@@ -67,6 +67,7 @@ CURATED_REQUEST = _schema(
 HOURLY_STORE = _schema(*EVENT, log_file=_TEXT, store_date=_TEXT, store_hour=_TEXT)
 REQUEST_STORE = _schema(*REQUEST, log_file=_TEXT, event_date=DateType(), zone_folder=_TEXT)
 EVENT_TABLE = _schema(*EVENT, merge_id=_TEXT, event_date=DateType())
+MANIFEST = _schema(page=_TEXT, report=_TEXT, row_count=LongType())
 
 REQUEST_FIELDS = tuple(REQUEST.names)
 EVENT_FIELDS = tuple(EVENT.names)

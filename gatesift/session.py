@@ -30,6 +30,7 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # A local disk is listed faster in place than by a job.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

@@ -7,6 +7,7 @@ import pytest
 from gatesift.operators.networks import collapse_blocks, match_blocks, valid_blocks
 from gatesift.operators.reputation import ThreatSources, score_addresses
 from gatesift.queries.reputation import collapse_blocklist
+from gatesift.reports.policy import NETWORK_LENGTHS, suggest_networks
 from tests import brute_force
 from tests.builders import bag, frame, rows
 from tests.comparison import fetch
@@ -87,3 +88,23 @@ def test_each_source_counts_once_and_is_named_in_order(spark):
 def test_sources_need_distinct_names():
     with pytest.raises(ValueError):
         ThreatSources(address_feeds=("Same",), network_feeds=("Same",))
+
+
+@pytest.mark.parametrize(("folder", "min_listed"), [("sample_dir", 5), ("awkward_dir", 1)])
+def test_the_widest_mostly_listed_networks_are_suggested(spark, request, folder, min_listed):
+    sql = "-- with: reputation\nSELECT clientIP, threat_score FROM reputation"
+    scores = fetch(request.getfixturevalue(folder), sql)
+    hosts = [(brute_force.network(ip), score) for ip, score in scores if ip == ip.strip() and brute_force.network(ip)]
+    listed = {host for host, score in hosts if score}
+    seen = brute_force.grouped(
+        (host.supernet(new_prefix=length), host) for host, _ in hosts for length in NETWORK_LENGTHS[host.version]
+    )
+    bad = [net for net, inside in seen.items() if len(inside & listed) >= max(min_listed, 0.75 * len(inside))]
+    expected = {
+        net: (len(seen[net]), len(seen[net] & listed))
+        for net in bad
+        if not any(wider.prefixlen < net.prefixlen and net.network_address in wider for wider in bad)
+    }
+    found = rows(suggest_networks(frame(spark, "clientIP string, threat_score int", scores), min_listed))
+    assert len(found) == len(expected) > 2
+    assert {brute_force.network(f"{row[1]}/{row[2]}"): row[3:] for row in found} == expected

@@ -84,6 +84,7 @@ def test_an_empty_result_is_stored_and_a_failing_one_fails_the_run(spark, tmp_pa
     pages["page"]["failing"] = lambda: spark.range(1).select(F.raise_error("no such report").cast("int"))
     with pytest.raises(Exception, match="no such report"):
         publish(spark, pages, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/manifest").isEmpty()
 
 
 def test_a_missing_input_stops_the_rebuild_before_it_writes(spark, tmp_path):
