@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -14,6 +15,7 @@ from gatesift import filesystem
 from gatesift.maintenance import backfill, inspection, merge, purge, recent, rescore, scrub
 from gatesift.maintenance.hourly_store import by_delivery, hourly_store
 from gatesift.operators.cleaning import Exclusions
+from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources
 from gatesift.plans import publish, rebuild
 from gatesift.plans.curation import Curation
 from gatesift.plans.warehouse import Warehouse, tally
@@ -22,7 +24,7 @@ from gatesift.reports.feeds import validate_feeds
 from gatesift.reports.incidents import Decoy
 from gatesift.session import build_session
 from gatesift.sources.files import read_all_files, stream_files
-from gatesift.sources.lookups import find_feeds, read_feeds
+from gatesift.sources.lookups import feed_files, find_feeds, read_feeds
 from gatesift.sources.raw_store import RawStore
 from gatesift.sources.records import LOGS
 from gatesift.sources.responses import flatten_responses
@@ -37,6 +39,7 @@ OPTION_HELP = {
     "tables": "folder of the curated tables",
     "raw": "folder with the raw JSON files below firewall/, http/ and incident/",
     "feeds": "folder with one <feed>.txt per threat feed",
+    "sources": 'JSON that overrides the threat sources, such as {"address_feeds": ["Mine"], "network_feeds": []}',
     "countries": "CSV file with the columns Name and Code",
     "exclude": "the operator's own addresses, separated by commas",
     "output": "folder to write into; this command's earlier output there is replaced",
@@ -66,21 +69,27 @@ def _setting(spark: SparkSession, exclude: str) -> DataFrame:
     return spark.range(1).select(F.lit(exclude).alias("ip_list"))
 
 
+def _threat_sources(overrides: str) -> ThreatSources:
+    return ThreatSources(**json.loads(overrides))
+
+
 def _choose(options: dict, name: str):
     if name not in options:
         raise SystemExit(f"unknown name '{name}'; choose from: {', '.join(options)}")
     return options[name]
 
 
-def run_rebuild(spark: SparkSession, inputs: str, tables: str) -> DataFrame:
+def run_rebuild(spark: SparkSession, inputs: str, tables: str, sources: ThreatSources) -> DataFrame:
     """Rebuild the curated tables from Parquet inputs."""
-    return tally(rebuild.rebuild(spark, inputs, tables))
+    return tally(rebuild.rebuild(spark, inputs, tables, sources))
 
 
-def run_ingest(spark: SparkSession, raw: str, feeds: str, countries: str, exclude: str, tables: str) -> DataFrame:
+def run_ingest(
+    spark: SparkSession, raw: str, feeds: str, countries: str, exclude: str, tables: str, sources: ThreatSources
+) -> DataFrame:
     """Rebuild the curated tables from raw JSON files, text feeds and a country list."""
-    store = RawStore(spark, raw, find_feeds(spark, feeds), countries, _setting(spark, exclude))
-    return tally(rebuild.rebuild_from_files(store, tables))
+    store = RawStore(spark, raw, feed_files(feeds, sources.feeds), countries, _setting(spark, exclude))
+    return tally(rebuild.rebuild_from_files(store, tables, sources))
 
 
 def run_publish(spark: SparkSession, tables: str, output: str, token: str, bait_path: str) -> DataFrame:
@@ -89,20 +98,22 @@ def run_publish(spark: SparkSession, tables: str, output: str, token: str, bait_
     return publish.publish(spark, pages, output)
 
 
-def run_refresh(spark: SparkSession, inputs: str, output: str, token: str, bait_path: str) -> DataFrame:
+def run_refresh(
+    spark: SparkSession, inputs: str, output: str, token: str, bait_path: str, sources: ThreatSources
+) -> DataFrame:
     """Rebuild and publish in one run."""
-    return publish.refresh(spark, inputs, output, Decoy(token, bait_path))
+    return publish.refresh(spark, inputs, output, Decoy(token, bait_path), sources)
 
 
-def run_recent(spark: SparkSession, inputs: str, tables: str, since: str) -> DataFrame:
+def run_recent(spark: SparkSession, inputs: str, tables: str, since: str, sources: ThreatSources) -> DataFrame:
     """Curate only the recent days again, and bring all scores up to date."""
-    warehouse = Warehouse(spark, tables)
-    return tally(recent.refresh_recent_days(InputTables(spark, inputs), warehouse, date.fromisoformat(since)))
+    warehouse, first_day = Warehouse(spark, tables), date.fromisoformat(since)
+    return tally(recent.refresh_recent_days(InputTables(spark, inputs), warehouse, first_day, sources))
 
 
-def run_rescore(spark: SparkSession, tables: str, feeds: str) -> DataFrame:
+def run_rescore(spark: SparkSession, tables: str, feeds: str, sources: ThreatSources) -> DataFrame:
     """Apply a new feed download to the curated tables."""
-    return rescore.rescore(Warehouse(spark, tables), read_feeds(spark, find_feeds(spark, feeds)))
+    return rescore.rescore(Warehouse(spark, tables), read_feeds(spark, feed_files(feeds, sources.feeds)), sources)
 
 
 def run_backfill(
@@ -161,9 +172,11 @@ def run_check_feeds(spark: SparkSession, feeds: str, output: str) -> DataFrame:
     return validate_feeds(read_feeds(spark, find_feeds(spark, feeds)), f"{output}/rejects")
 
 
-def run_stream(spark: SparkSession, name: str, landing: str, inputs: str, state: str, bait_path: str = "") -> DataFrame:
+def run_stream(
+    spark: SparkSession, name: str, landing: str, inputs: str, state: str, sources: ThreatSources, bait_path: str = ""
+) -> DataFrame:
     """Let an incremental job process what has landed since its last run."""
-    logs = Curation.of(spark, inputs)
+    logs = Curation(InputTables(spark, inputs), sources)
     basics = (spark, state, logs.excluded)
 
     def landed(table: str) -> DataFrame:
@@ -174,7 +187,9 @@ def run_stream(spark: SparkSession, name: str, landing: str, inputs: str, state:
         "firewall-files": lambda: ingest.FirewallFileIngest(*basics).drain(stream_files(spark, landing, "firewall")),
         "hourly-traffic": lambda: monitors.HourlyTraffic(*basics).drain(landed("http_requests")),
         "block-bursts": lambda: monitors.BlockBursts(*basics).drain(landed("firewall_events")),
-        "feed-hits": lambda: monitors.FeedHits(*basics, logs.inputs["feed_lines"]).drain(landed("http_requests")),
+        "feed-hits": lambda: monitors.FeedHits(*basics, logs.inputs["feed_lines"], sources).drain(
+            landed("http_requests")
+        ),
         "attackers": lambda: alerts.AttackerRecords(*basics).drain(landed("incident_alerts")),
         "episodes": lambda: alerts.AttackEpisodes(*basics).drain(landed("incident_alerts")),
         "alert-context": lambda: alerts.AlertContext(*basics, bait_path).drain(
@@ -226,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
             flag, text = f"--{option.name.replace('_', '-')}", OPTION_HELP[option.name]
             if option.annotation is bool:
                 command.add_argument(flag, action="store_true", help=text)
+            elif option.annotation is ThreatSources:
+                command.add_argument(flag, type=_threat_sources, default=DEFAULT_SOURCES, help=text)
             else:
                 required = option.default is option.empty
                 command.add_argument(flag, type=option.annotation, required=required, default=option.default, help=text)

@@ -42,7 +42,7 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children over to its smallest parent."""
-    lowest = links.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("lowest")).toDF("parent", "lowest")
+    lowest = links.groupBy("child").agg(F.min("parent")).toDF("parent", "lowest")
     lifted = split_join(links, lowest, ["parent"], "left")
     return lifted.select("child", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
@@ -90,41 +90,42 @@ def propagate(
     its hubs. Nodes are numbered and their neighbours packed into lists once, so a pass joins lists and not edges.
     A busy node gets as many lists of about ``list_size`` as it needs, and these spread over the tasks.
     """
-
-    def lists_of(degree: str) -> Column:
-        return F.ceil(F.col(degree) / list_size)
-
-    def numbered(side: str) -> DataFrame:
-        nodes = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        return _with_numbers(nodes, side, f"{side}_id")
-
-    def neighbour_lists(side: str, other: str) -> DataFrame:
-        part = F.pmod(F.xxhash64(f"{other}_id"), lists_of(f"{side}_degree")).alias("part")
-        lists = pairs.groupBy(F.col(f"{side}_id").alias("node"), part).agg(F.collect_list(f"{other}_id").alias("to"))
-        return materialize(lists, "neighbours")
-
-    def average_over(values: DataFrame, lists: DataFrame) -> DataFrame:
-        parts = values.select("node", "value", F.explode(F.sequence(F.lit(0), lists_of("degree") - 1)).alias("part"))
-        sent = parts.join(lists.hint("merge"), ["node", "part"]).select(F.explode("to").alias("node"), "value")
-        return sent.groupBy("node").agg(F.avg("value").alias("value"), F.count("*").alias("degree"))
-
     spark = edges.sparkSession
-    members, hubs = run_together(spark, [partial(numbered, "member"), partial(numbered, "hub")])
+    members, hubs = run_together(spark, (partial(_numbered_nodes, edges, side) for side in ("member", "hub")))
     pairs = materialize(edges.join(members, "member").join(hubs, "hub").drop("member", "hub"), "pairs")
-    to_hubs, to_members = run_together(
-        spark, [partial(neighbour_lists, "member", "hub"), partial(neighbour_lists, "hub", "member")]
-    )
+    directions = (("member", "hub"), ("hub", "member"))
+    to_hubs, to_members = run_together(spark, (partial(_Neighbours, pairs, *ends, list_size) for ends in directions))
+
     known = priors.join(members.withColumnRenamed("member_id", "node"), "member")
     values = known.withColumns({"value": F.col("prior"), "degree": F.col("member_degree")})
     blend = prior_weight * F.col("prior") + (1 - prior_weight) * F.col("value")
     for done in range(1, passes + 1):
-        means = average_over(average_over(values, to_hubs), to_members)
-        values = known.join(means, "node").withColumn("value", blend)
+        values = known.join(to_members.average(to_hubs.average(values)), "node").withColumn("value", blend)
         if done % _PASSES_PER_PLAN == 0:
             values = materialize(values, "values")
     return values.select(*priors.columns, "value")
 
 
-def _with_numbers(nodes: DataFrame, key: str, name: str) -> DataFrame:
-    """Store distinct keys with a unique number each. Sorting first gives a retried task the same numbers."""
-    return materialize(nodes.sortWithinPartitions(key).withColumn(name, F.monotonically_increasing_id()), "nodes")
+def _numbered_nodes(edges: DataFrame, side: str) -> DataFrame:
+    """One side's nodes with their degree and a unique number. Sorting first gives a retried task the same numbers."""
+    nodes = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")).sortWithinPartitions(side)
+    return materialize(nodes.withColumn(f"{side}_id", F.monotonically_increasing_id()), "nodes")
+
+
+class _Neighbours:
+    """The stored lists of neighbours that lead from the nodes of one side to those of the other."""
+
+    def __init__(self, pairs: DataFrame, side: str, other: str, list_size: int) -> None:
+        self._list_size = list_size
+        part = F.pmod(F.xxhash64(f"{other}_id"), self._parts(f"{side}_degree")).alias("part")
+        lists = pairs.groupBy(F.col(f"{side}_id").alias("node"), part).agg(F.collect_list(f"{other}_id").alias("to"))
+        self._lists = materialize(lists, "neighbours")
+
+    def average(self, values: DataFrame) -> DataFrame:
+        """From one side's ``node``, ``value`` and ``degree`` to the other's, each the mean over its neighbours."""
+        parts = values.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts("degree") - 1)))
+        sent = parts.join(self._lists.hint("merge"), ["node", "part"]).select(F.explode("to").alias("node"), "value")
+        return sent.groupBy("node").agg(F.avg("value").alias("value"), F.count("*").alias("degree"))
+
+    def _parts(self, degree: str) -> Column:
+        return F.ceil(F.col(degree) / self._list_size)

@@ -6,8 +6,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 128 * 1024 * 1024
-ROWS_PER_SALT = 250_000
+# Session settings: the largest lookup table that is broadcast, and the rows of one key that one task may join.
+BROADCAST_BYTES = "spark.gatesift.broadcastBytes"
+ROWS_PER_SALT = "spark.gatesift.rowsPerSalt"
+_DEFAULTS = {BROADCAST_BYTES: 128 * 1024 * 1024, ROWS_PER_SALT: 250_000}
+
 HOT_KEY_SHARE = 0.001
 
 _ROW_OVERHEAD_BYTES = 48
@@ -18,6 +21,14 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _setting(df: DataFrame, name: str) -> int:
+    return int(df.sparkSession.conf.get(name, None) or _DEFAULTS[name])
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    return _setting(df, BROADCAST_BYTES)
+
+
 def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which nulls match each other and adaptive execution can always split a hot key.
 
@@ -28,12 +39,12 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(packed, F.struct(*keys) == F.col("_keys"), how).drop("_keys")
 
 
-def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table, uncompressed, is small enough to send to every executor."""
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(table.columns)).cast("long")
     for name in table.columns:
         row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table)
 
 
 def broadcast_if_small(table: DataFrame, bound: DataFrame | None = None) -> DataFrame:
@@ -52,41 +63,40 @@ def narrow_to(df: DataFrame, keys: DataFrame) -> DataFrame:
     return split_join(df, F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else df
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> dict:
-    """The busiest keys, each with the number of salts that brings it down to ``rows_per_salt``.
+def hot_keys(df: DataFrame, key: str) -> dict:
+    """The busiest keys, each with the number of salts that brings it down to ``ROWS_PER_SALT``.
 
     The result is bounded, and a key that is left out for that reason holds less than ``HOT_KEY_SHARE`` of the rows.
     """
+    rows_per_salt = _setting(df, ROWS_PER_SALT)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > rows_per_salt)
     busiest = counts.orderBy(F.desc("count")).take(int(1 / HOT_KEY_SHARE))
     return {value: math.ceil(rows / rows_per_salt) for value, rows in busiest}
 
 
 def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: Mapping, how: str = "inner") -> DataFrame:
-    """Inner or left join that deals the facts of each of the ``hot_keys`` over its salts, and copies its table row."""
+    """Inner or left join that deals the facts of each of the ``hot_keys`` over its salts, and copies its table row.
+
+    A row's salt follows from the task that holds it, so even identical rows are spread.
+    """
     if not hot:
         return facts.join(table, key, how)
     salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.when(F.col(key).isin(list(hot)), salts_by_key[F.col(key)]).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts).cast("int"))
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    facts: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "left",
-    key_source: DataFrame | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    facts: DataFrame, table: DataFrame, key: str, how: str = "left", key_source: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of a stored table to a far larger one, keeping the column order of ``facts``.
 
     If the table measures small enough it is broadcast and the facts are not shuffled at all; otherwise hot keys
     are salted. They are counted in ``key_source``, if given, which spares computing ``facts`` twice.
     """
-    if fits_broadcast(table, broadcast_bytes):
+    if fits_broadcast(table):
         joined = facts.join(F.broadcast(table), key, how)
     else:
         joined = salted_join(facts, table, key, hot_keys(facts if key_source is None else key_source, key), how)

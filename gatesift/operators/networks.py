@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from gatesift.functions.addresses import address_bits, address_family, address_text, address_width
 from gatesift.functions.evaluation import once
-from gatesift.operators.joins import split_join
+from gatesift.operators.joins import broadcast_limit, split_join
 from gatesift.operators.scans import range_slices, with_preceding_max
 
+# In a broadcast table a block takes this much, plus its prefix once as key and once as value.
+_BLOCK_OVERHEAD_BYTES = 128
+
 
 def parse_blocks(feed_lines: DataFrame) -> DataFrame:
     """Read each ``entry``, trimmed of spaces, as an address with an optional ``/length``.
@@ -37,14 +40,11 @@ def valid_blocks(feed_lines: DataFrame) -> DataFrame:
     return parse_blocks(feed_lines).where(F.col("family").isNotNull()).select("family", "prefix")
 
 
-def match_blocks(
-    addresses: DataFrame, blocks: DataFrame, ip_col: str = "clientIP", broadcast_blocks: int = 500_000
-) -> DataFrame:
+def match_blocks(addresses: DataFrame, blocks: DataFrame, ip_col: str = "clientIP") -> DataFrame:
     """One row per address and distinct block that contains it, with the block's ``prefix_length``.
 
     Instead of testing every address against every block, each address is cut to every prefix length in use
-    (at most 33 for IPv4 and 129 for IPv6) and joined on equality. Invalid addresses match nothing. A block is at
-    most 128 bytes, so their number decides whether they are broadcast.
+    (at most 33 for IPv4 and 129 for IPv6) and joined on equality. Invalid addresses match nothing.
     """
     address, family = F.col(ip_col), F.col("family")
     census = blocks.groupBy(family, F.length("prefix").alias("length")).agg(F.count("*").alias("blocks")).collect()
@@ -57,7 +57,7 @@ def match_blocks(
         .withColumn("prefix", F.left("_bits", "prefix_length"))
     )
     blocks = blocks.distinct()
-    if sum(row.blocks for row in census) <= broadcast_blocks:
+    if sum(row.blocks * (_BLOCK_OVERHEAD_BYTES + 2 * row.length) for row in census) <= broadcast_limit(blocks):
         blocks = F.broadcast(blocks)
     return split_join(prefixes, blocks, ["family", "prefix"]).select(*addresses.columns, "prefix_length")
 

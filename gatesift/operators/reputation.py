@@ -1,6 +1,7 @@
 """Threat scores: how many independent sources list an address."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,17 +23,21 @@ class ThreatSources:
     Address feeds match by exact text, network feeds by containment. The first party lists whoever used a decoy.
     """
 
-    address_feeds: tuple[str, ...] = ("AbuseIPDB", "BinaryDefense", "Blocklist", "CINSArmyList", "EmergingThreats")
-    network_feeds: tuple[str, ...] = ("SpamhausDROP",)
+    address_feeds: Sequence[str] = ("AbuseIPDB", "BinaryDefense", "Blocklist", "CINSArmyList", "EmergingThreats")
+    network_feeds: Sequence[str] = ("SpamhausDROP",)
     first_party: str = "FirstParty"
 
     def __post_init__(self) -> None:
         if len(set(self.names)) != len(self.names) or len(self.names) > 63:
             raise ValueError("threat sources need distinct names, and there can be at most 63")
 
+    @property
+    def feeds(self) -> tuple[str, ...]:
+        return (*self.address_feeds, *self.network_feeds)
+
     @property
     def names(self) -> tuple[str, ...]:
-        return (*self.address_feeds, *self.network_feeds, self.first_party)
+        return (*self.feeds, self.first_party)
 
     def bit(self, name: str) -> Column:
         """A set of sources is a bit mask, so sets are united by a cheap, fixed-width aggregate."""

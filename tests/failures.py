@@ -1,10 +1,11 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""What a lost machine does to a job."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
 from gatesift.sources.stores import FolderTable
 
@@ -29,3 +30,10 @@ def stopped_during_write(number: int = 1, garble: bool = True) -> Iterator[None]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
         patch.setattr(FolderTable, "_write", write)
         yield
+
+
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make all shuffle output vanish without telling the scheduler, as it does when an executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for shuffle in environment.mapOutputTracker().shuffleStatuses().keys().mkString(" ").split():
+        environment.shuffleManager().unregisterShuffle(int(shuffle))

@@ -37,10 +37,13 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_from_raw_files_to_an_ad_hoc_question(run, raw, tmp_path):
-    tables = tmp_path / "tables"
-    run("ingest", raw=raw, feeds=f"{raw}/feeds", countries=f"{raw}/countries.csv", exclude=OWN_IP, tables=tables)
-    assert rows(run("sql", tables=tables, statement="SELECT matched_feeds FROM firewall")) == ["Blocklist"]
-    assert run("rescore", tables=tables, feeds=f"{raw}/feeds").isEmpty()
+    scoring = {"tables": tmp_path / "tables", "feeds": f"{raw}/feeds"}
+    one_feed = as_json({"address_feeds": ["Blocklist"], "network_feeds": []})
+    run("ingest", raw=raw, countries=f"{raw}/countries.csv", exclude=OWN_IP, sources=one_feed, **scoring)
+    assert rows(run("sql", tables=scoring["tables"], statement="SELECT matched_feeds FROM firewall")) == ["Blocklist"]
+    assert run("rescore", sources=one_feed, **scoring).isEmpty()
+    with pytest.raises(SystemExit, match="feed 'AbuseIPDB' not found"):
+        run("rescore", **scoring)
 
 
 def test_checking_streaming_and_scrubbing_raw_files(spark, run, raw, awkward_dir, tmp_path):

@@ -4,12 +4,13 @@ from collections import Counter
 
 import pytest
 
+from gatesift.operators.joins import BROADCAST_BYTES
 from gatesift.operators.networks import collapse_blocks, match_blocks, valid_blocks
 from gatesift.operators.reputation import ThreatSources, score_addresses
 from gatesift.queries.reputation import collapse_blocklist
 from gatesift.reports.policy import NETWORK_LENGTHS, suggest_networks
 from tests import brute_force
-from tests.builders import bag, frame, rows
+from tests.builders import bag, frame, rows, settings
 from tests.comparison import fetch
 
 
@@ -27,7 +28,7 @@ def crowded_blocks(rng: random.Random, count: int) -> list[str]:
     return entries
 
 
-@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("limit", ["1000000", "0"], ids=["broadcast", "shuffled"])
 def test_containment_agrees_with_the_standard_library(spark, limit):
     rng = random.Random(3)
     entries = [*crowded_blocks(rng, 200), "128.0.0.0/1", "::/0"]
@@ -39,7 +40,8 @@ def test_containment_agrees_with_the_standard_library(spark, limit):
         if ipaddress.ip_address(address) in block
     )
     addresses = frame(spark, "clientIP string", [*candidates, "junk", " 128.0.0.1", None])
-    assert bag(match_blocks(addresses, blocks(spark, entries), broadcast_blocks=limit)) == expected
+    with settings(spark, {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(match_blocks(addresses, blocks(spark, entries))) == expected
 
 
 def test_the_families_never_match_each_other(spark):

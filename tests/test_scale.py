@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatesift import filesystem
-from gatesift.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join, split_join
+from gatesift.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT, hot_keys, lookup_join, salted_join, split_join
 from gatesift.queries.catalog import named_queries
 from gatesift.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tests.builders import bag, rows, settings
+from tests.failures import lose_shuffle_output
 
 # Makes a few thousand rows behave as if they were too large to broadcast or to put in one task.
 AS_IF_HUGE = {
@@ -47,7 +48,8 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, facts):
 
 def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, facts):
     table = facts.groupBy("key").count().where(F.col("key") != "1")
-    hot = hot_keys(facts, "key", rows_per_salt=375)
+    with settings(spark, {ROWS_PER_SALT: "375"}):
+        hot = hot_keys(facts, "key")
     assert hot == {"hot": 32}
     with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
         salted = salted_join(facts, table, "key", hot, "left")
@@ -57,10 +59,12 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, facts):
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small_enough(spark, facts):
     table = materialize(facts.select("key").distinct().withColumn("note", F.repeat(F.lit("x"), 1000)))
-    assert fits_broadcast(table, 400_000) and not fits_broadcast(table, 200_000)
-    with settings(spark, AS_IF_HUGE):
-        small, large = (lookup_join(facts, table, "key", broadcast_bytes=limit) for limit in (400_000, 200_000))
-        assert "BroadcastHashJoin" in plan_of(small) and "Broadcast" not in plan_of(large)
+    with settings(spark, AS_IF_HUGE | {BROADCAST_BYTES: "400000"}):
+        small = lookup_join(facts, table, "key")
+        assert "BroadcastHashJoin" in plan_of(small)
+    with settings(spark, AS_IF_HUGE | {BROADCAST_BYTES: "200000", ROWS_PER_SALT: "375"}):
+        large = lookup_join(facts, table, "key")
+        assert "Broadcast" not in plan_of(large) and "_salt" in plan_of(large)
         assert bag(small) == bag(large)
 
 
@@ -96,6 +100,15 @@ def test_a_filter_on_agent_classes_does_not_repeat_their_work(spark, sample_dir)
     assert plan_of(named_queries()["threats.unknown_agent_backlog"](spark, sample_dir)).count("lower(") == 1
 
 
+@pytest.mark.parametrize("name", ["incidents.attack_chain_steps", "reputation.collapse_blocklist"])
+def test_stages_that_are_run_again_after_a_loss_give_the_same_rows(spark, sample_dir, name):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = named_queries()[name](spark, sample_dir)
+        undisturbed = Counter(map(repr, result.collect()))
+        lose_shuffle_output(spark)
+        assert Counter(map(repr, result.collect())) == undisturbed
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in stored.inputFiles())
