@@ -12,6 +12,7 @@ from gatesift.functions.documents import parse_document, text_at
 from gatesift.functions.evaluation import once
 from gatesift.functions.times import parse_alert_time
 from gatesift.operators.joins import broadcast_if_small
+from gatesift.session import accept_repeated_json_keys
 
 AGENT_CLASSES = {"uaBrowser": "browser", "uaOS": "os", "uaDevice": "device"}
 
@@ -78,6 +79,7 @@ def flag_unknown_agents(classified: DataFrame) -> DataFrame:
 
 def flatten_incidents(alerts: DataFrame) -> DataFrame:
     """Parse each alert's time and lift its nested details into columns. What cannot be read becomes null."""
+    accept_repeated_json_keys(alerts.sparkSession)
     details = F.col("_details")
     return alerts.withColumn("_details", parse_document(F.col("additional_data"))).select(
         parse_alert_time("time").alias("timestamp"),

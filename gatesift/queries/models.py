@@ -19,7 +19,7 @@ def predict_firewall_block(
 
 
 def predict_feed_listing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The chance that the feeds list an address, judged from its requests alone."""
+    """The chance that the feeds list an address, estimated from its requests alone."""
     logs = Curation.of(spark, input_dir)
     return listing.predict_listing(logs.requests, logs.inputs["feed_lines"])
 

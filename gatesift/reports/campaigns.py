@@ -1,4 +1,4 @@
-"""Addresses that belong together, judged by the paths they request. Repeated log rows do not matter here."""
+"""Addresses that belong together, going by the paths they request. Repeated log rows do not matter here."""
 
 from fractions import Fraction
 

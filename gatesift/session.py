@@ -10,13 +10,19 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh generates far more than the default hundred classes, and micro-batches repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Read a JSON object that repeats a key, keeping the last value, instead of treating it as damaged.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Have the session read a JSON object that repeats a key, keeping the last value, instead of rejecting it.
+
+    Spark offers this only per session. It decides which records are read, so every job that parses JSON sets it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def build_session(app_name: str = "gatesift", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()

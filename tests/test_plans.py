@@ -1,4 +1,4 @@
-"""The rebuild, the publishing run and the rescoring of curated tables."""
+"""Rebuilding, publishing and rescoring the curated tables. The damaged files are made up for the tests."""
 
 import json
 from pathlib import Path
