@@ -24,8 +24,7 @@ def _ipv6_pattern() -> str:
 
 
 def _dotted_bits(text: Column) -> Column:
-    octets = (F.split_part(text, F.lit("."), F.lit(place)) for place in range(1, 5))
-    return F.concat(*(F.lpad(F.conv(octet, 10, 2), 8, "0") for octet in octets))
+    return F.array_join(F.transform(F.split(text, r"\."), lambda octet: F.lpad(F.conv(octet, 10, 2), 8, "0")), "")
 
 
 def _grouped_bits(text: Column) -> Column:

@@ -14,7 +14,7 @@ from gatesift.operators.joins import split_join
 from gatesift.workspace import materialize, run_together, scratch_path
 
 # Passes in one plan share the shuffles of the neighbour lists; storing the values now and then keeps plans small.
-_PASSES_PER_PLAN = 5
+_PASSES_PER_PLAN = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
