@@ -3,12 +3,12 @@
 A text is the set of its hashed n-grams: of up to two words, and of up to three word shapes, which carry over to
 words never seen. Each indicator is scaled by the log of how much more often good texts have it than bad ones, and the
 vector is brought to length 1. A linear hinge-loss model is fitted by dual coordinate descent (Hsieh et al., 2008),
-and a logistic curve turns its margin into a score (Platt, 1999).
+and a cross-validated logistic curve turns its margin into a score (Platt, 1999).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ FEATURES = 1 << FEATURE_BITS
 _WORD_GRAMS, _SHAPE_GRAMS = 2, 3
 _MAX_EPOCHS, _TOLERANCE = 30, 0.05
 _NEWTON_STEPS = 30
+_CALIBRATION_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,14 @@ class QualityModel:
     slope: float
     intercept: float
 
+    def logits(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        owners, values, texts = owners_of(bounds), self.ratios[features], len(bounds) - 1
+        lengths = np.sqrt(np.bincount(owners, values * values, texts))
+        margins = np.bincount(owners, values * self.weights[features], texts) / np.where(lengths > 0, lengths, 1)
+        return self.slope * margins + self.intercept
+
     def scores(self, texts: pa.Array) -> np.ndarray:
-        features, bounds = ngram_features(texts)
-        owners, values = owners_of(bounds), self.ratios[features]
-        lengths = np.sqrt(np.bincount(owners, values * values, len(texts)))
-        margins = np.bincount(owners, values * self.weights[features], len(texts)) / np.where(lengths > 0, lengths, 1)
-        return _logistic(self.slope * margins + self.intercept)
+        return _logistic(self.logits(*ngram_features(texts)))
 
 
 def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,16 +100,23 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([seen, good[seen], bad[seen]], ["feature", "good", "bad"])
 
 
-def log_count_ratios(examples: DataFrame, smoothing: float = 1.0) -> np.ndarray:
-    """Per feature, the log ratio of its shares in good and in bad texts, counted over all ``examples``."""
+def feature_counts(examples: DataFrame) -> np.ndarray:
+    """In how many of the bad (row 0) and good (row 1) texts of all ``examples`` each feature occurs."""
     totals = (
         examples.mapInArrow(_class_counts, "feature long, good long, bad long")
         .groupBy("feature")
         .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         .toArrow()
     )
-    seen, ratios = totals["feature"].to_numpy(), np.zeros(FEATURES)
-    good, bad = (totals[name].to_numpy() + smoothing for name in ("good", "bad"))
+    counts = np.zeros((2, FEATURES), np.int64)
+    counts[:, totals["feature"].to_numpy()] = [totals[name].to_numpy() for name in ("bad", "good")]
+    return counts
+
+
+def log_count_ratios(counts: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
+    """Per feature, the log ratio of its shares in good and in bad texts; 0 if it was never seen."""
+    seen, ratios = counts.any(axis=0), np.zeros(FEATURES)
+    bad, good = counts[:, seen] + smoothing
     ratios[seen] = np.log(good / good.sum()) - np.log(bad / bad.sum())
     return ratios
 
@@ -152,6 +162,32 @@ def _fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
+def _train(counts: np.ndarray, texts: list, good: np.ndarray, used: np.ndarray, cost: float) -> QualityModel:
+    """A model that has seen only the ``used`` texts of the sample, also in its ratios. Its logits are its margins."""
+    counts = counts.copy()
+    for row in np.flatnonzero(~used):
+        counts[int(good[row]), texts[row]] -= 1
+    ratios = log_count_ratios(counts)
+    rows = [(text, ratios[text] / (np.linalg.norm(ratios[text]) or 1)) for text in compress(texts, used)]
+    weights, bias = dual_coordinate_descent(rows, np.where(good[used], 1.0, -1.0), cost)
+    return QualityModel(ratios, weights, 1.0, bias)
+
+
+def _train_and_calibrate(counts: np.ndarray, sample: pa.Table, cost: float) -> QualityModel:
+    """The curve is fitted to each text's margin under a model that has not seen it, as will hold for new texts."""
+    features, bounds = flat_list(sample["features"])
+    texts, good = [features[start:stop] for start, stop in pairwise(bounds)], sample["good"].to_numpy()
+    folds = np.where(good, np.cumsum(good), np.cumsum(~good)) % _CALIBRATION_FOLDS
+    margins = np.zeros(len(texts))
+    for fold in range(_CALIBRATION_FOLDS):
+        unseen = folds == fold
+        model = _train(counts, texts, good, ~unseen, cost)
+        margins[unseen] = model.logits(*flat_list(sample["features"].filter(unseen)))
+    model, (slope, intercept) = _train(counts, texts, good, np.ones_like(good), cost), _fit_curve(margins, good)
+    # A handful of labels can give a falling curve, which would turn the ranking upside down.
+    return replace(model, slope=slope, intercept=slope * model.intercept + intercept) if slope > 0 else model
+
+
 def _sample(examples: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
     """``features`` and ``good`` of the distinct examples with the smallest hashes, as many as both limits allow."""
     drawn = examples.withColumns({"draw": F.xxhash64("text", "good"), "bytes": F.octet_length("text")})
@@ -168,7 +204,7 @@ def _sample(examples: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, cost: float = 1.0, max_examples: int = 20_000, max_bytes: int = 24_000_000
+    docs: DataFrame, labels: DataFrame, cost: float = 0.3, max_examples: int = 20_000, max_bytes: int = 24_000_000
 ) -> QualityModel:
     """Learn from the documents (``doc_id``, ``text``) that have a ``quality`` in ``labels``.
 
@@ -177,16 +213,7 @@ def fit(
     over. With no labels every score is 0.5, and with one class every score leans to it.
     """
     examples = with_quality_label(docs.select("doc_id", "text"), labels).select(text_of().alias("text"), "good")
-    ratios, sample = log_count_ratios(examples), _sample(examples, max_examples, max_bytes)
-    features, bounds = flat_list(sample["features"])
-    rows = []
-    for start, stop in pairwise(bounds):
-        values = ratios[features[start:stop]]
-        rows.append((features[start:stop], values / (np.linalg.norm(values) or 1)))
-    good = sample["good"].to_numpy()
-    weights, bias = dual_coordinate_descent(rows, np.where(good, 1.0, -1.0), cost)
-    slope, intercept = _fit_curve(np.array([weights[numbers] @ values + bias for numbers, values in rows]), good)
-    return QualityModel(ratios, weights, slope, slope * bias + intercept)
+    return _train_and_calibrate(feature_counts(examples), _sample(examples, max_examples, max_bytes), cost)
 
 
 def classify(docs: DataFrame, model: QualityModel, cutoff: float = 0.3) -> DataFrame:

@@ -6,7 +6,14 @@ import pyarrow as pa
 import pytest
 
 from gatesift.llm import queries
-from gatesift.llm.quality_classifier import classify, dual_coordinate_descent, fit, log_count_ratios, ngram_features
+from gatesift.llm.quality_classifier import (
+    classify,
+    dual_coordinate_descent,
+    feature_counts,
+    fit,
+    log_count_ratios,
+    ngram_features,
+)
 from tests.llm.corpus import LABEL, by_id, frame, plan_of, prose, stored_rows, with_clashing_columns
 
 
@@ -30,7 +37,7 @@ def test_features_are_distinct_and_do_not_depend_on_neighbouring_texts():
 
 def test_ratios_count_each_text_once_per_feature(spark):
     rows = [("fine fine fine", True), ("fine", True), ("poor", False)]
-    ratios = log_count_ratios(spark.createDataFrame(rows, "text string, good boolean"))
+    ratios = log_count_ratios(feature_counts(spark.createDataFrame(rows, "text string, good boolean")))
     (fine,), (poor,) = {*features_of("fine")} - {*features_of("poor")}, {*features_of("poor")} - {*features_of("fine")}
     assert ratios[fine] - ratios[poor] == pytest.approx(np.log((3 / 1) / (1 / 2)))
 
@@ -69,6 +76,14 @@ def test_the_model_depends_on_neither_ids_nor_order(spark, examples):
     assert np.array_equal(first.weights, second.weights)
 
 
+def test_labels_that_say_nothing_about_the_text_give_scores_near_their_share(spark):
+    rng = random.Random(2)
+    docs = frame(spark, [(number, prose(rng, 60)) for number in range(900)])
+    model = fit(docs, frame(spark, [(number, int(number % 10 < 7)) for number in range(600)], LABEL))
+    scores = [row["score"] for number, row in by_id(classify(docs, model)).items() if number >= 600]
+    assert 0.55 < min(scores) and max(scores) < 0.85
+
+
 def test_without_labels_every_score_is_a_half(spark):
     model = fit(frame(spark, []), frame(spark, [], LABEL))
     assert classify(frame(spark, [(1, "some text")]), model).select("score", "predicted").collect() == [(0.5, 1)]
