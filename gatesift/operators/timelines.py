@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatesift.functions.times import DAY, HOUR, MICROS_PER_SECOND, add_seconds, period_index
+from gatesift.functions.times import DAY, add_seconds, period_index
 from gatesift.operators.joins import split_join
 from gatesift.operators.scans import SLICE, with_preceding_max
 
@@ -36,20 +36,23 @@ def sessionize(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap_
 def forward_counts(df: DataFrame, key: str, time: str, seconds: int) -> DataFrame:
     """For each distinct key and time: its ``rows``, and the key's ``rows_ahead`` in ``[time, time + seconds)``.
 
-    Instants near the start of a cell are lent to the cell before, so every window lies within one cell.
+    With cells as long as the window, a window is the rest of its own cell plus the head of the next. Every instant is
+    therefore echoed one window earlier, and one running sum per cell adds the echoes and drops the instants passed.
     """
-    cell_seconds = max(HOUR, seconds)
-    own_cell = period_index(time, cell_seconds)
-    cells = F.array_distinct(F.array(own_cell, period_index(add_seconds(time, -seconds), cell_seconds)))
-    ahead = Window.partitionBy(key, "_cell").orderBy(F.unix_micros(time))
+    echo, cell = F.col("_is_echo"), Window.partitionBy(key, "_cell")
+    so_far = cell.orderBy("_time", echo).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_cell = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = F.when(echo, 0).otherwise(F.col("rows"))
     return (
         df.where(F.col(time).isNotNull())
         .groupBy(key, time)
         .agg(F.count("*").alias("rows"))
-        .withColumn("_cell", F.explode(cells))
-        .withColumn("rows_ahead", F.sum("rows").over(ahead.rangeBetween(0, seconds * MICROS_PER_SECOND - 1)))
-        .where(F.col("_cell") == own_cell)
-        .drop("_cell")
+        .withColumn("_is_echo", F.explode(F.lit([False, True])))
+        .withColumn("_time", F.when(echo, add_seconds(time, -seconds)).otherwise(F.col(time)))
+        .withColumns({"_cell": period_index("_time", seconds), "_step": F.when(echo, F.col("rows")).otherwise(-own)})
+        .withColumn("rows_ahead", F.sum(own).over(whole_cell) + F.sum("_step").over(so_far) + own)
+        .where(~echo)
+        .select(key, time, "rows", "rows_ahead")
     )
 
 
