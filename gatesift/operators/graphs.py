@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatesift.operators.joins import split_join
+from gatesift.operators.joins import broadcast_if_small, fits_broadcast, split_join
 from gatesift.workspace import materialize, run_together, scratch_path
 
 # Passes in one plan share the shuffles of the neighbour lists; storing the values now and then keeps plans small.
@@ -59,7 +59,8 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Breadth-first search from the members in ``seeds``, to any depth: ``member``, ``hops`` and ``seed``.
 
     Of several seeds at the same distance the smallest wins. Links are symmetric, so a member reached again can
-    only be in one of the last two levels, and older levels are never read back during the search.
+    only be in one of the last two levels, and older levels are never read back during the search. A small level
+    is broadcast, so the edges stay where they are; a large one shuffles them, and its hubs are then dropped for good.
     """
     spark = edges.sparkSession
     levels = scratch_path(spark, "levels")
@@ -70,14 +71,18 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         frontier = spark.read.schema(schema).parquet(f"{levels}/hops={hops}")
         if frontier.isEmpty():
             break
-        hubs = edges.join(frontier, "member").groupBy("hub").agg(F.min("seed").alias("seed"))
+        hubs = edges.join(broadcast_if_small(frontier), "member").groupBy("hub").agg(F.min("seed").alias("seed"))
+        hubs = materialize(hubs, "hubs")
+        are_few = fits_broadcast(hubs)
         reached = (
-            split_join(edges, hubs, ["hub"])
+            split_join(edges, F.broadcast(hubs) if are_few else hubs, ["hub"])
             .groupBy("member")
             .agg(F.min("seed").alias("seed"))
             .join(frontier.unionByName(previous), "member", "left_anti")
         )
         previous = frontier
+        if not are_few:
+            edges = materialize(split_join(edges, hubs, ["hub"], "left_anti"), "edges")
     return spark.read.parquet(levels).select("member", F.col("hops").cast("int"), "seed")
 
 

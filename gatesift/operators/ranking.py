@@ -11,6 +11,9 @@ from gatesift.workspace import materialize
 # More hands make each one smaller, but send more finalists to the task that ranks the group.
 _MAX_HANDS = 1024
 
+# In a table that sums up another, the number of rows that each row stands for.
+WEIGHT = "_weight"
+
 
 def ascending(*columns: str) -> list[Column]:
     """The order used for ties throughout: by code point, nulls last."""
@@ -21,7 +24,8 @@ def value_counts(df: DataFrame, column: str, name: str, drop_empty: bool = False
     """The ``total`` number of rows for each non-null value of ``column``, which is returned as ``name``."""
     value = F.col(column)
     present = value != "" if drop_empty else value.isNotNull()
-    return df.where(present).groupBy(value.alias(name)).agg(F.count("*").alias("total"))
+    total = F.sum(WEIGHT) if WEIGHT in df.columns else F.count("*")
+    return df.where(present).groupBy(value.alias(name)).agg(total.alias("total"))
 
 
 def breakdown(df: DataFrame, column: str, name: str, drop_empty: bool = False) -> DataFrame:
@@ -42,6 +46,15 @@ def top_rows(df: DataFrame, order: Sequence[Column], ties: Sequence[str], k: int
     return df.orderBy(*order, *ascending(*ties)).limit(k)
 
 
+def any_distinct(df: DataFrame, k: int, looks_per_row: int = 100) -> DataFrame:
+    """Any ``k`` distinct rows. All of ``df`` is read only if its first rows are nearly all repeats."""
+    head = df.limit(k * looks_per_row).toArrow()
+    found = head.group_by(head.column_names, use_threads=False).aggregate([])
+    if len(found) < k and len(head) == k * looks_per_row:
+        return df.distinct().limit(k)
+    return df.sparkSession.createDataFrame(found[:k], df.schema)
+
+
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each group.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatesift.operators.enrich import has_unknown_class, with_agent_classes
-from gatesift.operators.ranking import ascending, top_rows
+from gatesift.operators.ranking import any_distinct
 from gatesift.plans.curation import Curation
 from gatesift.reports import threats
 from gatesift.sources.tables import InputTables
@@ -38,10 +38,9 @@ def network_risk_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def unknown_agent_sample(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
-    """Ten requests whose agent has an unknown browser, operating system or device, drawn from the rarest of them."""
-    logs = Curation.of(spark, input_dir)
-    rarest = top_rows(logs.agents.where(has_unknown_class()), ascending("count"), ["userAgent"], k)
-    return threats.unknown_agent_sample(with_agent_classes(logs.requests_for(rarest.select("userAgent"))), k)
+    """Any ten requests whose agent has an unknown browser, operating system or device."""
+    requests = with_agent_classes(Curation.of(spark, input_dir).delivered_requests.drop("log_file"))
+    return threats.unknown_agent_sample(any_distinct(requests.where(has_unknown_class()), k), k)
 
 
 def unknown_agent_backlog(spark: SparkSession, input_dir: str) -> DataFrame:

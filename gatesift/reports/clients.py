@@ -15,7 +15,7 @@ SESSION_GAP = 30 * MINUTE
 def activity_profile(requests: DataFrame) -> DataFrame:
     """Volume, variety, networks, response codes and period of activity of every address.
 
-    An address has few zones, codes and networks but can have any number of paths, so those are counted apart.
+    An address has few codes and networks but can have any number of paths, so those are counted apart.
     """
     first, last = F.min("first"), F.max("last")
     paths = requests.groupBy("clientIP").agg(F.count_distinct("clientRequestPath").alias("paths"))
@@ -25,7 +25,7 @@ def activity_profile(requests: DataFrame) -> DataFrame:
         .groupBy("clientIP")
         .agg(
             F.sum("requests").alias("requests"),
-            F.size(F.collect_set("zone")).cast("long").alias("zones"),
+            F.count_distinct("zone").alias("zones"),
             response_codes().alias("response_codes"),
             network_names().alias("as_names"),
             first.alias("first_seen"),
