@@ -11,17 +11,14 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from gatesift.queries.statements import with_steps
-from gatesift.schemas import INPUT_TABLES
 
 
 def duckdb_over(input_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table in the folder."""
+    """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = Path(input_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+    for path in Path(input_dir).glob("*.parquet"):
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
