@@ -6,13 +6,12 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesift import filesystem
-from gatesift.maintenance import backfill, inspection, merge, purge, recent, rescore, scrub
+from gatesift.maintenance import backfill, compaction, inspection, merge, purge, recent, repair, rescore, scrub
 from gatesift.maintenance.hourly_store import by_delivery, hourly_store
 from gatesift.operators.cleaning import Exclusions
 from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources
@@ -23,13 +22,13 @@ from gatesift.queries.catalog import named_queries
 from gatesift.reports.feeds import validate_feeds
 from gatesift.reports.incidents import Decoy
 from gatesift.session import build_session
-from gatesift.sources.files import read_all_files, stream_files
+from gatesift.sources.files import list_files, pieces_of
 from gatesift.sources.lookups import feed_files, find_feeds, read_feeds
 from gatesift.sources.raw_store import RawStore
 from gatesift.sources.records import LOGS
 from gatesift.sources.responses import flatten_responses
 from gatesift.sources.tables import InputTables
-from gatesift.streaming import alerts, ingest, monitors
+from gatesift.streaming import alerts, ingest, monitors, raw_files
 from gatesift.streaming.job import stream_table
 
 SHOWN_ROWS = 40
@@ -47,7 +46,12 @@ OPTION_HELP = {
     "token": "the decoy token that the incident reports look at",
     "bait_path": "the path at which that decoy was left",
     "now": "ISO 8601 time with an offset to count back from, if not the present",
-    "since": "first UTC day to curate again, as yyyy-mm-dd",
+    "since": "a UTC day, as yyyy-mm-dd, from which to curate all days again even if they look unchanged",
+    "raw_storage": 'JSON with S3A settings for the bucket of the raw files, such as {"endpoint": "..."}',
+    "feeds_storage": "the same for the bucket of the feeds",
+    "keep_extra": "carry undeclared columns of the logs into the tables",
+    "settle": "also write the new scores into the stored rows, for tools that read the files directly",
+    "small_mb": "size in MB below which a file is merged",
     "layout": "hourly for firewall events by hour, requests for requests by date and zone",
     "days": "number of days to repair",
     "dry_run": "report what would change and change nothing",
@@ -79,17 +83,36 @@ def _choose(options: dict, name: str):
     return options[name]
 
 
-def run_rebuild(spark: SparkSession, inputs: str, tables: str, sources: ThreatSources) -> DataFrame:
-    """Rebuild the curated tables from Parquet inputs."""
-    return tally(rebuild.rebuild(spark, inputs, tables, sources))
+def _slots(now: str, days: int) -> backfill.Slots:
+    return backfill.Slots(datetime.fromisoformat(now) if now else datetime.now(UTC), days)
 
 
-def run_ingest(
-    spark: SparkSession, raw: str, feeds: str, countries: str, exclude: str, tables: str, sources: ThreatSources
+def _raw_store(
+    spark: SparkSession,
+    sources: ThreatSources,
+    raw: str,
+    feeds: str,
+    countries: str,
+    exclude: str,
+    raw_storage: str = "{}",
+    feeds_storage: str = "{}",
+) -> RawStore:
+    """A command that takes a ``raw_store`` has these options in its place."""
+    filesystem.configure_storage(spark, raw, json.loads(raw_storage))
+    filesystem.configure_storage(spark, feeds, json.loads(feeds_storage))
+    return RawStore(spark, raw, feed_files(feeds, sources.feeds), countries, _setting(spark, exclude))
+
+
+def run_rebuild(
+    spark: SparkSession, inputs: str, tables: str, sources: ThreatSources, keep_extra: bool = False
 ) -> DataFrame:
+    """Rebuild the curated tables from Parquet inputs."""
+    return tally(rebuild.rebuild(spark, inputs, tables, sources, keep_extra))
+
+
+def run_ingest(spark: SparkSession, raw_store: RawStore, tables: str, sources: ThreatSources) -> DataFrame:
     """Rebuild the curated tables from raw JSON files, text feeds and a country list."""
-    store = RawStore(spark, raw, feed_files(feeds, sources.feeds), countries, _setting(spark, exclude))
-    return tally(rebuild.rebuild_from_files(store, tables, sources))
+    return tally(rebuild.rebuild_from_files(raw_store, tables, sources))
 
 
 def run_publish(spark: SparkSession, tables: str, output: str, token: str, bait_path: str) -> DataFrame:
@@ -105,15 +128,27 @@ def run_refresh(
     return publish.refresh(spark, inputs, output, Decoy(token, bait_path), sources)
 
 
-def run_recent(spark: SparkSession, inputs: str, tables: str, since: str, sources: ThreatSources) -> DataFrame:
-    """Curate only the recent days again, and bring all scores up to date."""
-    warehouse, first_day = Warehouse(spark, tables), date.fromisoformat(since)
-    return tally(recent.refresh_recent_days(InputTables(spark, inputs), warehouse, first_day, sources))
+def run_update(
+    spark: SparkSession, raw_store: RawStore, state: str, token: str, bait_path: str, sources: ThreatSources
+) -> DataFrame:
+    """Read only the raw files that have changed, keep all history scored, and publish all reports."""
+    return raw_files.refresh_from_files(raw_store, state, Decoy(token, bait_path), sources)
+
+
+def run_recent(
+    spark: SparkSession, inputs: str, tables: str, sources: ThreatSources, since: str = "", keep_extra: bool = False
+) -> DataFrame:
+    """Curate again only the days of the Parquet inputs that have changed, and bring all scores up to date."""
+    warehouse, first_day = Warehouse(spark, tables), date.fromisoformat(since) if since else None
+    return tally(recent.refresh_recent_days(InputTables(spark, inputs, keep_extra), warehouse, first_day, sources))
 
 
-def run_rescore(spark: SparkSession, tables: str, feeds: str, sources: ThreatSources) -> DataFrame:
+def run_rescore(
+    spark: SparkSession, tables: str, feeds: str, sources: ThreatSources, settle: bool = False
+) -> DataFrame:
     """Apply a new feed download to the curated tables."""
-    return rescore.rescore(Warehouse(spark, tables), read_feeds(spark, feed_files(feeds, sources.feeds)), sources)
+    download = read_feeds(spark, feed_files(feeds, sources.feeds))
+    return rescore.rescore(Warehouse(spark, tables), download, sources, settle)
 
 
 def run_backfill(
@@ -127,9 +162,29 @@ def run_backfill(
 ) -> DataFrame:
     """Replace recent hours of the hourly firewall store from saved API responses."""
     logs = Curation.of(spark, inputs)
-    slots = backfill.Slots(datetime.fromisoformat(now) if now else datetime.now(UTC), days)
     fetched = (logs.inputs["api_responses"], logs.inputs["site_zones"], logs.excluded)
-    return backfill.backfill(hourly_store(spark, store), *fetched, slots, dry_run, skip_failed_slots)
+    return backfill.backfill(hourly_store(spark, store), *fetched, _slots(now, days), dry_run, skip_failed_slots)
+
+
+def run_repair(
+    spark: SparkSession,
+    raw_store: RawStore,
+    inputs: str,
+    state: str,
+    sources: ThreatSources,
+    now: str = "",
+    days: int = 14,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Backfill and scrub the hourly JSON arrays of a raw store, then refresh the tables that update keeps."""
+    fetched = (InputTables(spark, inputs)[name] for name in ("api_responses", "site_zones"))
+    return repair.repair(raw_store, state, *fetched, _slots(now, days), dry_run, sources)
+
+
+def run_compact(spark: SparkSession, store: str, small_mb: int = 64) -> DataFrame:
+    """Merge the small files of a Parquet store of requests that has one folder per event_date."""
+    table = compaction.loaded_requests(spark, filesystem.require(spark, store, "store"))
+    return compaction.compact(table, small_mb * 1024 * 1024)
 
 
 def run_merge(spark: SparkSession, inputs: str, store: str) -> DataFrame:
@@ -163,8 +218,7 @@ def run_purge(spark: SparkSession, layout: str, store: str, exclude: str, dry_ru
 
 def run_check_files(spark: SparkSession, raw: str, output: str) -> DataFrame:
     """Report what each raw file loses when read, and copy the damaged ones to a quarantine table."""
-    files = reduce(DataFrame.unionByName, (read_all_files(spark, raw, log) for log in LOGS))
-    return inspection.quarantine(files, f"{output}/quarantine")
+    return inspection.quarantine(pieces_of(list_files(spark, raw, *LOGS), raw), f"{output}/quarantine")
 
 
 def run_check_feeds(spark: SparkSession, feeds: str, output: str) -> DataFrame:
@@ -184,7 +238,7 @@ def run_stream(
 
     jobs = {
         "requests": lambda: ingest.RequestIngest(spark, state, logs).drain(landed("http_requests")),
-        "firewall-files": lambda: ingest.FirewallFileIngest(*basics).drain(stream_files(spark, landing, "firewall")),
+        "firewall-files": lambda: raw_files.FirewallFileIngest(*basics, landing).catch_up(),
         "hourly-traffic": lambda: monitors.HourlyTraffic(*basics).drain(landed("http_requests")),
         "block-bursts": lambda: monitors.BlockBursts(*basics).drain(landed("firewall_events")),
         "feed-hits": lambda: monitors.FeedHits(*basics, logs.inputs["feed_lines"], sources).drain(
@@ -217,10 +271,13 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest": run_ingest,
     "publish": run_publish,
     "refresh": run_refresh,
+    "update": run_update,
     "recent": run_recent,
     "rescore": run_rescore,
     "store": run_store,
     "backfill": run_backfill,
+    "repair": run_repair,
+    "compact": run_compact,
     "merge": run_merge,
     "scrub": run_scrub,
     "purge": run_purge,
@@ -232,12 +289,22 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _options(run: Callable) -> dict[str, inspect.Parameter]:
+    options = dict(list(inspect.signature(run).parameters.items())[1:])
+    return _options(_raw_store) | options if options.pop("raw_store", None) else options
+
+
+def _call(run: Callable, spark: SparkSession, options: dict):
+    names = list(inspect.signature(run).parameters)[1:]
+    return run(spark, *(_call(_raw_store, spark, options) if name == "raw_store" else options[name] for name in names))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gatesift", description="Web-security log analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, run in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in list(inspect.signature(run).parameters.values())[1:]:
+        for option in _options(run).values():
             flag, text = f"--{option.name.replace('_', '-')}", OPTION_HELP[option.name]
             if option.annotation is bool:
                 command.add_argument(flag, action="store_true", help=text)
@@ -257,7 +324,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gatesift").setLevel(logging.INFO)
     try:
-        result = run(spark or build_session(), **options)
+        result = _call(run, spark or build_session(), options)
     except filesystem.MissingInputError as error:
         raise SystemExit(str(error)) from error
     if save:

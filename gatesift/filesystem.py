@@ -1,8 +1,10 @@
 """The few folder operations Spark's readers and writers lack, on any file system Spark can reach."""
 
+import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,25 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _bucket_prefix(location: str) -> str:
+    return f"fs.s3a.bucket.{urlsplit(location).netloc}."
+
+
+def configure_storage(spark: SparkSession, location: str, settings: Mapping[str, str]) -> None:
+    """Give the bucket of an ``s3a://`` location settings of its own, such as ``endpoint``, before its first use."""
+    for name, value in settings.items():
+        spark._jsc.hadoopConfiguration().set(_bucket_prefix(location) + name, value)
+
+
+def storage_settings(spark: SparkSession, location: str, names: Iterable[str]) -> dict[str, str]:
+    """Those of the named S3 settings that the session has for a location: the bucket's own, else the general ones."""
+    if not location.startswith("s3"):
+        return {}
+    hadoop = spark._jsc.hadoopConfiguration()
+    found = {name: hadoop.get(_bucket_prefix(location) + name) or hadoop.get(f"fs.s3a.{name}") for name in names}
+    return {name: value for name, value in found.items() if value}
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
@@ -52,6 +73,33 @@ def touch(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name that is not taken, making the folders for it."""
+    system, path = _resolve(spark, target)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_note(spark: SparkSession, folder: str) -> dict:
+    """The small JSON object that ``write_note`` last stored in ``folder``; empty if there is none."""
+    versions = [name for name in child_names(spark, folder) if name.endswith(".json")]
+    if not versions:
+        return {}
+    system, path = _resolve(spark, f"{folder}/{max(versions)}")
+    with closing(system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_note(spark: SparkSession, folder: str, note: dict) -> None:
+    """Store a new version of a note. It appears whole or not at all."""
+    version, draft = len(list(child_names(spark, folder))), f"{folder}/{uuid.uuid4().hex}.draft"
+    system, path = _resolve(spark, draft)
+    with closing(system.create(path)) as stream:
+        stream.write(json.dumps(note).encode())
+    move(spark, draft, f"{folder}/{version:010d}.json")
+
+
 def _new_folder(spark: SparkSession, parent: str, label: str):
     system, path = _resolve(spark, f"{parent}/{label}.{uuid.uuid4().hex}")
     system.mkdirs(path)

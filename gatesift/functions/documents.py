@@ -8,6 +8,8 @@ from gatesift.functions.evaluation import let
 from gatesift.functions.times import parse_instant
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Numbers may be of any length. Nesting needs a limit, since variants are built by recursion.
+_LIMITS = {"maxNumLen": str(2**31 - 1), "maxNestingDepth": "2000"}
 _DIGITS = r"^-?\d+\z"
 
 
@@ -19,7 +21,7 @@ def _parse_whole(text: Column, kind: str) -> Column:
     parser only finds it in that place if nothing else follows the value.
     """
     seal = F.concat(F.lit("["), F.xxhash64(text), F.lit("]"))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), f"array<{kind}>", _STRICT)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), f"array<{kind}>", _STRICT | _LIMITS)
     return let(parsed, lambda pair: F.when(F.get(pair, 1).cast("string") == seal, F.get(pair, 0)))
 
 

@@ -10,6 +10,7 @@ MICROS_PER_SECOND = 1_000_000
 
 _ALERT_TIME = r"^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) \(UTC\)\z"
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_BASIC_ISO_INSTANT = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(\.\d+)?(Z|[+-]\d\d(\d\d)?))\z"
 _HOURLY_FILE = r"(\d{4}-\d\d-\d\d/\d\d)\.json\z"
 
 
@@ -44,7 +45,9 @@ def parse_alert_time(text: Column | str) -> Column:
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text that ends in ``Z`` or an offset. A time without either is ambiguous and gives null."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))
+    extended = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    basic = F.regexp_replace(text, _BASIC_ISO_INSTANT, "$1-$2-$3T$4:$5:$6").try_cast("timestamp")
+    return F.when(text.rlike(_ISO_INSTANT), extended).when(text.rlike(_BASIC_ISO_INSTANT), basic)
 
 
 def hourly_file_name(log: str, hour: Column | str) -> Column:

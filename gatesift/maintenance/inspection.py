@@ -31,6 +31,7 @@ def quarantine(files: DataFrame, quarantine_path: str) -> DataFrame:
     """Report each log file's ``status``, ``records`` and ``bad_records``, and copy the damaged files aside.
 
     The table at ``quarantine_path`` is replaced by the key, status and full body of every file that is not ``ok``.
+    Of a file that comes in the pieces of ``read_pieces``, the damaged pieces are copied.
     """
     damaged = F.col("status") != "ok"
     checked = parse_files(log_files(files, *LOGS)).select(
@@ -42,7 +43,9 @@ def quarantine(files: DataFrame, quarantine_path: str) -> DataFrame:
     )
     checked = materialize(checked, "checked")
     checked.where(damaged).select("object_key", "status", "body").write.mode("overwrite").parquet(quarantine_path)
-    return checked.select("object_key", "status", "records", "bad_records")
+    status = F.when(~F.bool_or(damaged), "ok").when(F.sum("records") > 0, "partial").otherwise("broken")
+    counts = (F.sum(name).alias(name) for name in ("records", "bad_records"))
+    return checked.groupBy("object_key").agg(status.alias("status"), *counts)
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

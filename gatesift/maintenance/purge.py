@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gatesift.functions.text import folder_name
 from gatesift.functions.times import utc_date
 from gatesift.operators.cleaning import Exclusions
-from gatesift.operators.joins import split_join
+from gatesift.operators.joins import broadcast_if_small, split_join
 from gatesift.schemas import REQUEST_STORE
-from gatesift.sources.stores import JsonTable, distinct_values
+from gatesift.sources.stores import JsonTable, among, distinct_values
 from gatesift.workspace import materialize
 
 
@@ -44,14 +44,12 @@ def purge(store: JsonTable, excluded: Exclusions, dry_run: bool = False, labels:
     folders = materialize(lines.groupBy(*folder, *labels).agg(*counts), "folders")
     removed, rows_after = F.col("removed"), F.col("rows_before") - F.col("removed")
 
-    # A condition on the folder columns alone lets Spark skip the files of all other folders.
-    folder_id = F.to_json(F.struct(*folder))
-    affected = [] if dry_run else distinct_values(folders.where(removed > 0).select(folder_id.alias("id")), "id")
-    if affected:
-        is_affected = folder_id.isin(affected)
-        survivors = lines.where(is_affected & ~F.col("is_excluded")).select("value", *folder)
-        store.rewrite_lines(survivors, vacate=folders.where(rows_after == 0))
-        folders = split_join(folders, store.read_lines().where(is_affected).groupBy(*folder).count(), folder, "left")
+    affected = folders.where(removed > 0).select(*folder)
+    if not dry_run and (dates := distinct_values(affected, folder[0])):
+        affected, on_those_dates = broadcast_if_small(affected), among(folder[0], dates)
+        survivors = split_join(lines.where(on_those_dates & ~F.col("is_excluded")), affected, folder, "left_semi")
+        store.rewrite_lines(survivors.select("value", *folder), vacate=folders.where(rows_after == 0))
+        folders = split_join(folders, store.read_lines().where(on_those_dates).groupBy(*folder).count(), folder, "left")
         rows_after = F.when(removed == 0, rows_after).otherwise(F.coalesce("count", F.lit(0)))
 
     status = F.when(removed == 0, "clean").when(rows_after == 0, "emptied").otherwise("rewritten")

@@ -1,44 +1,57 @@
-"""Refreshing the curated tables at the cost of a few days instead of all history."""
+"""Refreshing the curated tables from Parquet inputs at the cost of the days that changed instead of all history."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources, ip_universe, score_addresses
-from gatesift.plans.curation import TRAFFIC_INPUTS, Curation
-from gatesift.plans.rebuild import open_inputs
-from gatesift.plans.warehouse import LOG_TABLES, Warehouse
+from gatesift.functions.times import utc_date
+from gatesift.operators.cleaning import EXTRA_JSON, DailyVolume
+from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources
+from gatesift.plans.curation import Curation, curate_by_day
+from gatesift.plans.rebuild import day_checksums, open_inputs, write_log
+from gatesift.plans.warehouse import LOG_TABLES, Days, Warehouse
+from gatesift.sources.stores import among
 from gatesift.sources.tables import Inputs
-from gatesift.workspace import materialize
 
 
 def refresh_recent_days(
-    inputs: Inputs, warehouse: Warehouse, since: date, sources: ThreatSources = DEFAULT_SOURCES
+    inputs: Inputs, warehouse: Warehouse, since: date | None = None, sources: ThreatSources = DEFAULT_SOURCES
 ) -> dict[str, DataFrame]:
-    """Curate the logs again from the UTC day ``since`` on, bring all scores up to date, and open the tables.
+    """Curate again the days whose rows have changed, bring all scores up to date, and open the tables.
 
-    Repeats of a row share its time, so each day can be de-duplicated alone. Earlier days are rewritten only where
-    a score has changed. The tables equal those of a full rebuild as long as the earlier days got no new rows and
-    the exclusions are the same, so choose ``since`` to cover the latest deliveries.
+    Repeats of a row share its time, so each day can be de-duplicated alone. A checksum of each day's times and
+    addresses shows which have gained or lost rows, however late those came; of the other days only these two columns
+    are read. Rows that were edited in other fields go unnoticed: name with ``since`` a UTC day from which to redo all.
     """
-    opened = open_inputs(inputs)
-    is_recent = F.col("datetime").isNull() | (F.col("datetime") >= F.lit(datetime.combine(since, time(), UTC)))
-    logs = Curation(opened | {name: opened[name].where(is_recent) for name in TRAFFIC_INPUTS.values()}, sources)
-
+    logs = Curation(open_inputs(inputs), sources)
     warehouse.recover()
-    addresses = ip_universe(
-        logs.excluded,
-        was_known=warehouse.read("reputation").select("clientIP"),
-        is_recent=logs.addresses().select("clientIP"),
-        is_incident=logs.attackers,
-    )
-    reputation = materialize(score_addresses(addresses, opened["feed_lines"], sources), "reputation")
-    logs.use_reputation(reputation)
-
+    warehouse.revise_scores(logs.reputation())
     for name in LOG_TABLES:
-        warehouse.replace_days(name, getattr(logs, name))
-        warehouse.update_scores(name, reputation)
+        _refresh_log(warehouse, logs, name, since or date.max)
     warehouse.write("incidents", logs.incidents)
-    warehouse.table("reputation").rewrite(reputation)
     return warehouse.open_tables()
+
+
+def _refresh_log(warehouse: Warehouse, logs: Curation, name: str, since: date) -> None:
+    volume = DailyVolume(logs.delivered(name))
+    before, now = warehouse.note(name).get("days"), day_checksums(volume)
+    if not before:
+        write_log(warehouse, logs, name, volume)
+        return
+    changed = [day for day in before | now if before.get(day) != now.get(day) or day >= str(since)]
+    if days := [date.fromisoformat(day) if day else None for day in changed]:
+        delivered, fields = _of_days(logs.delivered(name), days), warehouse.new_fields(name)
+        if EXTRA_JSON in delivered.columns:
+            fields = fields.grown(name, delivered)
+        warehouse.annotate(name, fields=fields.to_note(), days=before | dict.fromkeys(changed, "being replaced"))
+        rows = curate_by_day(name, delivered, logs.countries, logs.reputation(), volume)
+        warehouse.replace_days(name, fields.add_columns(rows), days)
+        warehouse.annotate(name, days=now)
+
+
+def _of_days(log: DataFrame, days: Days) -> DataFrame:
+    """The rows of those days. The plain bound on their time lets the scan skip earlier files."""
+    time, first = F.col("datetime"), min(filter(None, days), default=date.max)
+    recent = time.isNull() | (time >= F.lit(f"{first}T00:00:00Z").cast("timestamp"))
+    return log.where(recent & among(utc_date(time), days))

@@ -3,40 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatesift import filesystem
-from gatesift.operators.reputation import DEFAULT_SOURCES, SCORE_COLUMNS, ThreatSources, listed_by, score_addresses
-from gatesift.plans.warehouse import CURATED_TABLES, Warehouse
-from gatesift.workspace import materialize
+from gatesift.operators.joins import narrow_to
+from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources, listed_by, score_addresses
+from gatesift.plans.warehouse import Warehouse
 
 
-def rescore(warehouse: Warehouse, feed_lines: DataFrame, sources: ThreatSources = DEFAULT_SOURCES) -> DataFrame:
-    """Bring all stored scores in line with ``feed_lines``, and list the addresses whose sources changed.
+def rescore(
+    warehouse: Warehouse, feed_lines: DataFrame, sources: ThreatSources = DEFAULT_SOURCES, settle: bool = False
+) -> DataFrame:
+    """Bring all scores in line with ``feed_lines``, and list the addresses whose sources changed with their requests.
 
-    The stored reputation supplies the addresses, so no raw log is read. It is updated last: a run that stops
-    earlier finds the same changes again and finishes the tables that are still behind.
+    Only the reputation is read and written; the tables show the new scores from then on (see ``Warehouse``). With
+    ``settle`` they are also written into the stored rows, at the cost of the days that hold a changed address.
     """
     warehouse.recover()
-    old = warehouse.read("reputation")
-    known = old.select("clientIP", listed_by(sources.first_party).alias("is_incident"))
-    new = materialize(score_addresses(known, feed_lines, sources), "reputation")
-    changes = materialize(_changes(old, new, warehouse.read("http")), "changes")
-
-    for name in CURATED_TABLES:
-        if filesystem.exists(warehouse.spark, warehouse.table(name).path):
-            warehouse.update_scores(name, new)
-    if not changes.isEmpty():
-        changed = changes.select("clientIP", "new_score", "new_feeds").toDF("clientIP", *SCORE_COLUMNS)
-        warehouse.table("reputation").upsert(changed, ["clientIP"])
-    return changes
-
-
-def _changes(old: DataFrame, new: DataFrame, http: DataFrame) -> DataFrame:
-    volumes = http.groupBy("clientIP").agg(F.count("*").alias("requests"))
-    return (
-        old.toDF("clientIP", "old_score", "old_feeds")
-        .join(new.toDF("clientIP", "new_score", "new_feeds"), "clientIP")
-        .where(~F.col("old_feeds").eqNullSafe(F.col("new_feeds")))
-        .join(volumes, "clientIP", "left")
-        .fillna({"requests": 0})
-        .select("clientIP", "old_score", "new_score", "old_feeds", "new_feeds", "requests")
-    )
+    known = warehouse.read("reputation").select("clientIP", listed_by(sources.first_party).alias("is_incident"))
+    changes = warehouse.revise_scores(score_addresses(known, feed_lines, sources))
+    if settle:
+        warehouse.settle_scores()
+    requests = narrow_to(warehouse.table("http").read().select("clientIP"), changes.select("clientIP"))
+    volumes = requests.groupBy("clientIP").agg(F.count("*").alias("requests"))
+    return changes.join(volumes, "clientIP", "left").fillna({"requests": 0})

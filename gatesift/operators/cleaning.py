@@ -1,15 +1,23 @@
 """Removing the operator's own addresses and repeated deliveries."""
 
+import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatesift.operators.joins import broadcast_if_small
+from gatesift.functions.times import utc_date
+from gatesift.operators.joins import broadcast_if_small, shuffle_partitions
 from gatesift.schemas import EVENT_FIELDS, REQUEST_FIELDS
 
 EXTRA_JSON = "extra_json"
 
+_FILE_ORDER = ("modified_at", "object_key")
+# Several buckets to a task even out their sizes, but a bucket is a file and should not be tiny.
+_BUCKETS_PER_TASK = 4
+_MIN_BUCKET_ROWS = 100_000
+
 
 class Exclusions:
     """The operator's own addresses: each entry of the comma-separated ``ip_list`` settings, trimmed of spaces.
@@ -54,16 +62,65 @@ def per_record(log: DataFrame, fields: Sequence[str], **aggregates: Column) -> D
     return grouped.select("_record.*", *aggregates)
 
 
-def deduplicate(log: DataFrame, fields: Sequence[str]) -> DataFrame:
+def deduplicate(log: DataFrame, fields: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Drop repeated deliveries: rows that are equal in ``fields``, where nulls equal each other.
 
-    Undeclared fields, if the log carries them in ``extra_json``, do not tell rows apart; one copy's are kept.
+    Undeclared fields, if the log carries them in ``extra_json``, do not tell rows apart; those of the copy in the
+    first file are kept. A log that is partitioned by the columns ``within`` keeps them and is not shuffled again.
     """
+    record = F.struct(*fields).alias("_record")
     if EXTRA_JSON not in log.columns:
-        return per_record(log, fields)
+        return log.select(*within, record).distinct().select("_record.*", *within)
+    first = F.min(F.struct(*(name for name in _FILE_ORDER if name in log.columns), EXTRA_JSON))
     # Spark has to sort in order to aggregate text. A leading hash lets it sort by one number instead of many texts.
-    grouped = log.groupBy(F.xxhash64(*fields), F.struct(*fields).alias("_record"))
-    return grouped.agg(F.max(EXTRA_JSON).alias(EXTRA_JSON)).select("_record.*", EXTRA_JSON)
+    grouped = log.groupBy(F.xxhash64(*fields), *within, record)
+    return grouped.agg(first[EXTRA_JSON].alias(EXTRA_JSON)).select("_record.*", EXTRA_JSON, *within)
+
+
+def _bucket(fields: Sequence[str], buckets: dict[date | None, int]) -> Column:
+    """One of the ``buckets`` of the row's ``event_date``. A day that is not listed has one."""
+    day, counts = F.col("event_date"), {str(day): count for day, count in buckets.items() if day}
+    table = F.map_from_arrays(F.lit(list(counts)).cast("array<date>"), F.lit(list(counts.values())))
+    count = F.when(day.isNull(), buckets.get(None, 1)).otherwise(F.coalesce(table[day], F.lit(1)))
+    return F.pmod(F.xxhash64(*fields), count)
+
+
+class DailyVolume:
+    """A log's ``rows`` and ``checksums`` by UTC day, from one scan of its times and addresses."""
+
+    def __init__(self, log: DataFrame, rows_per_task: int = 2_000_000) -> None:
+        self._rows_per_task = rows_per_task
+        flood = F.when(F.col("rows") > rows_per_task, F.col("second"))
+        days = (
+            log.groupBy(utc_date("datetime").alias("day"), self._second().alias("second"))
+            .agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("datetime", "clientIP")).alias("checksum"))
+            .groupBy("day")
+            .agg(F.sum("rows"), F.bit_xor("checksum"), F.collect_list(flood))
+            .collect()
+        )
+        self.rows = {day: rows for day, rows, _, _ in days}
+        self.checksums = {day: f"{rows}:{checksum}" for day, rows, checksum, _ in days}
+        self._floods = [second for *_, seconds in days for second in seconds]
+
+    def deduplicate(self, log: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """``deduplicate`` the measured log, or part of it, with one shuffle that also gathers rows by ``event_date``.
+
+        Each day is dealt into as many buckets as its size needs. Identical rows share their second, so only those
+        of a second that is too busy for one task could overload a bucket, and they alone are combined beforehand.
+        """
+        if self._floods:
+            flooded = self._second().isin(self._floods)
+            log = log.where(~flooded).unionByName(deduplicate(log.where(flooded), fields), allowMissingColumns=True)
+        fair_share = sum(self.rows.values()) / (_BUCKETS_PER_TASK * shuffle_partitions(log))
+        size = min(self._rows_per_task, max(fair_share, _MIN_BUCKET_ROWS))
+        buckets = {day: math.ceil(rows / size) for day, rows in self.rows.items() if rows > size}
+        dealt = log.withColumn("event_date", utc_date("datetime")).withColumn("_bucket", _bucket(fields, buckets))
+        within = ("event_date", "_bucket")
+        return deduplicate(dealt.repartition(*within), fields, within).drop("_bucket")
+
+    @staticmethod
+    def _second() -> Column:
+        return F.coalesce(F.unix_seconds("datetime"), F.lit(-(2**63)))
 
 
 def dedup_http(requests: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session settings: the largest lookup table that is broadcast, and the rows of one key that one task may join.
@@ -39,12 +39,15 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(packed, F.struct(*keys) == F.col("_keys"), how).drop("_keys")
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """The room that a row takes, uncompressed, in a broadcast table."""
+    overhead = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(table.columns)).cast("long")
+    return sum((F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in table.columns), overhead)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether the table, uncompressed, is small enough to send to every executor."""
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(table.columns)).cast("long")
-    for name in table.columns:
-        row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table)
+    """Measure whether the table is small enough to send to every executor."""
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= broadcast_limit(table)
 
 
 def broadcast_if_small(table: DataFrame, bound: DataFrame | None = None) -> DataFrame:

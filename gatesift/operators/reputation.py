@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesift.operators.cleaning import Exclusions
-from gatesift.operators.joins import lookup_join
+from gatesift.operators.joins import lookup_join, narrow_to
 from gatesift.operators.networks import match_blocks, valid_blocks
+from gatesift.workspace import materialize
 
 FEED_SEPARATOR = " | "
 SCORE_COLUMNS = ("threat_score", "matched_feeds")
@@ -74,28 +75,55 @@ def listed_by(source: Column | str) -> Column:
     return F.coalesce(F.array_contains(names, source), F.lit(False))
 
 
+@dataclass(frozen=True)
+class Feeds:
+    """A parsed download: the ``feed_entries`` of the address feeds, and the valid blocks of each network feed."""
+
+    sources: ThreatSources
+    entries: DataFrame
+    blocks: dict[str, DataFrame]
+
+    @classmethod
+    def parse(cls, feed_lines: DataFrame, sources: ThreatSources = DEFAULT_SOURCES) -> "Feeds":
+        blocks = {name: feed_blocks(feed_lines, name) for name in sources.network_feeds}
+        return cls(sources, feed_entries(feed_lines, sources), blocks)
+
+    def stored(self) -> "Feeds":
+        """Do the parsing once, for a job that scores many batches."""
+        blocks = {name: materialize(blocks.distinct(), "blocks") for name, blocks in self.blocks.items()}
+        return Feeds(self.sources, materialize(self.entries, "entries"), blocks)
+
+    def narrowed_to(self, addresses: DataFrame) -> "Feeds":
+        """Feeds that score these addresses alike. If they are few, the other entries are not shuffled."""
+        return Feeds(self.sources, narrow_to(self.entries, addresses.select("clientIP")), self.blocks)
+
+    def score(self, addresses: DataFrame) -> DataFrame:
+        """``threat_score`` and ``matched_feeds`` for distinct addresses given as ``clientIP`` and ``is_incident``.
+
+        Addresses, feed entries and block matches meet in a single aggregation, so a further address feed costs no
+        further join. Blank entries are ignored; repeated entries and nested blocks count once.
+        """
+
+        def listings(df: DataFrame, mask: Column, seen: bool) -> DataFrame:
+            return df.select("clientIP", mask.alias("mask"), F.lit(seen).alias("seen"))
+
+        sources, feed, nothing = self.sources, F.col("feed"), F.lit(0).cast("long")
+        feed_bit = F.coalesce(*(F.when(feed == name, sources.bit(name)) for name in sources.address_feeds), nothing)
+        first_party = F.when(F.col("is_incident"), sources.bit(sources.first_party)).otherwise(nothing)
+        parts = [listings(addresses, first_party, seen=True), listings(self.entries, feed_bit, seen=False)]
+        for name, blocks in self.blocks.items():
+            # Using the same columns of the addresses as above lets Spark compute them once for both.
+            parts.append(listings(match_blocks(addresses, blocks), first_party.bitwiseOR(sources.bit(name)), seen=True))
+        return _unite(parts, sources)
+
+
 def score_addresses(addresses: DataFrame, feed_lines: DataFrame, sources: ThreatSources = DEFAULT_SOURCES) -> DataFrame:
-    """``threat_score`` and ``matched_feeds`` for distinct addresses given as ``clientIP`` and ``is_incident``.
+    """``Feeds.score`` for a download that is used once."""
+    return Feeds.parse(feed_lines, sources).score(addresses)
 
-    Addresses, feed entries and block matches meet in a single aggregation, so a further address feed costs no
-    further join. Blank entries are ignored; repeated entries and nested blocks count once.
-    """
 
-    def listings(df: DataFrame, mask: Column, seen: bool) -> DataFrame:
-        return df.select("clientIP", mask.alias("mask"), F.lit(seen).alias("seen"))
-
-    feed, mask = F.col("feed"), F.col("mask")
-    nothing = F.lit(0).cast("long")
-    feed_bit = F.coalesce(*(F.when(feed == name, sources.bit(name)) for name in sources.address_feeds), nothing)
-    first_party = F.when(F.col("is_incident"), sources.bit(sources.first_party)).otherwise(nothing)
-    parts = [
-        listings(addresses, first_party, seen=True),
-        listings(feed_entries(feed_lines, sources), feed_bit, seen=False),
-    ]
-    for name in sources.network_feeds:
-        # Using the same columns of the addresses as above lets Spark compute them once for both.
-        matches = match_blocks(addresses, feed_blocks(feed_lines, name))
-        parts.append(listings(matches, first_party.bitwiseOR(sources.bit(name)), seen=True))
+def _unite(parts: list[DataFrame], sources: ThreatSources) -> DataFrame:
+    mask = F.col("mask")
     names = (F.when(mask.bitwiseAND(sources.bit(name)) != 0, name) for name in sources.names)
     return (
         reduce(DataFrame.unionByName, parts)

@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesift.operators.cleaning import Exclusions, dedup_firewall, dedup_http
+from gatesift.operators.cleaning import DailyVolume, Exclusions, dedup_firewall, dedup_http
 from gatesift.operators.enrich import (
+    AGENT_CLASSES,
     country_dimension,
     flatten_incidents,
     locate_incidents,
@@ -15,11 +16,20 @@ from gatesift.operators.enrich import (
     with_country,
 )
 from gatesift.operators.joins import narrow_to
-from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources, ip_universe, score_addresses, with_reputation
+from gatesift.operators.reputation import (
+    DEFAULT_SOURCES,
+    SCORE_COLUMNS,
+    ThreatSources,
+    ip_universe,
+    score_addresses,
+    with_reputation,
+)
+from gatesift.schemas import EVENT_FIELDS, REQUEST_FIELDS
 from gatesift.sources.tables import Inputs, InputTables
 from gatesift.workspace import materialize
 
 TRAFFIC_INPUTS = {"http": "http_requests", "firewall": "firewall_events"}
+TRAFFIC_FIELDS = {"http": REQUEST_FIELDS, "firewall": EVENT_FIELDS}
 
 
 class Curation:
@@ -47,15 +57,17 @@ class Curation:
     def countries(self) -> DataFrame:
         return country_dimension(self.inputs["country_codes"])
 
+    def delivered(self, log: str) -> DataFrame:
+        """The rows of ``http`` or ``firewall`` from outside clients, once for each time they were delivered."""
+        return self.excluded.outsiders(self.inputs[TRAFFIC_INPUTS[log]])
+
     @cached_property
     def delivered_requests(self) -> DataFrame:
-        """Requests from outside clients, once for each time they were delivered."""
-        return self.excluded.outsiders(self.inputs["http_requests"])
+        return self.delivered("http")
 
     @cached_property
     def delivered_events(self) -> DataFrame:
-        """Firewall events from outside clients, once for each time they were delivered."""
-        return self.excluded.outsiders(self.inputs["firewall_events"])
+        return self.delivered("firewall")
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -125,7 +137,12 @@ class Curation:
 
     @cached_property
     def incidents(self) -> DataFrame:
-        return with_reputation(locate_incidents(self.alerts, self.countries), self.reputation([]), "src_ip")
+        return self.curate_alerts(self.inputs["incident_alerts"])
+
+    def curate_alerts(self, alerts: DataFrame) -> DataFrame:
+        """The rows of ``incidents`` for some of the raw alerts."""
+        flat = flatten_incidents(self.excluded.outsiders(alerts, "src_ip"))
+        return with_reputation(locate_incidents(flat, self.countries), self.reputation([]), "src_ip")
 
 
 def enrich_log(
@@ -133,3 +150,17 @@ def enrich_log(
 ) -> DataFrame:
     """Add country name, threat score and agent classes to de-duplicated requests or firewall events."""
     return with_agent_classes(with_reputation(with_country(log, countries), reputation, key_source=key_source))
+
+
+def curate_by_day(
+    log: str, delivered: DataFrame, countries: DataFrame, reputation: DataFrame, volume: DailyVolume | None = None
+) -> DataFrame:
+    """The curated rows of ``http`` or ``firewall`` with their ``event_date``, gathered by it and so ready to be stored.
+
+    The rows are shuffled once. Scores are added before that, since a join that had to shuffle would scatter the days.
+    """
+    scored = with_reputation(delivered, reputation)
+    distinct = (volume or DailyVolume(delivered)).deduplicate(scored, (*TRAFFIC_FIELDS[log], *SCORE_COLUMNS))
+    raw = distinct.drop(*SCORE_COLUMNS, "event_date").columns
+    enriched = with_agent_classes(with_country(distinct, countries))
+    return enriched.select(*raw, "country_name", *SCORE_COLUMNS, *AGENT_CLASSES, "event_date")

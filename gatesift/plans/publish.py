@@ -1,28 +1,38 @@
 """The scheduled run from end to end: rebuild the curated tables and store the result behind every report page."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatesift.functions.times import utc_text
 from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources
 from gatesift.plans.rebuild import rebuild
 from gatesift.reports import incidents, paths, threats, traffic
 from gatesift.reports.incidents import Decoy
 from gatesift.schemas import MANIFEST
 from gatesift.sources.stores import ParquetTable
-from gatesift.workspace import empty_frame, run_together
+from gatesift.workspace import empty_frame, materialize, run_together
 
 Pages = dict[str, dict[str, Callable[[], DataFrame]]]
 
 
+def _traffic_pages(logs: dict[str, DataFrame]) -> Pages:
+    """The panels of each log, on stored summaries of it, so that a log is scanned three times for all its panels."""
+    wanted = [(page, summary) for page in logs for summary in traffic.SUMMARIES]
+    storing = (partial(materialize, summary(logs[page]), summary.__name__) for page, summary in wanted)
+    pages = {page: {} for page in logs}
+    for (page, summary), stored in zip(wanted, run_together(logs["http"].sparkSession, storing)):
+        panels = (panel for panel in traffic.SUMMARIES[summary] if page == "waf" or panel not in traffic.FIREWALL_ONLY)
+        pages[page] |= {panel.__name__: partial(panel, stored) for panel in panels}
+    return pages
+
+
 def report_pages(tables: dict[str, DataFrame], decoy: Decoy) -> Pages:
     """Every report over the curated tables, by page and name. Page ``threat`` is the public view of ``members``."""
-    http, firewall, alerts = tables["http"], tables["firewall"], tables["incidents"]
-    return {
-        "http": {panel.__name__: partial(panel, http) for panel in traffic.TRAFFIC_PANELS},
-        "waf": {panel.__name__: partial(panel, firewall) for panel in traffic.FIREWALL_PANELS},
+    http, alerts = tables["http"], tables["incidents"]
+    return _traffic_pages({"http": http, "waf": tables["firewall"]}) | {
         "threat": {
             "incidents_summary": partial(incidents.earliest_incidents, alerts),
             "token_incident": partial(incidents.token_users, alerts, decoy.token),
@@ -62,6 +72,26 @@ def publish(spark: SparkSession, pages: Pages, results_dir: str) -> DataFrame:
     return manifest.read()
 
 
+def headline_figures(spark: SparkSession, results_dir: str) -> DataFrame:
+    """All published results in one list of ``page``, ``report``, ``label`` and ``total``.
+
+    A panel gives each of its values with its count, and the agreeing threat sources give theirs. Any other report
+    gives one row with a null label and its number of rows.
+    """
+
+    def figures(page: str, report: str) -> DataFrame:
+        rows = spark.read.parquet(f"{results_dir}/page={page}/report={report}")
+        label, total = ("matched_feeds", "hits") if page == "threat" else rows.columns
+        text = utc_text(label) if dict(rows.dtypes)[label] == "timestamp" else F.col(label)
+        return rows.select(F.lit(page), F.lit(report), text, total)
+
+    manifest = ParquetTable(spark, f"{results_dir}/manifest", schema=MANIFEST).read()
+    itemised = F.col("page").isin("http", "waf") | (F.col("report") == "consensus_threat_indicators")
+    sizes = manifest.where(~itemised).select("page", "report", F.lit(None).cast("string"), "row_count")
+    lists = run_together(spark, (partial(figures, row.page, row.report) for row in manifest.where(itemised).collect()))
+    return reduce(DataFrame.union, lists, sizes.toDF("page", "report", "label", "total"))
+
+
 def refresh(
     spark: SparkSession, input_dir: str, output_dir: str, decoy: Decoy, sources: ThreatSources = DEFAULT_SOURCES
 ) -> DataFrame:

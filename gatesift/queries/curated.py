@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatesift.operators.enrich import mask_ips
 from gatesift.plans.curation import TRAFFIC_INPUTS, Curation
 from gatesift.plans.publish import refresh
-from gatesift.plans.rebuild import rebuild
+from gatesift.plans.rebuild import rebuild, write_log
 from gatesift.plans.warehouse import Warehouse, tally
 from gatesift.queries.defaults import DECOY
 from gatesift.reports import audits
@@ -16,25 +16,28 @@ from gatesift.sources.tables import InputTables
 from gatesift.workspace import output_path, scratch_path
 
 
-def _store(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
-    warehouse = Warehouse(rows.sparkSession, output_dir or scratch_path(rows.sparkSession, "warehouse"))
-    warehouse.write(name, rows)
-    return warehouse.read(name).select(*rows.columns)
+def _store(spark: SparkSession, name: str, input_dir: str, output_dir: str | None) -> DataFrame:
+    logs, warehouse = Curation.of(spark, input_dir), Warehouse(spark, output_dir or scratch_path(spark, "warehouse"))
+    if name in TRAFFIC_INPUTS:
+        write_log(warehouse, logs, name)
+    else:
+        warehouse.write(name, logs.incidents)
+    return warehouse.read(name).drop("event_date")
 
 
 def curate_http(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ``http`` table: distinct outside requests with country name, threat score and agent classes."""
-    return _store("http", Curation.of(spark, input_dir).http, output_dir)
+    return _store(spark, "http", input_dir, output_dir)
 
 
 def curate_firewall(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ``firewall`` table: distinct outside events with country name, threat score and agent classes."""
-    return _store("firewall", Curation.of(spark, input_dir).firewall, output_dir)
+    return _store(spark, "firewall", input_dir, output_dir)
 
 
 def curate_incidents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ``incidents`` table: flattened decoy alerts with country name and threat score, newest first."""
-    return _store("incidents", Curation.of(spark, input_dir).incidents, output_dir)
+    return _store(spark, "incidents", input_dir, output_dir)
 
 
 def rebuild_curated_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatesift.functions.times import DAY, HOUR, period_start
-from gatesift.operators.ranking import bottom_values, breakdown, top_values
+from gatesift.operators.ranking import WEIGHT, bottom_values, breakdown, top_values
 
 # The code that the provider gives Tor exits in place of a country.
 TOR_CODE = "T1"
 
+_DIMENSIONS = (
+    *("country_name", "clientASNDescription", "uaOS", "uaDevice", "uaBrowser"),
+    *("clientRequestHTTPMethodName", "clientRequestHTTPProtocol", "action", "clientIPClass"),
+)
+
 
 def top_countries(log: DataFrame, k: int = 10) -> DataFrame:
     return top_values(log, "country_name", "country", k)
@@ -85,20 +90,29 @@ def ip_class(firewall: DataFrame) -> DataFrame:
     return breakdown(firewall, "clientIPClass", "ip_class", drop_empty=True)
 
 
-TRAFFIC_PANELS = (
-    top_countries,
-    bottom_countries,
-    top_asn,
-    bottom_asn,
-    ua_os,
-    ua_device,
-    ua_browser,
-    top_paths,
-    bottom_paths,
-    top_paths_tor,
-    http_methods,
-    http_protocol_versions,
-    unique_ips_per_day,
-    unique_ips_per_hour,
-)
-FIREWALL_PANELS = (*TRAFFIC_PANELS, fw_actions, ip_class)
+def dimension_counts(log: DataFrame) -> DataFrame:
+    """The rows per value of each column that has few values. In a row of the result, the other columns are null."""
+    columns = [name for name in _DIMENSIONS if name in log.columns]
+    return log.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias(WEIGHT))
+
+
+def path_counts(log: DataFrame) -> DataFrame:
+    """The rows per path, those of Tor exits apart."""
+    tor = F.when(F.col("clientCountryName") == TOR_CODE, TOR_CODE).alias("clientCountryName")
+    return log.groupBy("clientRequestPath", tor).agg(F.count("*").alias(WEIGHT))
+
+
+def hourly_addresses(log: DataFrame) -> DataFrame:
+    return log.select(period_start("datetime", HOUR).alias("datetime"), "clientIP").distinct()
+
+
+# Three summaries of a log, each with the panels that give the same result on it as on the log itself.
+SUMMARIES = {
+    dimension_counts: (
+        *(top_countries, bottom_countries, top_asn, bottom_asn, ua_os, ua_device, ua_browser),
+        *(http_methods, http_protocol_versions, fw_actions, ip_class),
+    ),
+    path_counts: (top_paths, bottom_paths, top_paths_tor),
+    hourly_addresses: (unique_ips_per_day, unique_ips_per_hour),
+}
+FIREWALL_ONLY = (fw_actions, ip_class)

@@ -55,15 +55,16 @@ ALERT = _schema(
 STORED_FILE = _schema(object_key=_TEXT, modified_at=TimestampType(), body=_TEXT)
 FEED_LINE = _schema(feed=_TEXT, entry=_TEXT)
 
-CURATED_REQUEST = _schema(
-    *REQUEST,
-    country_name=_TEXT,
-    threat_score=IntegerType(),
-    matched_feeds=_TEXT,
-    uaBrowser=_TEXT,
-    uaOS=_TEXT,
-    uaDevice=_TEXT,
+_ENRICHMENT = _schema(
+    country_name=_TEXT, threat_score=IntegerType(), matched_feeds=_TEXT, uaBrowser=_TEXT, uaOS=_TEXT, uaDevice=_TEXT
 )
+CURATED_REQUEST = _schema(*REQUEST, *_ENRICHMENT)
+# The curated logs when they carry undeclared fields, without the columns that are made for those.
+STORED_LOGS = {
+    log: _schema(*_schema(*fields, extra_json=_TEXT), *_ENRICHMENT, event_date=DateType())
+    for log, fields in (("http", REQUEST), ("firewall", EVENT))
+}
+LOADED_REQUESTS = _schema(*REQUEST, log_file=_TEXT, event_date=DateType())
 HOURLY_STORE = _schema(*EVENT, log_file=_TEXT, store_date=_TEXT, store_hour=_TEXT)
 REQUEST_STORE = _schema(*REQUEST, log_file=_TEXT, event_date=DateType(), zone_folder=_TEXT)
 EVENT_TABLE = _schema(*EVENT, merge_id=_TEXT, event_date=DateType())

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh generates far more than the default hundred classes, and micro-batches repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps the state of watermarked streams off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +41,8 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Checksum files would double the files that every write makes.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A local disk is listed faster in place than by a job.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

@@ -5,9 +5,12 @@ overwrite modes.
 """
 
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gatesift import filesystem
 from gatesift.functions.text import EXACT_JSON
 from gatesift.sources.journal import Journal
-from gatesift.workspace import empty_frame
+from gatesift.workspace import empty_frame, run_together
+
+# Rows that have this column are written to one file per value of it, in each partition.
+FILE_NUMBER = "_file_number"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,11 +43,19 @@ def distinct_values(df: DataFrame, partition_col: str) -> list:
     return [value for (value,) in df.select(partition_col).distinct().collect()]
 
 
+def among(value: Column | str, partitions: Collection) -> Column:
+    """Whether a value is one of some ``distinct_values``, where null is a value like any other."""
+    value = F.col(value) if isinstance(value, str) else value
+    names = [str(partition) for partition in partitions if partition is not None]
+    return F.when(value.isNull(), None in partitions).otherwise(value.isin(names))
+
+
 @dataclass(frozen=True)
 class FolderTable:
     """A table with one folder per partition, or else with its files in the order of ``order_by``.
 
-    With a ``schema``, it reads as empty until it is first written.
+    With a ``schema``, it reads as empty until it is first written. Rows are shuffled to gather each partition into
+    few files, unless they are known to be ``gathered`` already.
     """
 
     spark: SparkSession
@@ -49,6 +63,7 @@ class FolderTable:
     partition_by: tuple[str, ...] = ()
     schema: StructType | None = None
     order_by: tuple[Column, ...] = ()
+    gathered: bool = False
 
     _format: ClassVar[str]
     _write_options: ClassVar[dict[str, str]] = {}
@@ -56,26 +71,31 @@ class FolderTable:
     def read(self, only: Collection | None = None) -> DataFrame:
         """The table, or ``only`` those values of its first partition column, without listing the other folders."""
         if only is None:
-            folders = [self.path] if any(self._contents()) else []
+            folders = [self.path] if self.has_files() else []
         else:
-            wanted = {f"{self.partition_by[0]}={_NULL_FOLDER if value is None else value}" for value in only}
-            folders = [f"{self.path}/{name}" for name in self._contents() if name in wanted]
+            folders = self._folders(only)
         if self.schema is None:
             return self.spark.read.load(folders, self._format, basePath=self.path)
         if not folders:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.load(folders, self._format, self.schema, basePath=self.path).select(*self.schema.names)
 
+    def has_files(self) -> bool:
+        return any(self._contents())
+
+    def partition_names(self) -> list[str]:
+        """The values of the first partition column as its folders spell them, in order."""
+        return sorted(name.partition("=")[2] for name in self._contents())
+
     def is_complete(self) -> bool:
         """Whether the last ``overwrite`` ran to its end and no ``rewrite`` is half done."""
-        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS") and not self._journal.unfinished()
+        interrupted = self._journal.unfinished() or any(filesystem.child_names(self.spark, self._spared))
+        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS") and not interrupted
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. This supersedes any rewrite that was left unfinished."""
-        superseded = self._journal.unfinished()
+        """Replace the whole table."""
+        self.recover()
         self._write(rows, "overwrite", partitionOverwriteMode="static")
-        for ticket in superseded:
-            self._journal.close(ticket)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
@@ -86,43 +106,45 @@ class FolderTable:
         self.recover()
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def rewrite(self, rows: DataFrame, ticket: str | None = None) -> None:
+    def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by rows derived from them, without risk to the only copy of that data.
 
         The new content is first saved in a journal beside the table. If the run stops while partitions are being
-        swapped, ``recover`` finishes the swap from there. A change with a ``ticket`` is applied at most once.
+        swapped, ``recover`` finishes the swap from there.
         """
-        ticket = ticket or uuid.uuid4().hex
         if self._journal.unfinished():
             raise RuntimeError(f"{self.path} has an unfinished rewrite; recover it before reading it for another")
-        if not self._journal.is_closed(ticket):
-            self._journal.apply(ticket, rows, self._swap_in)
-
-    def upsert(self, changed: DataFrame, keys: Sequence[str], within: Collection | None = None) -> None:
-        """Insert the ``changed`` rows, one per key, in place of stored ones with equal keys.
-
-        ``within`` lists the partitions they can be in; the others are neither read nor written.
-        """
+        self._journal.apply(uuid.uuid4().hex, rows, self._swap_in)
+
+    @contextmanager
+    def sparing(self, files: Iterable[str]) -> Iterator[None]:
+        """Keep some files, named relative to the table, safe beside it while the block replaces their partitions."""
+        for name in files:
+            filesystem.move(self.spark, f"{self.path}/{name}", f"{self._spared}/{quote(name, safe='')}")
+        yield
         self.recover()
-        stored = self.read(within)
-        old, new = (
-            side.select(F.struct(*keys).alias("key"), F.struct(*stored.columns).alias(name))
-            for side, name in ((stored, "old"), (changed, "new"))
-        )
-        self.rewrite(old.join(new, "key", "full").select(F.coalesce("new", "old").alias("row")).select("row.*"))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call this before reading the table in order to change it."""
         for ticket, location in self._journal.unfinished().items():
             self._swap_in(self.spark.read.parquet(location))
             self._journal.close(ticket)
+        for name in list(filesystem.child_names(self.spark, self._spared)):
+            filesystem.move(self.spark, f"{self._spared}/{name}", f"{self.path}/{unquote(name)}")
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path.rstrip('/')}_journal")
 
+    @property
+    def _spared(self) -> str:
+        return f"{self.path.rstrip('/')}_journal/spared"
+
     def _write(self, rows: DataFrame, mode: str, file_format: str | None = None, **options: str) -> None:
-        if self.partition_by:
+        if FILE_NUMBER in rows.columns:
+            rows = rows.repartition(*self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+            options |= {"maxRecordsPerFile": "0"}
+        elif self.partition_by and not self.gathered:
             # Gathers each partition into few files, yet splits one that is too large for a task.
             rows = rows.hint("rebalance", *self.partition_by)
         elif self.order_by:
@@ -130,6 +152,11 @@ class FolderTable:
         writer = rows.write.options(**self._write_options | options)
         writer.save(self.path, file_format or self._format, mode, list(self.partition_by))
 
+    def _folders(self, values: Collection | None) -> list[str]:
+        """The existing folders of those values of the first partition column, or of all values."""
+        wanted = {f"{self.partition_by[0]}={_NULL_FOLDER if value is None else value}" for value in values or ()}
+        return [f"{self.path}/{name}" for name in self._contents() if values is None or name in wanted]
+
     def _swap_in(self, saved: DataFrame) -> None:
         self._write(saved, "overwrite", partitionOverwriteMode="dynamic")
 
@@ -148,9 +175,31 @@ class ParquetTable(FolderTable):
 
     _format = "parquet"
 
+    def read_merged(self, partitions: Collection) -> DataFrame:
+        """Some partitions with every column that any of their files has, declared or not."""
+        rows = self.spark.read.options(mergeSchema=True, basePath=self.path).parquet(*self._folders(partitions))
+        return rows.withColumns({name: F.col(name).cast(self.schema[name].dataType) for name in self.partition_by})
+
+    @contextmanager
+    def replacing(self, partitions: Collection | None, schema: StructType) -> Iterator[None]:
+        """Empty those of the partitions, by default of all, that the block gives no rows and Spark so leaves alone."""
+        folders = self._folders(partitions)
+        witnesses = {folder: max(filesystem.child_names(self.spark, folder), default="") for folder in folders}
+        yield
+        nothing = empty_frame(self.spark, schema).drop(*self.partition_by)
+        left = (folder for folder in folders if filesystem.exists(self.spark, f"{folder}/{witnesses[folder]}"))
+        run_together(self.spark, (partial(nothing.write.parquet, folder, "overwrite") for folder in left))
+
     def overwrite(self, rows: DataFrame) -> None:
-        super().overwrite(rows)
-        if not any(self._contents()):
+        """Replace the whole table. The new rows are written beside the old ones, which a failure so leaves intact."""
+        if not self.is_complete():
+            super().overwrite(rows)
+        elif not self.partition_by:
+            self.rewrite(rows)
+        else:
+            with self.replacing(None, rows.schema):
+                self.replace_partitions(rows)
+        if not self.has_files():
             # Without rows Spark writes no partition, and readers would have no file to learn the columns from.
             folder = "/".join([self.path, *(f"{name}={_NULL_FOLDER}" for name in self.partition_by)])
             empty_frame(self.spark, rows.drop(*self.partition_by).schema).write.parquet(folder)
@@ -165,25 +214,17 @@ class JsonTable(FolderTable):
     def read_lines(self) -> DataFrame:
         """Each record as its stored text (``value``), undeclared fields included, with its partition columns."""
         schema = StructType([StructField("value", StringType()), *(self.schema[name] for name in self.partition_by)])
-        if not any(self._contents()):
+        if not self.has_files():
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).text(self.path).where(F.col("value") != "")
 
-    def rewrite(self, rows: DataFrame, ticket: str | None = None, vacate: DataFrame | None = None) -> None:
-        """As for any table, but the partitions listed in ``vacate`` are replaced even if they get no rows."""
-        record = F.struct(*(name for name in rows.columns if name not in self.partition_by))
-        lines = rows.select(F.to_json(record, EXACT_JSON).alias("value"), *self.partition_by)
-        self.rewrite_lines(lines, ticket, vacate)
-
-    def rewrite_lines(self, lines: DataFrame, ticket: str | None = None, vacate: DataFrame | None = None) -> None:
+    def rewrite_lines(self, lines: DataFrame, vacate: DataFrame) -> None:
         """``rewrite`` for rows of ``read_lines``.
 
         Spark leaves a partition alone when it gets no rows, so each one to vacate gets a blank line and ends up
         as an empty file.
         """
-        if vacate is not None:
-            lines = lines.unionByName(vacate.select(F.lit("").alias("value"), *self.partition_by).distinct())
-        super().rewrite(lines, ticket)
+        self.rewrite(lines.unionByName(vacate.select(F.lit("").alias("value"), *self.partition_by).distinct()))
 
     def _swap_in(self, saved: DataFrame) -> None:
         self._write(saved, "overwrite", "csv", partitionOverwriteMode="dynamic", **_VERBATIM_LINES)

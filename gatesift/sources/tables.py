@@ -3,8 +3,12 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatesift import filesystem
+from gatesift.functions.text import EXACT_JSON
+from gatesift.operators.cleaning import EXTRA_JSON
 from gatesift.schemas import INPUT_TABLES
 
 
@@ -15,12 +19,22 @@ class Inputs(Protocol):
 
 
 class InputTables:
-    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files, read with declared schemas."""
+    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files, read with declared schemas.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    With ``keep_extra``, the files of the two traffic logs are searched for other columns, which go to ``extra_json``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keep_extra: bool = False) -> None:
         self.spark = spark
         self.folder = folder
+        self.keep_extra = keep_extra
 
     def __getitem__(self, name: str) -> DataFrame:
         path = filesystem.require(self.spark, f"{self.folder}/{name}.parquet", f"input table '{name}'")
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(path)
+        declared = INPUT_TABLES[name]
+        if not (self.keep_extra and name in ("http_requests", "firewall_events")):
+            return self.spark.read.schema(declared).parquet(path)
+        found = self.spark.read.parquet(path, mergeSchema=True).drop(*declared.names).schema
+        log = self.spark.read.schema(StructType([*declared, *found])).parquet(path)
+        extra = F.to_json(F.struct(*(log[f"`{field}`"] for field in found.names)), EXACT_JSON)
+        return log.select(*declared.names, F.nullif(extra, F.lit("{}")).alias(EXTRA_JSON))

@@ -5,17 +5,17 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gatesift.functions.text import fingerprint
 from gatesift.functions.times import DAY, HOUR, MINUTE, add_seconds, utc_date
 from gatesift.operators.cleaning import Exclusions
 from gatesift.operators.enrich import flatten_incidents
-from gatesift.operators.joins import narrow_to, split_join
+from gatesift.operators.joins import broadcast_if_small, narrow_to, split_join
 from gatesift.operators.timelines import sessionize, trailing_counts
 from gatesift.schemas import REQUEST_FIELDS
-from gatesift.sources.stores import JsonTable, ParquetTable
-from gatesift.streaming.job import Ledger, StreamJob
+from gatesift.sources.stores import distinct_values
+from gatesift.streaming.job import StreamJob
+from gatesift.streaming.state import KeyedTable, Ledger, matching
 from gatesift.workspace import materialize
 
 
@@ -34,11 +34,12 @@ class AttackerRecords(StreamJob):
         super().__init__(spark, folder, excluded)
         self.buckets = buckets
         self.ledger = Ledger(spark, f"{folder}/ledger", "src_ip string, token string, bucket int", "bucket")
-        schema = StructType.fromDDL(
+        columns = (
             "src_ip string, alerts long, tokens long, first_seen timestamp, last_seen timestamp,"
             " last_token string, last_useragent string, bucket int"
         )
-        self.table = ParquetTable(spark, f"{folder}/table", ("bucket",), schema)
+        self.table = KeyedTable(spark, f"{folder}/table", columns, ["src_ip"], "bucket")
+        self.stores = [self.ledger, self.table]
 
     def prepare(self, alerts: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64("src_ip"), F.lit(self.buckets)).cast("int").alias("bucket")
@@ -46,20 +47,20 @@ class AttackerRecords(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pairs = batch.select("src_ip", "token", "bucket", fingerprint("src_ip", "token").alias("fingerprint"))
-        buckets = self.ledger.admit(pairs, batch_id)
-        new_pairs = self.ledger.read(buckets).where((F.col("batch_id") == batch_id) & F.col("token").isNotNull())
+        self.ledger.admit(pairs.dropna(subset="token"))
+        tokens = self.ledger.matching(batch, ["src_ip"]).select("src_ip", "bucket", F.lit(1).alias("tokens"))
+        stored = self.table.current(matching(self.table.changes, batch, ["src_ip"]), before=batch_id).drop("tokens")
         arrivals = batch.select(
             "src_ip",
             "bucket",
             F.lit(1).alias("alerts"),
-            F.lit(0).alias("tokens"),
             F.col("timestamp").alias("first_seen"),
             F.col("timestamp").alias("last_seen"),
             F.col("token").alias("last_token"),
             F.col("useragent").alias("last_useragent"),
-        ).unionByName(new_pairs.select("src_ip", "bucket", F.lit(1).alias("tokens")), allowMissingColumns=True)
-        self.table.recover()
-        self.table.rewrite(self._merge(self.table.read(buckets).unionByName(arrivals)), ticket=f"batch-{batch_id}")
+        )
+        records = stored.unionByName(arrivals).unionByName(tokens, allowMissingColumns=True)
+        self.table.upsert(self._merge(records), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("bucket")
@@ -71,7 +72,7 @@ class AttackerRecords(StreamJob):
         latest = F.min(F.struct(*newest_first, *ties))
         return records.groupBy("src_ip", "bucket").agg(
             F.sum("alerts").alias("alerts"),
-            F.sum("tokens").alias("tokens"),
+            F.count("tokens").alias("tokens"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             latest["last_token"].alias("last_token"),
@@ -82,18 +83,19 @@ class AttackerRecords(StreamJob):
 class AttackEpisodes(StreamJob):
     """Episodes of continuous use of one token by one address. A late alert can join two episodes into one.
 
-    Each alert is an episode of its own and is merged with the stored ones, so old alerts need not be kept. The
-    table is partitioned by the day an episode ends, and days that no arriving alert can reach are left alone.
+    Each alert is an episode of its own and is merged with the stored ones, so old alerts need not be kept. Only
+    episodes of the batch's own tokens and addresses are merged, and only those that change are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, excluded: Exclusions, gap_seconds: int = 30 * MINUTE) -> None:
         super().__init__(spark, folder, excluded)
         self.gap_seconds = gap_seconds
-        schema = StructType.fromDDL(
+        columns = (
             "token string, src_ip string, episode_start timestamp, episode_end timestamp, alerts long,"
             " calls array<string>, end_day date"
         )
-        self.table = JsonTable(spark, f"{folder}/table", ("end_day",), schema)
+        self.table = KeyedTable(spark, f"{folder}/table", columns, ["token", "src_ip", "episode_start"], "end_day")
+        self.stores = [self.table]
 
     def prepare(self, alerts: DataFrame) -> DataFrame:
         timed = _flat_alerts(alerts, self.excluded).dropna(subset=["token", "timestamp"])
@@ -110,10 +112,12 @@ class AttackEpisodes(StreamJob):
         (first_day,) = batch.agg(utc_date(add_seconds(F.min("episode_start"), -self.gap_seconds))).first()
         if first_day is None:
             return
-        self.table.recover()
-        reachable = self.table.read().where(F.col("end_day") >= first_day)
-        merged = self._merge(reachable.drop("end_day").unionByName(batch))
-        self.table.rewrite(merged, ticket=f"batch-{batch_id}", vacate=reachable)
+        users = batch.select("token", "src_ip")
+        reachable = self.table.changes.read().where(F.col("end_day") >= first_day)
+        reachable = split_join(reachable, broadcast_if_small(users.distinct(), users), users.columns, "left_semi")
+        stored = materialize(self.table.current(reachable, before=batch_id), "episodes")
+        merged = self._merge(stored.drop("end_day").unionByName(batch))
+        self.table.upsert(self.table.difference(stored, merged), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("end_day")
@@ -153,8 +157,9 @@ class AlertContext(StreamJob):
         self.lookback_seconds = lookback_seconds
         alert = "src_ip string, token string, timestamp timestamp"
         self.ledger = Ledger(spark, f"{folder}/ledger", f"{alert}, is_alert boolean, is_bait boolean, day date")
-        schema = StructType.fromDDL(f"{alert}, requests long, bait_requests long, last_request timestamp, day date")
-        self.table = ParquetTable(spark, f"{folder}/table", ("day",), schema)
+        columns = f"{alert}, requests long, bait_requests long, last_request timestamp, day date"
+        self.table = KeyedTable(spark, f"{folder}/table", columns, self.keys, "day")
+        self.stores = [self.ledger, self.table]
 
     def prepare(self, alerts: DataFrame, requests: DataFrame) -> DataFrame:
         uses = _flat_alerts(alerts, self.excluded).select(
@@ -171,9 +176,10 @@ class AlertContext(StreamJob):
         return both.withColumn("day", utc_date("timestamp"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        alert_days = _with_neighbours(self.ledger.admit(batch, batch_id), 1)
+        self.ledger.admit(batch)
+        alert_days = _with_neighbours(distinct_values(batch, "day"), 1)
         history = self.ledger.read(_with_neighbours(alert_days, -1))
-        active = history.where(F.col("batch_id") == batch_id).select("src_ip").distinct()
+        active = batch.select("src_ip").distinct()
         alerts = history.where(F.col("is_alert") & F.col("day").isin(alert_days)).select(*self.keys, "day")
         alerts = materialize(split_join(alerts, active, ["src_ip"], "left_semi"), "alerts")
         requests = narrow_to(history.where(~F.col("is_alert")), alerts.select("src_ip").distinct())
@@ -181,7 +187,7 @@ class AlertContext(StreamJob):
         changed = trailing_counts(
             alerts, requests, "src_ip", "timestamp", self.lookback_seconds, counts, latest="last_request"
         )
-        self.table.upsert(changed, self.keys, within=alert_days)
+        self.table.upsert(changed, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")

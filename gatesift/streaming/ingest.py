@@ -1,88 +1,102 @@
-"""The hourly refresh: add only what is new to the curated logs."""
+"""The hourly refresh from logs that land as tables: add only what is new to the curated logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatesift.functions.text import fingerprint
-from gatesift.functions.times import utc_date
+from gatesift.functions.times import HOUR, add_seconds, utc_date
 from gatesift.operators.cleaning import Exclusions
-from gatesift.operators.enrich import with_agent_classes, with_country
-from gatesift.operators.reputation import ip_universe, score_addresses
-from gatesift.plans.curation import Curation, enrich_log
-from gatesift.schemas import CURATED_REQUEST, EVENT, EVENT_FIELDS, REQUEST_FIELDS
-from gatesift.sources.records import log_files, parse_files, typed_records
+from gatesift.operators.enrich import AGENT_CLASSES, with_agent_classes, with_country
+from gatesift.operators.joins import split_join
+from gatesift.operators.reputation import ip_universe, score_addresses, with_reputation
+from gatesift.plans.curation import Curation
+from gatesift.schemas import CURATED_REQUEST, REQUEST, REQUEST_FIELDS
 from gatesift.sources.stores import ParquetTable
-from gatesift.streaming.job import Ledger, StreamJob
+from gatesift.streaming.job import StreamJob
+from gatesift.streaming.state import Ledger, matching
 from gatesift.workspace import materialize
 
 
-def _identified(log: DataFrame, fields: tuple[str, ...], excluded: Exclusions) -> DataFrame:
-    return excluded.outsiders(log).select(
-        *fields, fingerprint(*fields).alias("fingerprint"), utc_date("datetime").alias("event_date")
-    )
+def identified(log: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Add the ``fingerprint`` by which a row's repeats are known, and the ``event_date`` that they all share."""
+    return log.withColumns({"fingerprint": fingerprint(*fields), "event_date": utc_date("datetime")})
 
 
-def _log_table(spark: SparkSession, folder: str, schema: StructType) -> Ledger:
-    return Ledger(spark, f"{folder}/table", f"{schema.toDDL()}, event_date date", "event_date")
+def _unscored_columns(log: StructType) -> str:
+    return ", ".join([log.toDDL(), *(f"{name} string" for name in ("country_name", *AGENT_CLASSES)), "event_date date"])
 
 
 class RequestIngest(StreamJob):
     """Keeps the curated request table current. ``lookups`` supplies exclusions, countries, feeds and alerts.
 
-    A request is scored when it first arrives, against the feeds of that run.
+    Requests are stored without scores and get them when read. So all history follows the feeds and alerts of the
+    present run, and no micro-batch has to look at those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Curation) -> None:
         super().__init__(spark, folder, lookups.excluded)
         self.lookups = lookups
-        self.table = _log_table(spark, folder, CURATED_REQUEST)
+        self.table = Ledger(spark, f"{folder}/table", _unscored_columns(REQUEST), "event_date")
+        self.addresses = Ledger(spark, f"{folder}/addresses", "clientIP string, event_date date", "event_date")
+        self.stores = [self.table, self.addresses]
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return _identified(requests, REQUEST_FIELDS, self.excluded)
+        return identified(self.excluded.outsiders(requests).select(*REQUEST_FIELDS), REQUEST_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        addresses = ip_universe(self.excluded, in_http=batch.select("clientIP"), is_incident=self.lookups.attackers)
-        scores = score_addresses(addresses, self.lookups.inputs["feed_lines"], self.lookups.sources)
-        new = self.table.unseen(batch, batch_id, self.table.partitions_of(batch))
-        self.table.record(enrich_log(new, self.lookups.countries, materialize(scores, "reputation"), batch), batch_id)
+        self.addresses.admit(batch.select("clientIP", "event_date", F.encode("clientIP", "utf-8").alias("fingerprint")))
+        self.table.record(with_agent_classes(with_country(self.table.unseen(batch), self.lookups.countries)))
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*CURATED_REQUEST.names)
+        seen = self.addresses.read().select("clientIP")
+        addresses = ip_universe(self.excluded, in_http=seen, is_incident=self.lookups.attackers)
+        scores = score_addresses(addresses, self.lookups.inputs["feed_lines"], self.lookups.sources)
+        requests = self.excluded.drop(self.table.read())
+        return with_reputation(requests, materialize(scores, "reputation")).select(*CURATED_REQUEST.names)
 
 
-class FirewallFileIngest(StreamJob):
-    """Keeps a table of distinct firewall events from a stream of raw files, and sets damaged files aside."""
+class WatermarkedIngest(StreamJob):
+    """Keeps either log, whose fields are given as ``log``, free of repeats without reading stored rows back.
 
-    def __init__(self, spark: SparkSession, folder: str, excluded: Exclusions) -> None:
-        super().__init__(spark, folder, excluded)
-        self.table = _log_table(spark, folder, EVENT)
-        damaged = StructType.fromDDL("object_key string, status string, body string, batch_id long")
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", ("batch_id",), damaged)
+    Spark's state store remembers the fingerprints of the last ``lateness_seconds`` and forgets older ones. Rows that
+    come later than that, or have no time, are set aside in the ledger ``late``; ``result`` adds those of them that the
+    table lacks. Rows are stored without scores; add them with ``with_reputation``.
+    """
 
-    def prepare(self, files: DataFrame) -> DataFrame:
-        parsed = parse_files(log_files(files, "firewall"))
-        return parsed.withColumn("body", F.when(F.col("status") != "ok", F.col("body")))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        excluded: Exclusions,
+        countries: DataFrame,
+        log: StructType,
+        lateness_seconds: int = 6 * HOUR,
+    ) -> None:
+        super().__init__(spark, folder, excluded)
+        self.countries, self.fields, self.lateness_seconds = countries, tuple(log.names), lateness_seconds
+        schema = StructType.fromDDL(f"{_unscored_columns(log)}, fingerprint binary, batch_id long")
+        self.table = ParquetTable(spark, f"{folder}/table", ("event_date", "batch_id"), schema)
+        self.late = Ledger(spark, f"{folder}/late", _unscored_columns(log), "event_date")
+        self.stores = [self.late]
+
+    def prepare(self, log: DataFrame) -> DataFrame:
+        """Each delivery, and beside them the first copies: the state store would drop late rows without a trace."""
+        deliveries = identified(self.excluded.outsiders(log).select(*self.fields), self.fields)
+        timed = deliveries.dropna(subset="datetime").withWatermark("datetime", f"{self.lateness_seconds} seconds")
+        firsts = timed.dropDuplicates(["datetime", "fingerprint"])
+        return firsts.withColumn("is_first", F.lit(True)).unionByName(deliveries.withColumn("is_first", F.lit(False)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        damaged = batch.where(F.col("status") != "ok").withColumn("batch_id", F.lit(batch_id))
-        self.quarantine.replace_partitions(damaged.select(*self.quarantine.schema.names))
-        self.table.admit(_identified(typed_records(batch, EVENT), EVENT_FIELDS, self.excluded), batch_id)
+        curated, time = with_agent_classes(with_country(batch, self.countries)), F.col("datetime")
+        newest = self.table.read(self.table.partition_names()[-1:]).agg(F.max(time)).scalar()
+        is_late = time.isNull() | (time <= add_seconds(newest, -self.lateness_seconds))
+        self.late.admit(curated.where(~F.col("is_first") & is_late).drop("is_first"))
+        firsts = curated.where("is_first").drop("is_first")
+        self.table.replace_partitions(firsts.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*EVENT_FIELDS)
-
-
-def ingest_with_watermark(
-    log: DataFrame, fields: tuple[str, ...], excluded: Exclusions, countries: DataFrame, folder: str, lateness: str
-) -> DataFrame:
-    """Drain either log into ``folder/table`` and return that table. For collectors never later than ``lateness``.
-
-    Repeats are remembered in Spark's state store, which the watermark keeps small, and nothing stored is read back.
-    A row that does come later is lost. Rows are stored without scores; add them with ``with_reputation``.
-    """
-    distinct = excluded.outsiders(log.select(*fields)).withWatermark("datetime", lateness).dropDuplicates()
-    curated = with_agent_classes(with_country(distinct, countries)).withColumn("event_date", utc_date("datetime"))
-    writer = curated.writeStream.partitionBy("event_date").trigger(availableNow=True)
-    writer.start(f"{folder}/table", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
-    return log.sparkSession.read.schema(curated.schema).parquet(f"{folder}/table")
+        late = self.late.read()
+        stored = matching(self.table, late, ["fingerprint"]).select("fingerprint")
+        missing = split_join(late, stored, ["fingerprint"], "left_anti")
+        return self.table.read().drop("batch_id").unionByName(missing).drop("event_date", "fingerprint")

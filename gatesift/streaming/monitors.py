@@ -4,24 +4,23 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gatesift.functions.requests import was_blocked
 from gatesift.functions.text import fingerprint
 from gatesift.functions.times import HOUR, period_start, utc_date
 from gatesift.operators.cleaning import Exclusions
-from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources, score_addresses
+from gatesift.operators.reputation import DEFAULT_SOURCES, Feeds, ThreatSources
 from gatesift.schemas import EVENT_FIELDS, REQUEST_FIELDS
-from gatesift.sources.stores import ParquetTable
-from gatesift.streaming.job import Ledger, StreamJob
+from gatesift.streaming.job import StreamJob
+from gatesift.streaming.state import KeyedTable, Ledger
 from gatesift.workspace import materialize
 
 
 class Monitor(StreamJob):
     """An aggregate over distinct log rows, whose every group lies within one ``day``.
 
-    A micro-batch records its new rows in the ledger. The groups they fall in are then summed up afresh from the
-    ledger and upserted, so nothing is ever added twice.
+    A micro-batch records its new rows in the ledger. The groups it touches, and no others, are then summed up
+    afresh from the ledger and upserted, so nothing is ever added twice.
     """
 
     keys: tuple[str, ...]
@@ -31,7 +30,8 @@ class Monitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, excluded: Exclusions) -> None:
         super().__init__(spark, folder, excluded)
         self.ledger = Ledger(spark, f"{folder}/ledger", self.ledger_columns)
-        self.table = ParquetTable(spark, f"{folder}/table", ("day",), StructType.fromDDL(self.table_columns))
+        self.table = KeyedTable(spark, f"{folder}/table", self.table_columns, self.keys, "day")
+        self.stores = [self.ledger, self.table]
 
     @abstractmethod
     def measures(self) -> list[Column]:
@@ -42,10 +42,9 @@ class Monitor(StreamJob):
         return groups
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.ledger.admit(batch, batch_id)
-        groups = self.ledger.read(days).groupBy(*dict.fromkeys([*self.keys, "day"]))
-        changed = groups.agg(*self.measures(), (F.max("batch_id") == batch_id).alias("changed")).where("changed")
-        self.table.upsert(self.finish(changed), self.keys, within=days)
+        self.ledger.admit(batch)
+        groups = self.ledger.matching(batch, self.keys).groupBy(*dict.fromkeys([*self.keys, "day"]))
+        self.table.upsert(self.finish(groups.agg(*self.measures())), batch_id)
 
     def result(self) -> DataFrame:
         rows = self.table.read()
@@ -131,8 +130,7 @@ class FeedHits(Monitor):
         sources: ThreatSources = DEFAULT_SOURCES,
     ) -> None:
         super().__init__(spark, folder, excluded)
-        self.feed_lines = feed_lines
-        self.sources = sources
+        self.feeds = Feeds.parse(feed_lines, sources).stored()
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return self._timed(requests).select(
@@ -145,5 +143,5 @@ class FeedHits(Monitor):
     def finish(self, groups: DataFrame) -> DataFrame:
         days = materialize(groups, "days")
         addresses = days.select("clientIP", F.lit(False).alias("is_incident")).distinct()
-        scores = score_addresses(addresses, self.feed_lines, self.sources).toDF("clientIP", "feed_count", "feeds")
+        scores = self.feeds.narrowed_to(addresses).score(addresses).toDF("clientIP", "feed_count", "feeds")
         return days.join(scores.where(F.col("feed_count") > 0), "clientIP")

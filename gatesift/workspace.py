@@ -1,12 +1,13 @@
 """Where and how jobs keep intermediate results, so that losing an executor loses no work."""
 
+import logging
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,22 @@ from gatesift import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a single-machine session may fall back to a local one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.split("[")[0] == "local":
+    if _is_one_machine(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
@@ -36,6 +42,8 @@ def _run_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     with _run_folders_lock:
         if key not in _run_folders:
+            if not _is_one_machine(spark) and filesystem.qualified(spark, key[1]).startswith("file:"):
+                _log.warning("%s is a local path: every executor must have the same folder mounted there", key[1])
             _run_folders[key] = filesystem.make_temporary_folder(spark, parent=key[1], label="gatesift")
         return _run_folders[key]
 
@@ -85,5 +93,5 @@ def spread(scan: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 8) -> list:
     """Run independent Spark actions side by side and return their results. Any failure is raised."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -1,5 +1,6 @@
 """Repairing stores. The damaged bodies and failed responses here are made up for the tests."""
 
+import io
 import json
 import logging
 from collections import Counter
@@ -12,7 +13,7 @@ from gatesift.maintenance.hourly_store import by_delivery, hourly_store
 from gatesift.maintenance.merge import event_table, merge_events, store_events
 from gatesift.maintenance.purge import by_date_and_zone, purge, purge_requests, request_store
 from gatesift.maintenance.scrub import scrub
-from gatesift.sources.objects import without_clients
+from gatesift.sources.json_arrays import array_of, without_clients
 from gatesift.sources.raw_store import read_firewall
 from tests.builders import (
     OWN_IP,
@@ -167,8 +168,15 @@ class TestScrub:
         assert snapshot(tmp_path) == before
 
     def test_a_retried_task_removes_nothing_more(self):
-        scrubbed = without_clients(self.FILES["firewall/day/mixed.json"], {OWN_IP})
-        assert without_clients(scrubbed, {OWN_IP}) == scrubbed
+        def scrubbed(body: bytes) -> bytes:
+            return b"".join(array_of(without_clients(io.BytesIO(body), {OWN_IP})))
+
+        once = scrubbed(self.FILES["firewall/day/mixed.json"].encode())
+        assert scrubbed(once) == once
+
+    def test_large_files_and_the_draft_of_a_lost_task_change_nothing(self, spark, tmp_path):
+        write_tree(tmp_path, self.FILES | {f"firewall/day/.draft-{'0' * 32}": "["})
+        assert sorted(rows(scrub(spark, str(tmp_path), excluding(spark), piece_bytes=5))) == self.REPORT
 
 
 class TestPurge:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from gatesift.filesystem import MissingInputError
 from gatesift.maintenance.recent import refresh_recent_days
 from gatesift.maintenance.rescore import rescore
-from gatesift.plans.publish import publish, refresh
-from gatesift.plans.rebuild import rebuild, rebuild_from_files
+from gatesift.plans.publish import publish, refresh, report_pages
+from gatesift.plans.rebuild import open_inputs, rebuild, rebuild_from_files, write_tables
 from gatesift.plans.warehouse import Warehouse
 from gatesift.queries.catalog import named_queries
 from gatesift.queries.defaults import DECOY
@@ -20,10 +20,26 @@ from gatesift.sources.lookups import find_feeds
 from gatesift.sources.raw_store import RawStore
 from gatesift.sources.tables import InputTables
 from tests.awkward_inputs import awkward_tables
-from tests.builders import OWN_IP, alert, as_json, at, event, frame, request, rows, snapshot, write_inputs, write_tree
+from tests.builders import (
+    OWN_IP,
+    alert,
+    arrow_table,
+    as_json,
+    at,
+    bag,
+    event,
+    frame,
+    request,
+    rows,
+    snapshot,
+    write_inputs,
+    write_tree,
+)
 from tests.comparison import assert_same_rows, duckdb_over, fetch
 from tests.failures import stopped_during_write
 
+LISTED = ("Blocklist", "192.0.2.1")
+
 # The named query that each stored result of the two investigation pages must equal.
 SAME_AS = {
     ("threat", "incidents_summary"): "incidents.earliest_incidents",
@@ -118,11 +134,12 @@ def test_a_rebuild_from_files_carries_undeclared_fields_through(spark, tmp_path)
     tables = rebuild_from_files(store, f"{root}/tables")
     ((country, feeds, extra),) = rows(tables["http"], "country_name", "matched_feeds", "extra_json")
     assert (country, feeds, json.loads(extra)["botScore"]) == ("Aland", "SpamhausDROP | FirstParty", 7)
+    assert rows(tables["http"], "botScore") == [7]
     assert rows(tables["firewall"], "event_date", "threat_score") == [(None, 2)]
     assert rows(tables["incidents"], "country", "threat_score") == [("Aland", 2)]
 
 
-@pytest.mark.parametrize("stop_at", [None, 1, 4], ids=["undisturbed", "stop in requests", "stop in reputation"])
+@pytest.mark.parametrize("stop_at", [None, 1, 2], ids=["undisturbed", "stop in reputation", "stop in requests"])
 def test_rescoring_equals_a_rebuild_with_the_new_feeds(spark, awkward_dir, tmp_path, stop_at):
     tables = awkward_tables()
     prior_dir = write_inputs(tmp_path / "prior", **tables | {"feed_lines": tables["prior_feed_lines"]})
@@ -130,7 +147,7 @@ def test_rescoring_equals_a_rebuild_with_the_new_feeds(spark, awkward_dir, tmp_p
     rebuild(spark, prior_dir, warehouse.root)
     if stop_at:
         with stopped_during_write(stop_at):
-            rescore(warehouse, feed_lines)
+            rescore(warehouse, feed_lines, settle=True)
     changes = rows(rescore(warehouse, feed_lines))
     assert_curated(warehouse, awkward_dir)
     if stop_at:
@@ -165,4 +182,54 @@ def test_refreshing_recent_days_equals_a_full_rebuild(spark, awkward_dir, tmp_pa
             refresh_recent_days(InputTables(spark, awkward_dir), warehouse, since.date())
     refresh_recent_days(InputTables(spark, awkward_dir), warehouse, since.date())
     assert_curated(warehouse, awkward_dir)
-    assert (snapshot(f"{warehouse.root}/http/event_date=2025-03-15") != old_day) == feeds_change
+    assert old_day and snapshot(f"{warehouse.root}/http/event_date=2025-03-15") == old_day
+
+
+def test_a_row_that_comes_weeks_late_is_not_lost_and_a_withdrawn_day_goes(spark, tmp_path):
+    kept = [request(time=at(days=-20)), request(time=at(days=-10)), request()]
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    rebuild(spark, write_inputs(tmp_path / "old", http_requests=[*kept, request(time=at(days=-5))]), warehouse.root)
+    untouched = snapshot(f"{warehouse.root}/http/event_date=2025-03-10")
+    inputs = write_inputs(tmp_path / "new", http_requests=[*kept, request("late", at(days=-20)), request(time=None)])
+    refresh_recent_days(InputTables(spark, inputs), warehouse, since=at(0).date())
+    assert_curated(warehouse, inputs)
+    assert snapshot(f"{warehouse.root}/http/event_date=2025-03-10") == untouched
+
+
+def test_rescoring_rewrites_no_log_until_it_is_settled(spark, tmp_path):
+    requests = [request(ip, at(days=day)) for day in range(3) for ip in ("192.0.2.1", "192.0.2.2")]
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    rebuild(spark, write_inputs(tmp_path / "inputs", http_requests=requests), warehouse.root)
+    before, feeds = snapshot(f"{warehouse.root}/http"), frame(spark, "feed string, entry string", [LISTED])
+    assert rows(rescore(warehouse, feeds), "clientIP", "requests") == [("192.0.2.1", 3)]
+    assert snapshot(f"{warehouse.root}/http") == before
+    expected = {("192.0.2.1", "Blocklist"): 3, ("192.0.2.2", None): 3}
+    assert bag(warehouse.read("http"), "clientIP", "matched_feeds") == expected
+    rescore(warehouse, feeds, settle=True)
+    assert bag(spark.read.parquet(f"{warehouse.root}/http"), "clientIP", "matched_feeds") == expected
+    rescore(warehouse, feeds.limit(0))
+    assert bag(warehouse.read("http"), "threat_score", "matched_feeds") == {(0, None): 6}
+
+
+def test_the_old_tables_survive_a_failed_rebuild(spark, awkward_dir, tmp_path):
+    warehouse, inputs = Warehouse(spark, str(tmp_path)), open_inputs(InputTables(spark, awkward_dir))
+    write_tables(inputs, warehouse)
+    for name, column in (("http_requests", "userAgent"), ("firewall_events", "userAgent"), ("incident_alerts", "memo")):
+        inputs[name] = inputs[name].withColumn(column, F.raise_error("unreadable block").cast("string"))
+    with pytest.raises(Exception, match="unreadable block"):
+        write_tables(inputs, warehouse)
+    assert_curated(warehouse, awkward_dir)
+
+
+def test_the_panels_read_three_summaries_of_each_log_and_not_the_logs(spark, site):
+    pages = report_pages(Warehouse(spark, f"{site[0]}/tables").open_tables(), DECOY)
+    for page in ("http", "waf"):
+        folders = {file.rpartition("/")[0] for panel in pages[page].values() for file in panel().inputFiles()}
+        assert len(folders) == 3 and not any("/tables/" in folder for folder in folders)
+
+
+def test_undeclared_columns_of_parquet_inputs_can_be_kept(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs")
+    wider = arrow_table("http_requests", [request()]).append_column("botScore", [[7]])
+    pq.write_table(wider, f"{inputs}/http_requests.parquet")
+    assert rows(rebuild(spark, inputs, f"{tmp_path}/tables", keep_extra=True)["http"], "botScore") == [7]

@@ -1,15 +1,22 @@
 """Properties of the plans that decide whether a job survives far more data."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gatesift import filesystem
+from gatesift.operators.cleaning import DailyVolume
 from gatesift.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT, hot_keys, lookup_join, salted_join, split_join
+from gatesift.plans.curation import Curation
+from gatesift.plans.rebuild import write_log
+from gatesift.plans.warehouse import Warehouse
 from gatesift.queries.catalog import named_queries
+from gatesift.reports.clients import peak_request_rate
 from gatesift.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tests.builders import bag, rows, settings
 from tests.failures import lose_shuffle_output
@@ -86,6 +93,32 @@ def test_plans_pair_no_rows_blindly_and_call_no_python(spark, sample_dir, name):
     assert not re.search("NestedLoop|Cartesian|EvalPython", plan_of(named_queries()[name](spark, sample_dir)))
 
 
+def test_a_log_is_shuffled_once_on_its_way_into_the_table(spark, sample_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, *_: plans.append(plan_of(writer._df)))
+    write_log(Warehouse(spark, str(tmp_path)), Curation.of(spark, sample_dir), "http")
+    shuffles = re.findall(r"Exchange \w+partitioning\((\w+)", plans[0])
+    assert [key for key in shuffles if key != "_groupingexpression"] == ["event_date"] and len(shuffles) == 2
+
+
+def test_a_flood_of_identical_rows_is_combined_before_that_shuffle(spark):
+    time = F.timestamp_seconds(F.when(F.col("id") % 3 > 0, F.col("id")).when(F.col("id") % 2 == 0, 0))
+    log = spark.range(90_000).select(time.alias("datetime"), F.lit("192.0.2.1").alias("clientIP"))
+    distinct = DailyVolume(log, rows_per_task=5000).deduplicate(log, log.columns)
+    with settings(spark, AS_IF_HUGE):
+        assert distinct.count() == 60_002 and largest_share(distinct) < 0.35
+    assert "hashpartitioning(_record" in plan_of(distinct)
+
+
+def test_a_flood_within_one_minute_is_counted_in_linear_time(spark):
+    micros = [45_000_000 + 397 * step for step in range(200_000)]
+    flood = spark.range(len(micros)).select(F.lit("a"), F.timestamp_micros(45_000_000 + 397 * F.col("id")))
+    peak = max(bisect_left(micros, start + 60_000_000) - place for place, start in enumerate(micros))
+    found = peak_request_rate(flood.toDF("clientIP", "datetime"))
+    assert rows(found, "peak_requests", "requests") == [(peak, len(micros))]
+    assert "RangeFrame" not in plan_of(found)
+
+
 def test_counting_addresses_reads_two_columns(spark, sample_dir):
     plan = plan_of(named_queries()["http.unique_ips_per_day"](spark, sample_dir))
     assert "ReadSchema: struct<datetime:timestamp,clientIP:string>" in plan
