@@ -10,6 +10,7 @@ reject at most ``risk`` of the good documents that pass the base test, if the la
 
 import math
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,14 +53,14 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.regexp_replace(text, r"[^#*$%&|<>\p{Lu}]+", "").alias("marks"),
-    )
+    ).withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     capitals = F.length(F.regexp_replace("marks", r"[#*$%&|<>]+", ""))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.length("marks") - capitals,
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": F.when(_may_repeat(F.col("hashes")), _repeated_words(F.col("words"))).otherwise(0),
         "n_lines": F.size("lines"),
         "n_capitals": capitals,
     }
@@ -68,6 +69,17 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
+def _may_repeat(hashes: Column) -> Column:
+    """Whether two windows have the same hash. In most texts none do, which spares comparing their words."""
+
+    def window_hash(first: Column, place: Column) -> Column:
+        rest = (F.shiftleft(F.get(hashes, place + step), step) for step in range(1, WINDOW_WORDS))
+        return reduce(lambda mixed, other: mixed.bitwiseXOR(other), rest, first)
+
+    windows = F.greatest(F.size(hashes) - WINDOW_WORDS + 1, F.lit(0))
+    return F.size(F.array_distinct(F.transform(F.slice(hashes, 1, windows), window_hash))) < windows
+
+
 def _repeated_words(words: Column) -> Column:
     """Sort the windows so that equal ones adjoin, then add up the words that the repeated ones cover."""
 
@@ -86,7 +98,7 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), window_at))
-    return F.when(F.size(words) > WINDOW_WORDS, let(let(windows, repeated_starts), covered)).otherwise(0)
+    return let(let(windows, repeated_starts), covered)
 
 
 def allowed_failures(trials: Column, rate: float, level: float) -> Column:

@@ -9,7 +9,7 @@ import xxhash
 from gatesift.llm.batches import binary_array, flat_bytes, run_starts
 
 # A word is a run of anything but ASCII white space: as a pattern for Spark, and as the separating bytes.
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
