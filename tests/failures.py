@@ -33,7 +33,12 @@ def stopped_during_write(number: int = 1, garble: bool = True) -> Iterator[None]
 
 
 def lose_shuffle_output(spark: SparkSession) -> None:
-    """Make all shuffle output vanish without telling the scheduler, as it does when an executor is lost."""
+    """Make all shuffle output vanish, and tell the scheduler so, as happens when an executor is lost.
+
+    Left to find out by a failed fetch, the scheduler would write off the local session's only block manager for good,
+    and with it every later task result of more than a megabyte.
+    """
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     for shuffle in environment.mapOutputTracker().shuffleStatuses().keys().mkString(" ").split():
         environment.shuffleManager().unregisterShuffle(int(shuffle))
+        environment.mapOutputTracker().unregisterAllMapAndMergeOutput(int(shuffle))

@@ -140,6 +140,7 @@ def test_stages_that_are_run_again_after_a_loss_give_the_same_rows(spark, sample
         undisturbed = Counter(map(repr, result.collect()))
         lose_shuffle_output(spark)
         assert Counter(map(repr, result.collect())) == undisturbed
+    assert len(spark.range(0, 300_000, numPartitions=1).toArrow()) == 300_000
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
