@@ -40,7 +40,7 @@ def _refresh_log(warehouse: Warehouse, logs: Curation, name: str, since: date) -
         write_log(warehouse, logs, name, volume)
         return
     changed = [day for day in before | now if before.get(day) != now.get(day) or day >= str(since)]
-    if days := [date.fromisoformat(day) if day else None for day in changed]:
+    if days := [day or None for day in changed]:
         delivered, fields = _of_days(logs.delivered(name), days), warehouse.new_fields(name)
         if EXTRA_JSON in delivered.columns:
             fields = fields.grown(name, delivered)

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,9 +76,9 @@ def deduplicate(log: DataFrame, fields: Sequence[str], within: Sequence[str] = (
     return grouped.agg(first[EXTRA_JSON].alias(EXTRA_JSON)).select("_record.*", EXTRA_JSON, *within)
 
 
-def _bucket(fields: Sequence[str], buckets: dict[date | None, int]) -> Column:
+def _bucket(fields: Sequence[str], buckets: dict[str | None, int]) -> Column:
     """One of the ``buckets`` of the row's ``event_date``. A day that is not listed has one."""
-    day, counts = F.col("event_date"), {str(day): count for day, count in buckets.items() if day}
+    day, counts = F.col("event_date"), {day: count for day, count in buckets.items() if day}
     table = F.map_from_arrays(F.lit(list(counts)).cast("array<date>"), F.lit(list(counts.values())))
     count = F.when(day.isNull(), buckets.get(None, 1)).otherwise(F.coalesce(table[day], F.lit(1)))
     return F.pmod(F.xxhash64(*fields), count)
@@ -94,7 +93,7 @@ class DailyVolume:
         days = (
             log.groupBy(utc_date("datetime").alias("day"), self._second().alias("second"))
             .agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("datetime", "clientIP")).alias("checksum"))
-            .groupBy("day")
+            .groupBy(F.col("day").cast("string"))
             .agg(F.sum("rows"), F.bit_xor("checksum"), F.collect_list(flood))
             .collect()
         )

@@ -41,8 +41,6 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        # Checksum files would double the files that every write makes.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A local disk is listed faster in place than by a job.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

@@ -38,15 +38,18 @@ _VERBATIM_LINES = {
 }
 
 
-def distinct_values(df: DataFrame, partition_col: str) -> list:
-    """The partitions that rows belong in. Their number is bounded by the calendar or a fixed count of buckets."""
-    return [value for (value,) in df.select(partition_col).distinct().collect()]
+def distinct_values(df: DataFrame, partition_col: str) -> list[str | None]:
+    """The partitions that rows belong in. Their number is bounded by the calendar or a fixed count of buckets.
+
+    They are given as text, since a mistyped year can lie outside Python's dates.
+    """
+    return [value for (value,) in df.select(F.col(partition_col).cast("string")).distinct().collect()]
 
 
-def among(value: Column | str, partitions: Collection) -> Column:
+def among(value: Column | str, partitions: Collection[str | None]) -> Column:
     """Whether a value is one of some ``distinct_values``, where null is a value like any other."""
     value = F.col(value) if isinstance(value, str) else value
-    names = [str(partition) for partition in partitions if partition is not None]
+    names = [partition for partition in partitions if partition is not None]
     return F.when(value.isNull(), None in partitions).otherwise(value.isin(names))
 
 

@@ -1,8 +1,5 @@
 """Results that are kept current as decoy alerts arrive, in any order."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,8 +174,7 @@ class AlertContext(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.ledger.admit(batch)
-        alert_days = _with_neighbours(distinct_values(batch, "day"), 1)
-        history = self.ledger.read(_with_neighbours(alert_days, -1))
+        alert_days, history = _days_around(batch, 0, 1), self.ledger.read(_days_around(batch, -1, 1))
         active = batch.select("src_ip").distinct()
         alerts = history.where(F.col("is_alert") & F.col("day").isin(alert_days)).select(*self.keys, "day")
         alerts = materialize(split_join(alerts, active, ["src_ip"], "left_semi"), "alerts")
@@ -193,5 +189,6 @@ class AlertContext(StreamJob):
         return self.table.read().drop("day")
 
 
-def _with_neighbours(days: Iterable[date], offset: int) -> list[date]:
-    return sorted({day + timedelta(step) for day in days for step in (0, offset)})
+def _days_around(rows: DataFrame, first: int, last: int) -> list[str | None]:
+    days = F.sequence(F.date_add("day", first), F.date_add("day", last))
+    return distinct_values(rows.select(F.explode(days).alias("day")), "day")

@@ -79,6 +79,15 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors during the block. What a lost one held is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

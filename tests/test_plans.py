@@ -123,7 +123,7 @@ def test_a_rebuild_from_files_carries_undeclared_fields_through(spark, tmp_path)
     files = {
         "http/a/1.json": as_json(visit | {"botScore": 7}) + "\nnot json\n" + as_json(request(OWN_IP)),
         "http/b/2.json": as_json([visit | {"edgeResponseStatus": "200", "botScore": 7}]),
-        "firewall/1.json": as_json([event(time=None)], indent=2),
+        "firewall/1.json": as_json([event(time=None), event() | {"datetime": "0000-01-01T00:00:00Z"}], indent=2),
         "incident/1.json": as_json(alert() | {"additional_data": {"geo_info": {"country": "AA"}}}),
         "feeds/SpamhausDROP.txt": "192.0.2.0/24\n",
         "countries.csv": "Name,Code\nAland,AA\n",
@@ -135,7 +135,8 @@ def test_a_rebuild_from_files_carries_undeclared_fields_through(spark, tmp_path)
     ((country, feeds, extra),) = rows(tables["http"], "country_name", "matched_feeds", "extra_json")
     assert (country, feeds, json.loads(extra)["botScore"]) == ("Aland", "SpamhausDROP | FirstParty", 7)
     assert rows(tables["http"], "botScore") == [7]
-    assert rows(tables["firewall"], "event_date", "threat_score") == [(None, 2)]
+    days = tables["firewall"].selectExpr("string(event_date)", "threat_score")
+    assert bag(days) == {(None, 2): 1, ("0000-01-01", 2): 1}
     assert rows(tables["incidents"], "country", "threat_score") == [("Aland", 2)]
 
 
@@ -171,7 +172,7 @@ def test_refreshing_recent_days_equals_a_full_rebuild(spark, awkward_dir, tmp_pa
     tables, since = awkward_tables(), at(0)
     for name in ("http_requests", "firewall_events"):
         earlier = [row for row in tables[name] if row["datetime"] and row["datetime"] < since]
-        tables[name] = earlier + tables[name][:50]
+        tables[name] = earlier + [row for row in tables[name][:50] if row not in earlier]
     if feeds_change:
         tables |= {"feed_lines": tables["prior_feed_lines"], "incident_alerts": tables["incident_alerts"][:5]}
     warehouse = Warehouse(spark, f"{tmp_path}/tables")
