@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 # Work on a piece takes some tens of times its size in memory. A longer value is a piece of its own.
-PIECE_SIZE = 2 * 1024 * 1024
+PIECE_SIZE = 1024 * 1024
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Fields = dict[str, pa.DataType]
 
@@ -33,6 +35,18 @@ def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[slice]:
         start = stop
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the user has chosen a size: the JVM and Python each hold a batch, by default of 64 MB, off the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * PIECE_SIZE))
+
+
+def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` with batches of a few pieces."""
+    _keep_batches_small(df.sparkSession)
+    return df.mapInArrow(task, schema)
+
+
 def computed(source: Column, work: Callable[[pa.Array], Sequence], fields: Fields) -> Column:
     """A struct of ``fields``. ``work`` turns a piece of ``source`` into one array of the same length per field."""
 
@@ -42,6 +56,7 @@ def computed(source: Column, work: Callable[[pa.Array], Sequence], fields: Field
                 arrays = [pa.array(values, kind) for values, kind in zip(work(batch[piece]), fields.values())]
                 yield pa.StructArray.from_arrays(arrays, list(fields))
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(run, from_arrow_schema(pa.schema(fields)))(source)
 
 

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatesift.llm.batches import pieces, text_of, with_computed
+from gatesift.llm.batches import map_batches, pieces, text_of, with_computed
 
 UNDETERMINED = "und"
 PASSAGE_BYTES = 128
@@ -64,7 +64,7 @@ def build_dictionaries(docs: DataFrame, passages: int = 256) -> dict[str, bytes]
     matter. Rows without a language or a text are passed over.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_of().alias("text"))
-    drawn = labelled.mapInArrow(partial(_lowest_passages, passages), "lang string, draw binary, passage binary")
+    drawn = map_batches(labelled, partial(_lowest_passages, passages), "lang string, draw binary, passage binary")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
     chosen = drawn.distinct().select("lang", place.alias("place"), "passage").where(F.col("place") <= passages)
     most = MAX_MODEL_BYTES // PASSAGE_BYTES

@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gatesift.llm.batches import list_array, pieces, run_starts, text_of, with_computed
+from gatesift.llm.batches import list_array, map_batches, pieces, run_starts, text_of, with_computed
 from gatesift.llm.license_templates import TEMPLATES, Template
 from gatesift.llm.words import Words, split_words
 
@@ -138,7 +137,7 @@ def _count_documents(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) ->
 def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The smoothed inverse document frequency, over all documents, of each word of ``vocabulary``."""
     texts = docs.select(text_of().alias("text"))
-    partial_counts = texts.mapInArrow(partial(_count_documents, vocabulary), "word long, documents long")
+    partial_counts = map_batches(texts, partial(_count_documents, vocabulary), "word long, documents long")
     counts = dict(partial_counts.groupBy("word").sum("documents").collect())
     holding = np.array([counts.get(word, 0) for word in range(len(vocabulary))])
     return 1 + np.log((1 + counts.get(_ALL_DOCUMENTS, 0)) / (1 + holding))

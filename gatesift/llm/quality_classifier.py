@@ -21,6 +21,7 @@ from gatesift.llm.batches import (
     flat_bytes,
     flat_list,
     list_array,
+    map_batches,
     owners_of,
     pieces,
     run_starts,
@@ -103,7 +104,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def feature_counts(examples: DataFrame) -> np.ndarray:
     """In how many of the bad (row 0) and good (row 1) texts of all ``examples`` each feature occurs."""
     totals = (
-        examples.mapInArrow(_class_counts, "feature long, good long, bad long")
+        map_batches(examples, _class_counts, "feature long, good long, bad long")
         .groupBy("feature")
         .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         .toArrow()

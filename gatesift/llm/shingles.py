@@ -11,7 +11,17 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from gatesift.llm.batches import binary_array, bounds_of, flat_bytes, owners_of, pieces, run_starts, spans, text_of
+from gatesift.llm.batches import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    map_batches,
+    owners_of,
+    pieces,
+    run_starts,
+    spans,
+    text_of,
+)
 from gatesift.llm.words import extend_hashes, split_words
 
 SHINGLES_PER_BUCKET = 2_000_000
@@ -57,8 +67,7 @@ def count_unshared(docs: DataFrame, width: int, total: int, per_bucket: int = SH
     """
     buckets = max(1, math.ceil(total / per_bucket))
     return (
-        docs.select("doc_id", text_of().alias("text"))
-        .mapInArrow(partial(_sightings, width, buckets), _SIGHTINGS)
+        map_batches(docs.select("doc_id", text_of().alias("text")), partial(_sightings, width, buckets), _SIGHTINGS)
         .groupBy("bucket")
         .applyInArrow(lambda sightings: _lone_sightings(buckets, sightings), _COUNTS)
         .groupBy("bucket")
