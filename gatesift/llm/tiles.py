@@ -4,6 +4,7 @@ A group is dealt into blocks of bounded size, and each pair of blocks is a tile
 how many links each item has in it and a spanning forest, so its output grows with its items and not their pairs.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -12,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatesift.operators.graphs import connected_components
-from gatesift.operators.joins import broadcast_if_small, split_join
+from gatesift.operators.joins import broadcast_if_small, shuffle_partitions, split_join
 from gatesift.workspace import materialize
 
+# Below this, sending a tile costs more than matching it.
+_MIN_BLOCK_ROWS = 64
+
 # Given two blocks, yields row numbers of the first with rows of the second that they link with, no pair twice.
 Matcher = Callable[[pa.Table, pa.Table], Iterator[tuple[int, np.ndarray]]]
 
@@ -26,10 +30,8 @@ def link_within_groups(items: DataFrame, group: Sequence[str], load: Column, mat
     link to it counts, and takes up the share ``load`` of a block. An item may be in several groups, provided that
     ``matcher`` reports each pair in only one.
     """
-    sizes = items.groupBy(*group).agg(F.count("*").alias("rows"), F.ceil(F.sum(load)).alias("blocks"))
-    sizes = materialize(sizes.where(F.col("rows") > 1).select(*group, F.least("rows", "blocks").alias("blocks")))
     tiles = (
-        split_join(items, broadcast_if_small(sizes), group)
+        split_join(items, _block_counts(items, group, load), group)
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -42,6 +44,20 @@ def link_within_groups(items: DataFrame, group: Sequence[str], load: Column, mat
     return found.groupBy("id").agg(F.sum("links").alias("links")).join(components.toDF("id", "component"), "id")
 
 
+def _block_counts(items: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
+    """The number of ``blocks`` of each group that has pairs: enough for a tile to fit in a task, and to spread it.
+
+    A group with a share of all pairs gets that share of the tasks as tiles (Okcan and Riedewald, "Processing
+    Theta-Joins using MapReduce", 2011).
+    """
+    rows = F.col("rows")
+    sizes = items.groupBy(*group).agg(F.count("*").alias("rows"), F.ceil(F.sum(load)).alias("to_fit"))
+    sizes = materialize(sizes.where(rows > 1), "groups")
+    pairs = sizes.agg(F.sum(rows**2 / 2)).first()[0] or 1
+    to_spread = F.ceil(rows / max(_MIN_BLOCK_ROWS, math.sqrt(pairs / shuffle_partitions(items))))
+    return broadcast_if_small(sizes.select(*group, F.least(rows, F.greatest("to_fit", to_spread)).alias("blocks")))
+
+
 def _link_tile(matcher: Matcher, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
     ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
