@@ -4,11 +4,12 @@
 2. A document that shares too few shingles with the whole corpus can have no partner, and most end here.
 3. The shingles of the others are ordered globally, rarest first. Those that occur in exactly the same documents
    become one weighted token, so a shared passage costs about as much as a single shingle.
-4. Two similar sets have a token in common near the start of both. Each set goes to the cells of its first tokens.
+4. Similar sets with the same tokens and size, such as one form filled in many times, become one path with copies.
+5. Two similar sets have a token in common near the start of both. Each path goes to the cells of its first tokens.
    A token's cell is named after the smallest document that holds it, so near copies need only a few cells.
-5. In each tile of a cell, one block is stored in a prefix tree and the other walks down it (``prefix_tree``).
+6. In each tile of a cell, one block is stored in a prefix tree and the other walks down it (``prefix_tree``).
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes. Nothing is sampled or capped.
+Shingles are compared by 64-bit hashes and whole sets and paths by 128-bit hashes. Nothing is sampled or capped.
 """
 
 from collections.abc import Iterator
@@ -55,17 +56,18 @@ def jaccard_classes(
     members = materialize(_members(docs, width), "members")
     classes = materialize(_equal_sets(docs, members, width, least), "classes")
     ordered = materialize(_ordered_sets(docs, classes.where("hopeful"), width, least), "ordered")
+    paths = materialize(_distinct_paths(ordered, least), "paths")
 
     load = F.greatest(F.lit(1 / sets_per_block), F.size("tokens") / TOKENS_PER_BLOCK)
-    routed = ordered.withColumn("cell", F.explode("cells")).drop("cells")
+    routed = paths.select("id", "size", "copies", "tokens", F.explode("cells").alias("cell"))
     linked = link_within_groups(routed, ["cell"], load, partial(_match_blocks, least))
 
-    related = classes.join(linked, "id", "left").where((F.col("copies") > 1) | F.col("links").isNotNull())
-    return split_join(members, related.drop("size"), ["digest"], "left").select(
+    related = _related_sets(classes, ordered, paths.join(linked, "id", "left"))
+    return split_join(members, related, ["digest"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("component", "id", "doc_id").alias("component_id"),
-        (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "doc_id").alias("component_id"),
+        F.coalesce("links", F.lit(0)).alias("n_links"),
         "n_rows",
     )
 
@@ -132,12 +134,15 @@ def _stored_sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
 
 
 def _ordered_sets(docs: DataFrame, classes: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """``id``, ``size``, ``copies``, the weighted ``tokens`` in global order, and the ``cells`` of the first ones."""
+    """``id``, ``size``, ``copies``, the ``tokens`` in global order, their total weight ``shared``, and the ``path``.
+
+    Sets have the same path only if they link with each other, and with any other set either all or none of them do.
+    """
     postings = _stored_sets(docs, classes, width).select("id", F.explode("shingles").alias("shingle"))
     identities = (F.count("*"), F.min("id"), F.bit_xor(F.xxhash64("id")))
-    shared = postings.groupBy("shingle").agg(*identities).toDF("shingle", *_TOKEN).where(F.col("holders") > 1)
+    tokens = postings.groupBy("shingle").agg(*identities).toDF("shingle", *_TOKEN).where(F.col("holders") > 1)
     sets = (
-        split_join(postings, shared, ["shingle"])
+        split_join(postings, tokens, ["shingle"])
         .groupBy("id", *_TOKEN)
         .agg(F.count("*").alias("weight"))
         .groupBy("id")
@@ -145,6 +150,15 @@ def _ordered_sets(docs: DataFrame, classes: DataFrame, width: int, least: Fracti
         .join(classes.select("id", "size", "copies"), "id")
         .where(_reaches(F.col("shared"), least))
     )
+    shared = F.col("shared")
+    links_with_twins = shared * least.denominator >= (2 * F.col("size") - shared) * least.numerator
+    identity = ("size", "tokens", F.when(~links_with_twins, F.col("id")))
+    path = F.struct(*(F.xxhash64(F.lit(half), *identity).alias(half) for half in ("high", "low")))
+    return sets.withColumn("path", path)
+
+
+def _distinct_paths(ordered: DataFrame, least: Fraction) -> DataFrame:
+    """Each ``path`` with its first ``id``, all its ``copies``, its ``size``, ``tokens`` and ``cells``."""
 
     def count_if_enough_remains(state: Column, token: Column) -> Column:
         counted = state["tokens"] + _reaches(state["rest"], least).cast("int")
@@ -152,7 +166,21 @@ def _ordered_sets(docs: DataFrame, classes: DataFrame, width: int, least: Fracti
 
     start = F.struct(F.col("shared").alias("rest"), F.lit(0).alias("tokens"))
     prefix = F.slice(F.col("tokens.cell"), 1, F.aggregate("tokens", start, count_if_enough_remains)["tokens"])
-    return sets.select("id", "size", "copies", "tokens", F.array_distinct(prefix).alias("cells"))
+    return (
+        ordered.groupBy("path", "size", "shared")
+        .agg(F.min("id").alias("id"), F.sum("copies").alias("copies"), F.first("tokens").alias("tokens"))
+        .withColumn("cells", F.array_distinct(prefix))
+    )
+
+
+def _related_sets(classes: DataFrame, ordered: DataFrame, paths: DataFrame) -> DataFrame:
+    """``digest``, ``component`` and ``links`` of the sets whose documents have any link, given those of the paths."""
+    links = F.col("copies") - 1
+    found = F.struct(F.coalesce("component", "id").alias("component"), (links + F.zeroifnull("links")).alias("links"))
+    by_path = split_join(ordered.select("id", "path"), paths.select("path", found.alias("found")), ["path"])
+    alone = F.struct(F.col("id").alias("component"), links.alias("links"))
+    related = classes.join(by_path, "id", "left").select("digest", F.coalesce("found", alone).alias("found"))
+    return related.select("digest", "found.*").where(F.col("links") > 0)
 
 
 def _match_blocks(least: Fraction, left: pa.Table, right: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
