@@ -181,9 +181,9 @@ def _train_and_calibrate(counts: np.ndarray, sample: pa.Table, cost: float) -> Q
     folds = np.where(good, np.cumsum(good), np.cumsum(~good)) % _CALIBRATION_FOLDS
     margins = np.zeros(len(texts))
     for fold in range(_CALIBRATION_FOLDS):
-        unseen = folds == fold
-        model = _train(counts, texts, good, ~unseen, cost)
-        margins[unseen] = model.logits(*flat_list(sample["features"].filter(unseen)))
+        model = _train(counts, texts, good, folds != fold, cost)
+        for row in np.flatnonzero(folds == fold):
+            (margins[row],) = model.logits(texts[row], bounds_of([len(texts[row])]))
     model, (slope, intercept) = _train(counts, texts, good, np.ones_like(good), cost), _fit_curve(margins, good)
     # A handful of labels can give a falling curve, which would turn the ranking upside down.
     return replace(model, slope=slope, intercept=slope * model.intercept + intercept) if slope > 0 else model
