@@ -2,11 +2,15 @@
 
 import random
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from gatesift.queries.statements import statement_for
+from tests.comparison import assert_same_rows, duckdb_over
+
 DOCUMENT = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
@@ -83,5 +87,9 @@ def components(ids: list[int], links: list[tuple[int, int]]) -> dict[int, tuple[
     return {number: (smallest[number], len(partners[number])) for number in ids}
 
 
+def assert_same_as_its_statement(result: DataFrame, query: Callable, folder: str) -> None:
+    assert_same_rows(result.toArrow(), duckdb_over(folder).sql(statement_for(query)).to_arrow_table())
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

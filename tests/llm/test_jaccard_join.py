@@ -6,12 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from gatesift.llm import prefix_tree, queries
+from gatesift.llm import jaccard_join, prefix_tree, queries
 from gatesift.llm.batches import bounds_of
 from gatesift.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from gatesift.llm.shingles import count_unshared
+from gatesift.llm.tiles import link_within_groups
 from tests.llm.corpus import (
     ascii_lower,
+    assert_same_as_its_statement,
     by_id,
     components,
     edited,
@@ -70,9 +72,22 @@ def test_classes_and_links_equal_brute_force(spark, rows, width, percent, block)
     assert summary(found) == brute_force(rows, width, percent)
 
 
-def test_the_named_query_equals_brute_force(spark, sample_dir):
+def test_the_named_query_equals_brute_force_and_its_statement(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
-    assert summary(queries.similar_documents(spark, sample_dir)) == brute_force(rows)
+    found = queries.similar_documents(spark, sample_dir)
+    assert summary(found) == brute_force(rows)
+    assert_same_as_its_statement(found, queries.similar_documents, sample_dir)
+
+
+def test_a_form_filled_in_many_times_is_compared_once(spark, monkeypatch):
+    def counting(items, *arguments):
+        compared.append(items.count())
+        return link_within_groups(items, *arguments)
+
+    form, compared = prose(random.Random(4), 100), []
+    monkeypatch.setattr(jaccard_join, "link_within_groups", counting)
+    found = summary(jaccard_classes(frame(spark, [(number, f"{form} number {number}") for number in range(5000)])))
+    assert set(found.values()) == {(98, 0, 4999)} and compared == [1]
 
 
 def test_unshared_shingles_are_counted_across_buckets(spark, rows):
