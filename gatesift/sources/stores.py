@@ -18,10 +18,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gatesift import filesystem
 from gatesift.functions.text import EXACT_JSON
+from gatesift.operators.joins import shuffle_partitions
 from gatesift.sources.journal import Journal
 from gatesift.workspace import empty_frame, run_together
 
-# Rows that have this column are written to one file per value of it, in each partition.
+# Rows that have this column are written to at most one file per value of it, in each partition.
 FILE_NUMBER = "_file_number"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -145,7 +146,7 @@ class FolderTable:
 
     def _write(self, rows: DataFrame, mode: str, file_format: str | None = None, **options: str) -> None:
         if FILE_NUMBER in rows.columns:
-            rows = rows.repartition(*self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+            rows = rows.repartition(shuffle_partitions(rows), *self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
             options |= {"maxRecordsPerFile": "0"}
         elif self.partition_by and not self.gathered:
             # Gathers each partition into few files, yet splits one that is too large for a task.
