@@ -30,13 +30,17 @@ def link_within_groups(items: DataFrame, group: Sequence[str], load: Column, mat
     link to it counts, and takes up the share ``load`` of a block. An item may be in several groups, provided that
     ``matcher`` reports each pair in only one.
     """
+    # A group's tiles go round the tasks in turn. Dealt by hash, five would meet in some task and none in others.
+    tasks, tile_number = shuffle_partitions(items), F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
     tiles = (
         split_join(items, _block_counts(items, group, load), group)
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("blocks", "other")
-        .groupBy(*group, "low", "high")
+        .withColumn("task", F.pmod(F.hash(*group) + tile_number, tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *group, "low", "high")
     )
     found = tiles.applyInArrow(lambda tile: _link_tile(matcher, tile), "id long, links long, root long")
     found = materialize(found, "links")

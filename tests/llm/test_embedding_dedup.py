@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gatesift.llm import queries
+from gatesift.llm import queries, tiles
 from gatesift.llm.embedding_dedup import cosine_ceilings, embedding_classes, quantise
-from tests.llm.corpus import by_id, components, frame, stored_rows, with_clashing_columns
+from gatesift.workspace import materialize
+from tests.llm.corpus import assert_same_as_its_statement, by_id, components, frame, stored_rows, with_clashing_columns
 
 VECTOR = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 
@@ -62,10 +63,25 @@ def test_a_tie_links_and_so_do_repeated_rows_but_not_null_ids(spark):
     assert found == [(None, 0, None, True), (1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False)]
 
 
-def test_the_named_query_equals_brute_force(spark, sample_dir):
+def test_the_named_query_equals_brute_force_and_its_statement(spark, sample_dir):
     rows = [tuple(row[name] for name in VECTOR.names) for row in stored_rows(sample_dir, "embeddings")]
-    assert summary(queries.similar_embeddings(spark, sample_dir)) == brute_force(rows)
+    found = queries.similar_embeddings(spark, sample_dir)
+    assert summary(found) == brute_force(rows)
+    assert_same_as_its_statement(found, queries.similar_embeddings, sample_dir)
 
 
 def test_an_empty_table_has_no_classes(spark):
     assert embedding_classes(frame(spark, [], VECTOR)).collect() == []
+
+
+def test_one_large_label_is_spread_evenly_over_the_tasks(spark, monkeypatch):
+    def keeping(df, label):
+        stored[label] = materialize(df, label)
+        return stored[label]
+
+    stored, rng = {}, np.random.default_rng(1)
+    monkeypatch.setattr(tiles, "materialize", keeping)
+    rows = [(number, (1 + rng.normal(size=8) / 100).tolist(), 0) for number in range(2000)]
+    assert set(summary(embedding_classes(frame(spark, rows, VECTOR))).values()) == {(0, 1999)}
+    shares = [count for _, count in stored["links"].groupBy("_metadata.file_name").count().collect()]
+    assert len(shares) == 8 and max(shares) < 0.25 * sum(shares)
