@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from gatesift import filesystem
 from gatesift.llm.batches import text_of, with_computed
 from gatesift.llm.bpe import Tokenizer
-from gatesift.operators.joins import broadcast_if_small
+from gatesift.operators.joins import fits_broadcast
 from gatesift.workspace import empty_frame, materialize, scratch_scope
 
 KEY = ("doc_id", "tokenizer")
@@ -90,7 +90,9 @@ class TokenLedger:
         """
         lowest, highest = changes.agg(F.min("doc_id"), F.max("doc_id")).first()
         earlier = self.deltas().where(F.col("doc_id").between(F.lit(lowest), F.lit(highest)))
-        earlier = earlier.join(broadcast_if_small(changes.select(*KEY)), list(KEY), "left_semi")
+        if fits_broadcast(ids := changes.select("doc_id")):
+            earlier = earlier.join(F.broadcast(ids), "doc_id", "left_semi")
+        earlier = earlier.join(changes, list(KEY), "left_semi")
         added = changes.where(~F.col("deleted")).select(*_COUNT, F.lit(1).alias("sign"))
         both = added.unionByName(earlier.withColumn("sign", -F.col("sign")))
         return both.groupBy(*_COUNT).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
