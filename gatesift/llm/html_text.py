@@ -2,8 +2,9 @@
 
 Each line's ratio is its text outside links over the tags that lead up to it; 0 where the page itself marks it as a
 menu, an advert or the like. The ratios are smoothed with a Gaussian and split into a sparse and a dense cluster. The
-dense lines select the content region, which is then widened to the element that holds them, so that the headline
-and short paragraphs at its edges stay.
+container with the most dense text locates the content. It and all other dense regions under its parent, or in the same
+``main``, are widened to the elements that hold them, so that the headline and short paragraphs at their edges stay.
+Landmarks override the clustering: a page's only ``article``, unless it is a mere teaser, is taken whole and alone.
 """
 
 from collections import Counter
@@ -35,7 +36,7 @@ def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The blocks of the page's article in order, one per line, with references decoded and white space collapsed.
 
-    ``sigma`` is the width of the smoothing, in lines. Of regions with equal dense text, the first is taken.
+    ``sigma`` is the width of the smoothing, in lines. Of regions with equal dense text, the first leads.
     """
     lines, elements = read_lines(html)
     if not lines:
@@ -112,7 +113,7 @@ def _containers(elements: list[Element]) -> dict[Element, Element]:
 
 
 def _content_region(lines: list[Line], elements: list[Element], dense: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """Whether each line belongs to the container with the most dense text, or to another part of the same article."""
+    """Whether each line belongs to the container with the most dense text, or to another dense one near it."""
     containers, votes = _containers(elements), Counter()
     for number in np.flatnonzero(dense):
         votes[containers[lines[number].element]] += lines[number].plain_chars
@@ -123,30 +124,56 @@ def _content_region(lines: list[Line], elements: list[Element], dense: np.ndarra
         votes[containers[lines[opening].element]] *= _HEADLINE_BONUS
     ((best, _),) = votes.most_common(1)
 
-    region = _covered(_article_parts(best, elements), len(lines))
-    if best.tag in ("html", "body"):
+    articles = _nearest("article", elements)
+    scope = _nearest("main", elements)[best] or _surrounding(articles[best] or best)
+    near = _covered([scope], len(lines))
+    holders = {containers[lines[number].element] for number in np.flatnonzero(dense & near)}
+    # A container around the best one holds sparse regions too, so it adds only its own text.
+    outer = {holder for holder in holders if holder.first <= best.first and best.stop <= holder.stop}
+    unbounded = best.tag in ("html", "body")
+    parts = holders - outer if unbounded else holders - outer | {best}
+    outer.discard(best)
+    loose = near & [containers[line.element] in outer for line in lines]
+    region = _covered(_article_parts(parts, articles), len(lines))
+    region |= loose & (dense | [line.element.tag in PROSE for line in lines])
+    if unbounded:
         # No element bounds the content, so the dense lines do, with the running text beside them.
         own = np.array([containers[line.element] is best for line in lines])
         prose = own & [line.element.tag in PROSE for line in lines]
         core = np.flatnonzero(dense & (prose if (prose & dense).sum() > 1 else own))
-        region = prose
+        region |= prose
         region[core[0] : core[-1] + 1] = True
     if opening is not None and region[opening]:
         region[headline] = True
     return region
 
 
-def _article_parts(container: Element, elements: list[Element]) -> list[Element]:
-    """The ``article`` around a container; else the container and the siblings that are marked as being like it."""
-    around = container
-    while around and around.tag != "article":
+def _nearest(tag: str, elements: list[Element]) -> dict[Element, Element | None]:
+    """For each element, itself or the innermost one around it that has the tag."""
+    found = {}
+    for element in elements:
+        found[element] = element if element.tag == tag else found.get(element.parent)
+    return found
+
+
+def _surrounding(element: Element) -> Element:
+    """The parent of an element, not counting wrappers that hold no other line."""
+    around = element
+    while around.parent and (around.first, around.stop) == (element.first, element.stop):
         around = around.parent
-    if around:
-        return [around]
-    if not container.classes and container.tag != "section" and container.stop - container.first > 1:
-        return [container]
-    kind = (container.parent, container.tag, container.classes)
-    return [element for element in elements if (element.parent, element.tag, element.classes) == kind]
+    return around
+
+
+def _article_parts(containers: set[Element], articles: dict[Element, Element | None]) -> list[Element]:
+    """The ``article`` around each container; else the container and the siblings that are marked as being like it."""
+    parts, kinds = [], set()
+    for container in containers:
+        unmarked = not container.classes and container.tag != "section" and container.stop - container.first > 1
+        if articles[container] or unmarked:
+            parts.append(articles[container] or container)
+        else:
+            kinds.add((container.parent, container.tag, container.classes))
+    return parts + [element for element in articles if (element.parent, element.tag, element.classes) in kinds]
 
 
 def _is_link_list(line: Line) -> bool:

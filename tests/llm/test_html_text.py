@@ -50,6 +50,26 @@ def test_the_article_is_taken_whole_and_alone(layout):
         assert main_text(f"<html><head><title>Site</title></head><body>{page}</body></html>").split("\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div class='lead'>{0}</div><div class='body'>{1}</div><section>{2}</section></div>",
+        "<div><div class='lead'>{0}</div><div><div class='body'>{1}</div></div><div>{2}</div></div>",
+        "<main><div class='lead'>{0}</div><div><div class='body'>{1}</div>{menu}</div><div>{2}</div></main>",
+        "<div>{0}<div class='body'>{1}</div>{menu}{2}</div>",
+        "<div class='lead'>{0}</div>{1}<div class='more'>{2}</div>",
+    ],
+    ids=["siblings", "wrapped", "main", "loose paragraphs", "no container"],
+)
+def test_an_article_split_over_unlike_containers_is_taken_whole(layout):
+    rng = random.Random(0)
+    parts = [[prose(rng, 50) for _ in range(paragraphs)] for paragraphs in (3, 8, 2)]
+    menu = "<ul>" + "<li><a href='/'>Elsewhere</a>" * 6 + "</ul>"
+    page = layout.format(*("".join(f"<p>{block}</p>" for block in part) for part in parts), menu=menu)
+    found = main_text(f"<body>{menu}{page}<div class='sidebar'>{prose(rng, 80)}</div>{menu}<div>Imprint</div></body>")
+    assert found.split("\n") == [block for part in parts for block in part]
+
+
 def test_markup_references_and_white_space():
     page = (
         "<style>p{}</style><script>x='</p><p>no'</script><article><!-- no --><p> Fish &amp;\n\tchips&#33; <b>un"
