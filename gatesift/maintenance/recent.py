@@ -1,4 +1,4 @@
-"""Refreshing the curated tables from Parquet inputs at the cost of the days that changed instead of all history."""
+"""Refreshing the curated tables from Parquet inputs by rewriting the days that changed instead of all history."""
 
 from datetime import date
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatesift.functions.times import utc_date
-from gatesift.operators.cleaning import EXTRA_JSON, DailyVolume
+from gatesift.operators.cleaning import EXTRA_JSON
 from gatesift.operators.reputation import DEFAULT_SOURCES, ThreatSources
 from gatesift.plans.curation import Curation, curate_by_day
-from gatesift.plans.rebuild import day_checksums, open_inputs, write_log
+from gatesift.plans.rebuild import checked_volume, day_checksums, open_inputs, write_log
 from gatesift.plans.warehouse import LOG_TABLES, Days, Warehouse
 from gatesift.sources.stores import among
 from gatesift.sources.tables import Inputs
@@ -20,9 +20,9 @@ def refresh_recent_days(
 ) -> dict[str, DataFrame]:
     """Curate again the days whose rows have changed, bring all scores up to date, and open the tables.
 
-    Repeats of a row share its time, so each day can be de-duplicated alone. A checksum of each day's times and
-    addresses shows which have gained or lost rows, however late those came; of the other days only these two columns
-    are read. Rows that were edited in other fields go unnoticed: name with ``since`` a UTC day from which to redo all.
+    Repeats of a row share its time, so each day can be de-duplicated alone. A checksum of all fields shows which
+    days have gained, lost or corrected rows, however late those came; the other days are scanned, but their rows are
+    neither shuffled nor written. ``since`` names a UTC day from which to redo all, changed or not.
     """
     logs = Curation(open_inputs(inputs), sources)
     warehouse.recover()
@@ -34,7 +34,7 @@ def refresh_recent_days(
 
 
 def _refresh_log(warehouse: Warehouse, logs: Curation, name: str, since: date) -> None:
-    volume = DailyVolume(logs.delivered(name))
+    volume = checked_volume(logs.delivered(name))
     before, now = warehouse.note(name).get("days"), day_checksums(volume)
     if not before:
         write_log(warehouse, logs, name, volume)

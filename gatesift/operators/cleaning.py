@@ -84,17 +84,25 @@ def _bucket(fields: Sequence[str], buckets: dict[str | None, int]) -> Column:
     return F.pmod(F.xxhash64(*fields), count)
 
 
+def _checksum(fields: Sequence[str]) -> Column:
+    """The sum of the rows' hashes, in which repeated rows do not cancel each other out.
+
+    A hash passes over nulls, so it is also told which fields are null.
+    """
+    return F.sum(F.xxhash64(*fields, *map(F.isnull, fields)).cast("decimal(20)"))
+
+
 class DailyVolume:
-    """A log's ``rows`` and ``checksums`` by UTC day, from one scan of its times and addresses."""
+    """A log's ``rows`` and ``checksums`` by UTC day, from one scan of its times and the ``checked`` fields."""
 
-    def __init__(self, log: DataFrame, rows_per_task: int = 2_000_000) -> None:
+    def __init__(self, log: DataFrame, rows_per_task: int = 2_000_000, checked: Sequence[str] = ()) -> None:
         self._rows_per_task = rows_per_task
         flood = F.when(F.col("rows") > rows_per_task, F.col("second"))
         days = (
             log.groupBy(utc_date("datetime").alias("day"), self._second().alias("second"))
-            .agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("datetime", "clientIP")).alias("checksum"))
+            .agg(F.count("*").alias("rows"), (_checksum(checked) if checked else F.lit(0)).alias("checksum"))
             .groupBy(F.col("day").cast("string"))
-            .agg(F.sum("rows"), F.bit_xor("checksum"), F.collect_list(flood))
+            .agg(F.sum("rows"), F.sum("checksum"), F.collect_list(flood))
             .collect()
         )
         self.rows = {day: rows for day, rows, _, _ in days}

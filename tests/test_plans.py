@@ -197,6 +197,22 @@ def test_a_row_that_comes_weeks_late_is_not_lost_and_a_withdrawn_day_goes(spark,
     assert snapshot(f"{warehouse.root}/http/event_date=2025-03-10") == untouched
 
 
+def test_a_correction_of_any_field_reaches_the_tables(spark, tmp_path):
+    def delivery(name: str, path: str, action: str, **moved: str | None) -> str:
+        once, twice = (request(time=at(days=day), clientRequestPath=path) for day in (-20, -15))
+        requests = [once, twice, twice, request(time=at(days=-10)), request(**moved)]
+        return write_inputs(tmp_path / name, http_requests=requests, firewall_events=[event(action=action)])
+
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    rebuild(spark, delivery("old", "/wrong", "log", clientRequestPath="x", clientRequestQuery=None), warehouse.root)
+    untouched = snapshot(f"{warehouse.root}/http/event_date=2025-03-10")
+    inputs = delivery("new", "/right", "block", clientRequestPath=None, clientRequestQuery="x")
+    refresh_recent_days(InputTables(spark, inputs), warehouse)
+    assert bag(warehouse.read("firewall"), "action") == {"block": 1}
+    assert_curated(warehouse, inputs)
+    assert untouched and snapshot(f"{warehouse.root}/http/event_date=2025-03-10") == untouched
+
+
 def test_rescoring_rewrites_no_log_until_it_is_settled(spark, tmp_path):
     requests = [request(ip, at(days=day)) for day in range(3) for ip in ("192.0.2.1", "192.0.2.2")]
     warehouse = Warehouse(spark, f"{tmp_path}/tables")
