@@ -10,13 +10,13 @@ from gatesift.functions.times import utc_date
 from gatesift.operators.cleaning import Exclusions
 from gatesift.operators.joins import broadcast_if_small, split_join
 from gatesift.schemas import REQUEST_STORE
-from gatesift.sources.stores import JsonTable, among, distinct_values
+from gatesift.sources.stores import GzipJsonTable, JsonTable, among, distinct_values
 from gatesift.workspace import materialize
 
 
 def request_store(spark: SparkSession, root: str) -> JsonTable:
-    """Raw requests as JSON lines, in one folder per UTC date and zone."""
-    return JsonTable(spark, root, ("event_date", "zone_folder"), REQUEST_STORE)
+    """Raw requests as compressed JSON lines, in one folder per UTC date and zone."""
+    return GzipJsonTable(spark, root, ("event_date", "zone_folder"), REQUEST_STORE)
 
 
 def by_date_and_zone(requests: DataFrame) -> DataFrame:

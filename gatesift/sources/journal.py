@@ -18,7 +18,7 @@ class Journal:
     def apply(self, ticket: str, rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
         """Save ``rows``, ``write`` them from that copy, close the ticket and remove the copy."""
         with filesystem.working_folder(self.spark, self._pending, ticket) as folder:
-            rows.write.parquet(f"{folder}/rows")
+            rows.write.parquet(f"{folder}/rows", compression="zstd")
             write(self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
             self.close(ticket)
 

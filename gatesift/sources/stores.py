@@ -37,6 +37,8 @@ _VERBATIM_LINES = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A gzip file cannot be split, so a large partition is continued in further files.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": "250000"}
 
 
 def distinct_values(df: DataFrame, partition_col: str) -> list[str | None]:
@@ -232,3 +234,9 @@ class JsonTable(FolderTable):
 
     def _swap_in(self, saved: DataFrame) -> None:
         self._write(saved, "overwrite", "csv", partitionOverwriteMode="dynamic", **_VERBATIM_LINES)
+
+
+class GzipJsonTable(JsonTable):
+    """A ``JsonTable`` that writes ``.json.gz`` files. Plain files among them are read as well."""
+
+    _write_options = EXACT_JSON | _GZIP

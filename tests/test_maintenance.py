@@ -1,5 +1,6 @@
 """Repairing stores. The damaged bodies and failed responses here are made up for the tests."""
 
+import gzip
 import io
 import json
 import logging
@@ -15,6 +16,7 @@ from gatesift.maintenance.purge import by_date_and_zone, purge, purge_requests,
 from gatesift.maintenance.scrub import scrub
 from gatesift.sources.json_arrays import array_of, without_clients
 from gatesift.sources.raw_store import read_firewall
+from gatesift.sources.stores import JsonTable
 from tests.builders import (
     OWN_IP,
     at,
@@ -227,6 +229,24 @@ class TestPurge:
         assert bag(store.read(), "zone", "clientIP") == self.SURVIVORS
 
 
+@pytest.mark.parametrize("plain", [False, True], ids=["compressed store", "plain store"])
+def test_requests_take_a_fraction_of_their_text_and_unpack_without_a_purged_address(spark, tmp_path, plain):
+    def text_of_store() -> bytes:
+        files = [path.read_bytes() for path in tmp_path.rglob("part-*")]
+        text = b"".join(map(gzip.decompress, files))
+        assert 5 * sum(map(len, files)) < len(text)
+        return text
+
+    store = request_store(spark, f"{tmp_path}/store")
+    requests = [request(time=at(second)) for second in range(500)] + [request(OWN_IP), request(OWN_IP, zone="own")]
+    first = JsonTable(spark, store.path, store.partition_by, store.schema) if plain else store
+    first.overwrite(by_date_and_zone(table(spark, "http_requests", requests)))
+    assert plain or text_of_store().count(OWN_IP.encode()) == 2
+    kept = [line for line in rows(store.read_lines(), "value") if OWN_IP not in line]
+    assert bag(purge_requests(store, excluding(spark)), "rows_after") == {500: 1, 0: 1}
+    assert sorted(text_of_store().decode().split()) == sorted(kept)
+
+
 def test_the_hourly_store_can_be_purged_too(spark, tmp_path):
     store = hourly_store(spark, f"{tmp_path}/firewall")
     events = [event(OWN_IP), event("a"), event(OWN_IP, at(hours=5))]
