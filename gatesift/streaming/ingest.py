@@ -45,7 +45,8 @@ class RequestIngest(StreamJob):
         return identified(self.excluded.outsiders(requests).select(*REQUEST_FIELDS), REQUEST_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.addresses.admit(batch.select("clientIP", "event_date", F.encode("clientIP", "utf-8").alias("fingerprint")))
+        addresses = batch.select("clientIP", "event_date").distinct()
+        self.addresses.admit(addresses.withColumn("fingerprint", F.encode("clientIP", "utf-8")))
         self.table.record(with_agent_classes(with_country(self.table.unseen(batch), self.lookups.countries)))
 
     def result(self) -> DataFrame:
