@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gatesift import filesystem
 from gatesift.operators.cleaning import DailyVolume
 from gatesift.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT, hot_keys, lookup_join, salted_join, split_join
+from gatesift.plans import curation
 from gatesift.plans.curation import Curation
 from gatesift.plans.rebuild import write_log
 from gatesift.plans.warehouse import Warehouse
@@ -133,6 +134,19 @@ def test_a_filter_on_agent_classes_does_not_repeat_their_work(spark, sample_dir)
     assert plan_of(named_queries()["threats.unknown_agent_backlog"](spark, sample_dir)).count("lower(") == 1
 
 
+def test_a_large_log_classifies_each_agent_once_unless_they_are_too_many(spark, awkward_dir, monkeypatch):
+    def curated():
+        return curation.curate_by_day("http", logs.delivered_requests, logs.countries, logs.reputation(["http"]))
+
+    logs = Curation.of(spark, awkward_dir)
+    row_by_row = bag(curated())
+    monkeypatch.setattr(curation, "AGENT_LOOKUP_ROWS", 1)
+    looked_up = curated()
+    assert "lower(" not in plan_of(looked_up) and bag(looked_up) == row_by_row
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        assert "lower(" in plan_of(curated())
+
+
 @pytest.mark.parametrize("name", ["incidents.attack_chain_steps", "reputation.collapse_blocklist"])
 def test_stages_that_are_run_again_after_a_loss_give_the_same_rows(spark, sample_dir, name):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
